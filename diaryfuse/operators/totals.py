@@ -1,0 +1,28 @@
+"""Conditional totals: several filtered sums over one grouping, in one pass."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def conditional_totals(df: DataFrame, keys: Sequence[str],
+                       totals: Sequence[tuple[str, Column, str | Column]]) -> DataFrame:
+    """``groupBy(keys)`` with ``sum(value) where condition`` for each ``(name, condition, value)``.
+
+    A total is NULL when no row of the group meets its condition or all such
+    values are NULL, like a SQL sum over the filtered rows. One aggregate
+    replaces a filter, a group-by and a join per total.
+    """
+    aggs = [F.sum(F.when(cond, F.col(v) if isinstance(v, str) else v)).alias(name)
+            for name, cond, v in totals]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def filtered_totals(df: DataFrame, keys: Sequence[str], condition: Column,
+                    totals: Sequence[tuple[str, str | Column]]) -> DataFrame:
+    """Sums over the rows meeting ``condition``; one row per group having such a row."""
+    return df.where(condition).groupBy(*keys).agg(
+        *[F.sum(F.col(v) if isinstance(v, str) else v).alias(n) for n, v in totals])
