@@ -1,12 +1,16 @@
-"""Generic ``Column -> Column`` helpers: recodes, bins, flags, labels, rounding.
+"""Generic column helpers: recodes, bins, flags, labels, rounding, text parsing.
 
-All of them compile to built-in Catalyst expressions (CASE WHEN, comparisons,
-``bround``), so they run inside whole-stage code generation.
+Each helper writes one SQL expression (CASE WHEN, comparisons, ``bround``)
+and returns it as a Column through ``F.expr``: Catalyst sees the same tree as
+a chain of ``when`` calls, it runs inside whole-stage code generation, and the
+Python side builds it in a single call. Inputs are column names or SQL
+expressions; the ``*_sql`` forms return the SQL text so helpers compose.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -14,112 +18,160 @@ from pyspark.sql import functions as F
 
 from diaryfuse.config import Bins
 
+_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
-def as_column(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def ref(c: str) -> str:
+    """SQL text for a column name (quoted) or an expression (parenthesised)."""
+    if _IDENTIFIER.match(c):
+        return f"`{c}`"
+    return f"({c})"
 
-def recode(c: str | Column, mapping: Mapping | Iterable[tuple], default: Column | None = None) -> Column:
+
+def literal(v) -> str:
+    """SQL literal for a Python value."""
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(v, float):
+        if math.isinf(v) or math.isnan(v):
+            raise ValueError("no SQL literal for infinite or NaN values")
+        return repr(v) + "D"
+    return str(int(v))
+
+
+def recode_sql(c: str, mapping: Mapping | Iterable[tuple], default=None) -> str:
+    pairs = list(mapping.items()) if isinstance(mapping, Mapping) else list(mapping)
+    if not pairs:
+        raise ValueError("recode needs at least one value")
+    whens = " ".join(f"WHEN {literal(k)} THEN {literal(v)}" for k, v in pairs)
+    tail = f" ELSE {literal(default)}" if default is not None else ""
+    return f"CASE {ref(c)} {whens}{tail} END"
+
+
+def recode(c: str, mapping: Mapping | Iterable[tuple], default=None) -> Column:
     """Map listed values to new ones in one step; anything else gives ``default``.
 
     Values are compared exactly (case and spaces count for text), so no value
     is recoded twice. NULL never matches a key.
     """
-    pairs = list(mapping.items()) if isinstance(mapping, Mapping) else list(mapping)
-    if not pairs:
-        raise ValueError("recode needs at least one value")
-    c = as_column(c)
-    out = None
-    for key, value in pairs:
-        out = (F.when(c == F.lit(key), F.lit(value)) if out is None
-               else out.when(c == F.lit(key), F.lit(value)))
-    return out.otherwise(default) if default is not None else out
+    return F.expr(recode_sql(c, mapping, default))
+
+
+def recode_groups_sql(c: str, groups: Iterable[tuple[Iterable, object]]) -> str:
+    whens = " ".join(f"WHEN {ref(c)} IN ({', '.join(literal(v) for v in values)}) THEN {literal(value)}"
+                     for values, value in groups)
+    return f"CASE {whens} END"
 
 
-def recode_groups(c: str | Column, groups: Iterable[tuple[Iterable, object]]) -> Column:
+def recode_groups(c: str, groups: Iterable[tuple[Iterable, object]]) -> Column:
     """Map each group of values to one new value; unlisted values give NULL."""
-    c = as_column(c)
-    out = None
-    for values, value in groups:
-        cond = c.isin(list(values))
-        out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
-    return out
+    return F.expr(recode_groups_sql(c, groups))
 
 
-def bin_values(c: str | Column, bins: Bins) -> Column:
-    """Label of the interval holding each value; NULL outside all intervals or for NULL."""
-    c = as_column(c)
-    out = None
+def bin_sql(c: str, bins: Bins) -> str:
+    x = ref(c)
+    lower, upper = (">=", "<") if bins.closed == "left" else (">", "<=")
+    whens = []
     for lo, hi, label in zip(bins.edges[:-1], bins.edges[1:], bins.labels):
-        if bins.closed == "left":
-            lo_ok = None if math.isinf(lo) else c >= F.lit(lo)
-            hi_ok = None if math.isinf(hi) else c < F.lit(hi)
-        else:
-            lo_ok = None if math.isinf(lo) else c > F.lit(lo)
-            hi_ok = None if math.isinf(hi) else c <= F.lit(hi)
-        conds = [x for x in (lo_ok, hi_ok) if x is not None]
-        cond = conds[0] if len(conds) == 1 else conds[0] & conds[1]
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out
+        conds = []
+        if not math.isinf(lo):
+            conds.append(f"{x} {lower} {literal(float(lo))}")
+        if not math.isinf(hi):
+            conds.append(f"{x} {upper} {literal(float(hi))}")
+        whens.append(f"WHEN {' AND '.join(conds) or 'TRUE'} THEN {literal(label)}")
+    return f"CASE {' '.join(whens)} END"
+
+
+def bin_values(c: str, bins: Bins) -> Column:
+    """Label of the interval holding each value; NULL outside all intervals or for NULL."""
+    return F.expr(bin_sql(c, bins))
 
 
-def flag(condition: Column) -> Column:
-    """1 where ``condition`` holds, else 0; an unknown (NULL) condition gives 0."""
-    return F.when(condition, F.lit(1)).otherwise(F.lit(0))
+def flag_sql(condition: str) -> str:
+    return f"CASE WHEN {condition} THEN 1 ELSE 0 END"
 
 
-def override(c: str | Column, condition: Column, value) -> Column:
+def flag(condition: str) -> Column:
+    """1 where the SQL ``condition`` holds, else 0; an unknown (NULL) condition gives 0."""
+    return F.expr(flag_sql(condition))
+
+
+def override_sql(c: str, condition: str, value) -> str:
+    return f"CASE WHEN {condition} THEN {literal(value)} ELSE {ref(c)} END"
+
+
+def override(c: str, condition: str, value) -> Column:
     """``value`` where ``condition`` holds; elsewhere, and where it is NULL, keep ``c``."""
-    return F.when(condition, F.lit(value)).otherwise(as_column(c))
+    return F.expr(override_sql(c, condition, value))
 
 
-def concat_labels(*labels: Column, missing: str = "NA") -> Column:
+def concat_labels_sql(*labels: str, missing: str = "NA") -> str:
+    return "concat(" + ", ".join(f"coalesce({ref(x)}, {literal(missing)})" for x in labels) + ")"
+
+
+def concat_labels(*labels: str, missing: str = "NA") -> Column:
     """Join labels with no separator, writing a NULL label as ``missing``."""
-    return F.concat(*[F.coalesce(x, F.lit(missing)) for x in labels])
+    return F.expr(concat_labels_sql(*labels, missing=missing))
 
 
-def fill_zero(c: str | Column) -> Column:
-    return F.coalesce(as_column(c), F.lit(0))
+def divide_round_half_even_sql(c: str, divisor: int, digits: int) -> str:
+    return (f"CAST(bround(CAST({ref(c)} AS DECIMAL(38,0)) / CAST({int(divisor)} AS DECIMAL(38,0)), "
+            f"{int(digits)}) AS DOUBLE)")
 
 
-def divide_round_half_even(c: str | Column, divisor: int, digits: int) -> Column:
+def divide_round_half_even(c: str, divisor: int, digits: int) -> Column:
     """``c / divisor`` rounded to ``digits`` decimals, an exact half going to the even digit.
 
     The quotient is formed in decimal arithmetic, so the half test sees the
     true quotient rather than its binary approximation.
     """
-    q = as_column(c).cast("decimal(38,0)") / F.lit(divisor).cast("decimal(38,0)")
-    return F.bround(q, digits).cast("double")
+    return F.expr(divide_round_half_even_sql(c, divisor, digits))
 
 
-def nan_to_null(c: str | Column) -> Column:
-    c = as_column(c)
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
+def nan_to_null(c: str) -> Column:
+    return F.expr(f"nanvl({ref(c)}, NULL)")
 
 
 # A number as typed: optional sign, digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+MISSING_TEXT = ("", "NA")
+
+
+def is_missing_text_sql(c: str, markers: tuple[str, ...] = MISSING_TEXT) -> str:
+    return f"({ref(c)} IS NULL OR trim({ref(c)}) IN ({', '.join(literal(m) for m in markers)}))"
 
 
-def is_missing_text(c: str | Column, markers: tuple[str, ...] = ("", "NA")) -> Column:
+def is_missing_text(c: str, markers: tuple[str, ...] = MISSING_TEXT) -> Column:
     """True for NULL or for text that is empty, blank or a missing-value marker."""
-    c = as_column(c)
-    return c.isNull() | F.trim(c).isin(list(markers))
+    return F.expr(is_missing_text_sql(c, markers))
 
 
-def parse_text_number(c: str | Column, kind: str = "double") -> tuple[Column, Column]:
+def parse_text_number_sql(c: str, kind: str = "double") -> tuple[str, str]:
+    """SQL for ``(value, unreadable)``; see :func:`parse_text_number`."""
+    t = f"trim({ref(c)})"
+    pattern = DECIMAL_TEXT if kind == "double" else INTEGER_TEXT
+    typed = f"try_cast({t} AS {kind.upper()})"
+    missing = is_missing_text_sql(c)
+    value = f"CASE WHEN NOT {missing} AND {t} RLIKE {literal(pattern)} THEN {typed} END"
+    unreadable = f"(NOT {missing} AND NOT coalesce({t} RLIKE {literal(pattern)} AND {typed} IS NOT NULL, FALSE))"
+    return value, unreadable
+
+
+def parse_text_number(c: str, kind: str = "double") -> tuple[Column, Column]:
     """Parse free text into a number.
 
     Returns ``(value, unreadable)``: surrounding spaces are removed; empty,
     blank and ``NA`` give NULL; text that is no number also gives NULL and
     sets ``unreadable``. ``NaN`` and infinities are never produced.
     """
-    c = as_column(c)
-    t = F.trim(c)
-    pattern = DECIMAL_TEXT if kind == "double" else INTEGER_TEXT
-    readable = t.rlike(pattern)
-    missing = is_missing_text(c)
-    value = F.when(~missing & readable, t.try_cast(kind))
-    unreadable = ~missing & ~(readable & t.try_cast(kind).isNotNull())
-    return value, unreadable
+    value, unreadable = parse_text_number_sql(c, kind)
+    return F.expr(value), F.expr(unreadable)
+
+
+def fill_zero_sql(c: str) -> str:
+    return f"coalesce({ref(c)}, 0)"

@@ -8,7 +8,6 @@ and return what they read back, so the result stays valid after later runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from diaryfuse.config import DEFAULT_CONFIG
 from diaryfuse.functions import survey
@@ -110,7 +109,7 @@ def filter_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_short_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_table(spark, data_dir, "trips")
-    return t.where(F.col("MainMode_B03ID") == CONFIG.short_walk_mode).select("TripID", "IndividualID")
+    return t.where(f"MainMode_B03ID = {CONFIG.short_walk_mode}").selectExpr("TripID", "IndividualID")
 
 
 def select_walk_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +130,11 @@ def drop_incomplete_donors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_donor_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "activity_respondents")
-    return donor_plan.filter_donor_ages(r, CONFIG).select("id", "age")
+    return donor_plan.filter_donor_ages(r, CONFIG).selectExpr("id", "age")
 
 
 def add_scenario_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trips.add_scenario_columns(read_table(spark, data_dir, "trips").select("TripID"))
+    return trips.add_scenario_columns(read_table(spark, data_dir, "trips").selectExpr("TripID"))
 
 
 # ---- joins -------------------------------------------------------------------
@@ -151,7 +150,7 @@ def join_trip_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _cohort(spark, data_dir)
-    out = stages.attach_stage_totals(c.trips.select("TripID", "TripPurpose_B01ID"),
+    out = stages.attach_stage_totals(c.trips.selectExpr("TripID", "TripPurpose_B01ID"),
                                      stages.stage_sums_by_trip(c.stages, CONFIG), CONFIG)
     return out.drop("TripPurpose_B01ID")
 
@@ -160,13 +159,13 @@ def fill_missing_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _cohort(spark, data_dir)
     totals = stages.stage_totals_per_trip(stages.join_trip_stages(c.stages, read_table(spark, data_dir, "trips")),
                                           CONFIG)
-    joined = c.trips.select("TripID").join(totals, "TripID", "left")
+    joined = c.trips.selectExpr("TripID").join(totals, "TripID", "left")
     return stages.fill_missing_stage_totals(joined)
 
 
 def attach_region(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _cohort(spark, data_dir)
-    return persons.attach_region(c.people, c.households).select("IndividualID", "HouseholdID", "HHoldGOR_B02ID")
+    return persons.attach_region(c.people, c.households).selectExpr("IndividualID", "HouseholdID", "HHoldGOR_B02ID")
 
 
 def join_person_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +175,7 @@ def join_person_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, _ = _activity(spark, data_dir)
-    return fusion.tier_one_candidates(activity.table, _donors(spark, data_dir), CONFIG).select(*fusion.PAIR_COLUMNS)
+    return fusion.tier_one_candidates(activity.table, _donors(spark, data_dir), CONFIG).selectExpr(*fusion.PAIR_COLUMNS)
 
 
 def unmatched_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +185,7 @@ def unmatched_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_fallback_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, _ = _activity(spark, data_dir)
-    return fusion.fallback_candidates(activity.table, _donors(spark, data_dir), CONFIG).select(*fusion.PAIR_COLUMNS)
+    return fusion.fallback_candidates(activity.table, _donors(spark, data_dir), CONFIG).selectExpr(*fusion.PAIR_COLUMNS)
 
 
 # ---- aggregations --------------------------------------------------------------
@@ -252,119 +251,117 @@ def check_trip_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- windows, ordering, sets ---------------------------------------------------
 
 def flag_cyclists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trips.flag_cyclists(_england_context(spark, data_dir), CONFIG).select(
+    return trips.flag_cyclists(_england_context(spark, data_dir), CONFIG).selectExpr(
         "TripID", "IndividualID", "Cycled", "cyclist")
 
 
 def renumber_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = _england_context(spark, data_dir).select("TripID", "MainMode_B03ID")
-    return trips.renumber_trips(ctx, CONFIG).select("TripID", "source_trip_id", "copy_no")
+    ctx = _england_context(spark, data_dir).selectExpr("TripID", "MainMode_B03ID")
+    return trips.renumber_trips(ctx, CONFIG).selectExpr("TripID", "source_trip_id", "copy_no")
 
 
 def weighted_pick_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, _ = _activity(spark, data_dir)
     pairs = fusion.tier_one_candidates(activity.table, _donors(spark, data_dir), CONFIG)
-    return fusion.pick_from_candidates(pairs.select(*fusion.PAIR_COLUMNS), CONFIG.seed, CONFIG)
+    return fusion.pick_from_candidates(pairs.selectExpr(*fusion.PAIR_COLUMNS), CONFIG.seed, CONFIG)
 
 
 def order_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _england_context(spark, data_dir)
-    return ctx.select("TripID", "IndividualID", "HHoldGOR_B02ID").orderBy("TripID", "HHoldGOR_B02ID")
+    return ctx.selectExpr("TripID", "IndividualID", "HHoldGOR_B02ID").orderBy("TripID", "HHoldGOR_B02ID")
 
 
 def order_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     walk = stages.select_walk_stages(_trip_stages(spark, data_dir), CONFIG)
-    return walk.select("StageID", "TripID", "StageDistance", "StageTime").orderBy("TripID")
+    return walk.selectExpr("StageID", "TripID", "StageDistance", "StageTime").orderBy("TripID")
 
 
 def replicate_short_walks(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = read_table(spark, data_dir, "trips").select("TripID", "MainMode_B03ID")
-    return trips.replicate_short_walks(t, CONFIG).select("TripID", "copy_no", "MainMode_B03ID")
+    t = read_table(spark, data_dir, "trips").selectExpr("TripID", "MainMode_B03ID")
+    return trips.replicate_short_walks(t, CONFIG).selectExpr("TripID", "copy_no", "MainMode_B03ID")
 
 
 def union_match_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, _ = _activity(spark, data_dir)
     picks = fusion.tier_picks(activity.table, _donors(spark, data_dir), CONFIG.seed, CONFIG)
-    return fusion.union_match_tiers(picks.where(F.col("match_tier") == 1), picks.where(F.col("match_tier") == 2))
+    return fusion.union_match_tiers(picks.where("match_tier = 1"), picks.where("match_tier = 2"))
 
 
 # ---- scalar functions ------------------------------------------------------------
 
 def flag_cycled(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_table(spark, data_dir, "trips")
-    return t.select("TripID", survey.flag_cycled("MainMode_B03ID", CONFIG).alias("Cycled"))
+    return t.selectExpr("TripID", f"{survey.flag_cycled_sql('MainMode_B03ID', CONFIG)} AS Cycled")
 
 
 def label_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     p = read_table(spark, data_dir, "individuals")
-    return p.select("IndividualID", survey.label_age_group("Age_B01ID", CONFIG).alias("Age"))
+    return p.selectExpr("IndividualID", f"{survey.label_age_group_sql('Age_B01ID', CONFIG)} AS Age")
 
 
 def label_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     p = read_table(spark, data_dir, "individuals")
-    return p.select("IndividualID", survey.label_sex("Sex_B01ID", CONFIG).alias("Sex"))
+    return p.selectExpr("IndividualID", f"{survey.label_sex_sql('Sex_B01ID', CONFIG)} AS Sex")
 
 
 def label_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     p = read_table(spark, data_dir, "individuals")
-    label = survey.label_age_sex(survey.label_age_group("Age_B01ID", CONFIG), survey.label_sex("Sex_B01ID", CONFIG),
-                                 CONFIG)
-    return p.select("IndividualID", label.alias("agesex"))
+    return p.selectExpr("IndividualID", f"{survey.label_age_sex_sql('Age_B01ID', 'Sex_B01ID', CONFIG)} AS agesex")
 
 
 def recode_region(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "activity_respondents")
-    return r.select("id", "region", survey.recode_region("region", CONFIG).alias("region_code"))
+    return r.selectExpr("id", "region", f"{survey.recode_region_sql('region', CONFIG)} AS region_code")
 
 
 def recode_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "activity_respondents")
-    return r.select("id", "male", survey.recode_sex("male", CONFIG).alias("sex_code"))
+    return r.selectExpr("id", "male", f"{survey.recode_sex_sql('male', CONFIG)} AS sex_code")
 
 
 def recode_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "activity_respondents")
-    return r.select("id", "nonwhite", survey.recode_ethnicity("nonwhite", CONFIG).alias("eth_code"))
+    return r.selectExpr("id", "nonwhite", f"{survey.recode_ethnicity_sql('nonwhite', CONFIG)} AS eth_code")
 
 
 def band_age(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "activity_respondents")
-    return r.select("id", "age", survey.band_age("age", CONFIG).alias("ageband"))
+    return r.selectExpr("id", "age", f"{survey.band_age_sql('age', CONFIG)} AS ageband")
 
 
 def bin_donor_walking(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "activity_respondents")
-    return r.select("id", "dur_walk10_all_wk",
-                    survey.bin_donor_walking("dur_walk10_all_wk", CONFIG).alias("bin_dur_walk10_all_wk"))
+    return r.selectExpr("id", "dur_walk10_all_wk",
+                        f"{survey.bin_donor_walking_sql('dur_walk10_all_wk', CONFIG)} AS bin_dur_walk10_all_wk")
 
 
 def flag_donor_cycling(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "activity_respondents")
-    return r.select("id", "days_cycle_all_wk",
-                    survey.flag_donor_cycling("days_cycle_all_wk", CONFIG).alias("bin_days_cycle_all_wk"))
+    return r.selectExpr("id", "days_cycle_all_wk",
+                        f"{survey.flag_donor_cycling_sql('days_cycle_all_wk', CONFIG)} AS bin_days_cycle_all_wk")
 
 
 def recode_cycling_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     p = read_table(spark, data_dir, "individuals")
-    return p.select("IndividualID", F.col("BicycleFreq_B01ID").alias("BicycleFreq_raw"),
-                    survey.recode_cycling_frequency("BicycleFreq_B01ID", CONFIG).alias("BicycleFreq_B01ID"))
+    return p.selectExpr("IndividualID", "BicycleFreq_B01ID AS BicycleFreq_raw",
+                        f"{survey.recode_cycling_frequency_sql('BicycleFreq_B01ID', CONFIG)} AS BicycleFreq_B01ID")
 
 
 def override_non_cyclists(spark: SparkSession, data_dir: str) -> DataFrame:
     p = read_table(spark, data_dir, "individuals")
-    flag = survey.override_non_cyclists(survey.recode_cycling_frequency("BicycleFreq_B01ID", CONFIG),
-                                        "Cycle12_B01ID", CONFIG)
-    return p.select("IndividualID", "Cycle12_B01ID", flag.alias("BicycleFreq_B01ID"))
+    flag = survey.override_non_cyclists_sql(survey.recode_cycling_frequency_sql("BicycleFreq_B01ID", CONFIG),
+                                            "Cycle12_B01ID", CONFIG)
+    return p.selectExpr("IndividualID", "Cycle12_B01ID", f"{flag} AS BicycleFreq_B01ID")
 
 
 def minutes_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, _ = _activity(spark, data_dir)
-    return activity.table.select("IndividualID", "WalkTime_h", "utilWalkTime_h", "CycleTime_h")
+    return activity.table.selectExpr("IndividualID", "WalkTime_h", "utilWalkTime_h", "CycleTime_h")
 
 
 def bin_recipient_walking(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, _ = _activity(spark, data_dir)
-    return activity.table.select("IndividualID", "utilWalkTime_h", "bin_WalkTime_h")
+    return activity.table.selectExpr("IndividualID", "utilWalkTime_h", "bin_WalkTime_h")
 
 
 def project_donated_values(spark: SparkSession, data_dir: str) -> DataFrame:

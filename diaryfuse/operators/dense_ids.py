@@ -1,63 +1,69 @@
 """Consecutive row numbers 1..N in a global order, without a single-task window.
 
 An unpartitioned ``row_number()`` moves every row into one task. Instead the
-rows are range-partitioned on the order key, sorted within each partition and
-frozen with a reliable checkpoint (so every later read sees the same
-partitions in the same order). A row's number is its partition's offset plus
-its index inside the partition; the offsets come from a table of partition
-sizes, one row per partition, which is therefore safe to broadcast.
+rows are range-partitioned on the order key (balanced by sampling, so a
+clustered key range does not make one partition large) and sorted within each
+partition. Each row's partition and its index inside the partition are stored
+with it in a table under the shared checkpoint folder: later reads see frozen
+positions whatever the file layout, and a retried task recomputes the same
+positions because the order key is unique. A row's number is its partition's
+offset plus its index; the offsets come from a table with one row per
+partition, which is therefore safe to broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diaryfuse.session import checkpoint_dir
+from diaryfuse.session import new_work_dir
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-_INDEX_MASK = (1 << _INDEX_BITS) - 1
 
 
 class RowOrder:
     """Rows of ``df`` frozen in ascending ``order_cols`` order (which must be unique)."""
 
-    def __init__(self, df: DataFrame, order_cols: list[str], partitions: int | None = None):
-        checkpoint_dir(df.sparkSession)  # the frozen rows go to the shared checkpoint folder
+    def __init__(self, df: DataFrame, order_cols: list[str], partitions: int | None = None,
+                 path: str | None = None):
+        spark = df.sparkSession
+        path = path or f"{new_work_dir(spark, 'row-order')}/rows"
         ordered = (df.repartitionByRange(partitions, *order_cols) if partitions
                    else df.repartitionByRange(*order_cols))
-        self.frozen = ordered.sortWithinPartitions(*order_cols).checkpoint(eager=True)
-        self.columns = list(df.columns)
+        positioned = (ordered.sortWithinPartitions(*order_cols)
+                      .withColumn("_pos", F.monotonically_increasing_id())
+                      .selectExpr("*", f"CAST(shiftright(_pos, {_INDEX_BITS}) AS INT) AS _part",
+                                  f"_pos & {(1 << _INDEX_BITS) - 1} AS _idx")
+                      .drop("_pos"))
+        positioned.write.parquet(path)
+        self.frozen = spark.read.parquet(path)
 
-    def number(self, id_col: str, total_col: str | None = None, where: Column | None = None,
+    def number(self, id_col: str, total_col: str | None = None, where: str | None = None,
                all_total_col: str | None = None) -> DataFrame:
-        """Rows (those meeting ``where``, if given) numbered 1..n in order.
+        """Rows (those meeting the SQL ``where``, if given) numbered 1..n in order.
 
         ``total_col`` receives n, ``all_total_col`` the number of all rows.
         """
-        flagged = self.frozen.withColumn("_in", F.lit(True) if where is None else F.coalesce(where, F.lit(False)))
-        part = F.spark_partition_id()
-        counts = (flagged.groupBy(part.alias("_part"))
-                  .agg(F.count_if(F.col("_in")).alias("_n"), F.count(F.lit(1)).alias("_all")))
-        before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-        everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        offsets = counts.select(
+        chosen = "TRUE" if where is None else f"coalesce({where}, FALSE)"
+        counts = self.frozen.groupBy("_part").agg(F.expr(f"count_if({chosen}) AS _n"), F.expr("count(1) AS _all"))
+        offsets = counts.selectExpr(
             "_part",
-            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-            F.sum("_n").over(everything).alias("_total"),
-            F.sum("_all").over(everything).alias("_grand_total"),
+            "coalesce(sum(_n) OVER (ORDER BY _part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _offset",
+            "sum(_n) OVER () AS _total",
+            "sum(_all) OVER () AS _grand_total",
         )
-        chosen = flagged.where(F.col("_in")).drop("_in")
-        positioned = chosen.withColumn("_pos", F.monotonically_increasing_id())
-        index = F.col("_pos").bitwiseAND(F.lit(_INDEX_MASK))
-        out = (positioned.withColumn("_part", F.shiftright(F.col("_pos"), _INDEX_BITS).cast("int"))
-               .join(F.broadcast(offsets), "_part")
-               .withColumn(id_col, F.col("_offset") + index + F.lit(1)))
+        rows = self.frozen
+        if where is not None:
+            # Index among the chosen rows of the same partition; a partition is one
+            # balanced key range, so this window never holds a large share of rows.
+            rows = rows.where(chosen).withColumn(
+                "_idx", F.expr("row_number() OVER (PARTITION BY _part ORDER BY _idx) - 1"))
+        out = rows.join(F.broadcast(offsets), "_part").withColumn(id_col, F.expr("_offset + _idx + 1"))
         if total_col:
-            out = out.withColumn(total_col, F.col("_total"))
+            out = out.withColumnRenamed("_total", total_col)
         if all_total_col:
-            out = out.withColumn(all_total_col, F.col("_grand_total"))
-        return out.drop("_pos", "_part", "_offset", "_total", "_grand_total")
+            out = out.withColumnRenamed("_grand_total", all_total_col)
+        return out.drop("_part", "_idx", "_offset", "_total", "_grand_total")
 
 
 def number_in_order(df: DataFrame, order_cols: list[str], id_col: str, total_col: str | None = None,

@@ -14,6 +14,6 @@ def flag_any_in_group(df: DataFrame, key: str, flag_col: str, out_col: str) -> D
     rows is reduced before the shuffle, and the join back is split by adaptive
     skew handling instead of running one whole group in one task.
     """
-    per_group = df.groupBy(key).agg(F.max(F.col(flag_col) == 1).alias("_any"))
+    per_group = df.groupBy(key).agg(F.expr(f"max(`{flag_col}` = 1) AS _any"))
     flagged = df.join(per_group, key, "left")
-    return flagged.withColumn(out_col, F.when(F.col("_any"), F.lit(1)).otherwise(F.lit(0))).drop("_any")
+    return flagged.withColumn(out_col, F.expr("CASE WHEN _any THEN 1 ELSE 0 END")).drop("_any")

@@ -31,30 +31,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WEIGHT_TYPE = "decimal(38,18)"
-_MIN_WEIGHT = "0.000000000000000001"  # smallest positive weight at WEIGHT_TYPE scale
+WEIGHT_TYPE = "DECIMAL(38,18)"
+_MIN_WEIGHT = "0.000000000000000001BD"  # smallest positive weight at WEIGHT_TYPE scale
 
 
-def uniform_hash(*parts: Column) -> Column:
-    """A repeatable uniform number in (0, 1) from a 64-bit hash of ``parts``."""
-    h = F.xxhash64(*parts)
-    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
-def seed_column(seed: int | str | Column) -> Column:
-    if isinstance(seed, Column):
-        return seed.cast("bigint")
-    if isinstance(seed, str):
-        return F.col(seed).cast("bigint")
-    return F.lit(int(seed)).cast("bigint")
+def uniform_hash_sql(*parts: str) -> str:
+    """SQL for a repeatable uniform number in (0, 1) from a 64-bit hash of ``parts``."""
+    return f"((CAST(shiftrightunsigned(xxhash64({', '.join(parts)}), 11) AS DOUBLE) + 0.5D) / {float(1 << 53)}D)"
 
 
-def row_fingerprint(df: DataFrame) -> Column:
+def seed_sql(seed: int | str) -> str:
+    """A seed is a number, or the name of a column holding one per row."""
+    return f"CAST({_q(seed)} AS BIGINT)" if isinstance(seed, str) else f"CAST({int(seed)} AS BIGINT)"
+
+
+def fingerprint_sql(columns: Sequence[str]) -> str:
     """A hash of every column: tells apart rows that share an id."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return f"xxhash64({', '.join(_q(c) for c in columns)})"
 
 
 @dataclass(frozen=True)
@@ -72,27 +72,23 @@ class DrawSettings:
     broadcast_cells: bool = True
 
 
-def _eligible(df: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
+def _known(keys: Sequence[str]) -> str:
+    return " AND ".join(f"{_q(k)} IS NOT NULL" for k in keys) or "TRUE"
 
 
 def _maybe_broadcast(df: DataFrame, yes: bool) -> DataFrame:
     return F.broadcast(df) if yes else df
 
 
+def _decimal_weight(weight_col: str) -> str:
+    return f"greatest(CAST({_q(weight_col)} AS {WEIGHT_TYPE}), {_MIN_WEIGHT})"
+
+
 def donor_cells(donors: DataFrame, keys: Sequence[str], weight_col: str) -> DataFrame:
     """Per cell: number of positive-weight donors and their exact weight total."""
-    w = _decimal_weight(weight_col)
-    return (donors.where(_eligible(donors, keys) & (F.col(weight_col) > 0))
+    return (donors.where(f"{_known(keys)} AND {_q(weight_col)} > 0")
             .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_donors"), F.sum(w).alias("_total")))
-
-
-def _decimal_weight(weight_col: str) -> Column:
-    return F.greatest(F.col(weight_col).cast(WEIGHT_TYPE), F.lit(_MIN_WEIGHT).cast(WEIGHT_TYPE))
+            .agg(F.expr("count(1) AS _donors"), F.expr(f"sum({_decimal_weight(weight_col)}) AS _total")))
 
 
 def donor_intervals(donors: DataFrame, keys: Sequence[str], weight_col: str, cells: DataFrame,
@@ -101,112 +97,91 @@ def donor_intervals(donors: DataFrame, keys: Sequence[str], weight_col: str, cel
 
     Order inside a cell is (block, ``tie_cols``, row fingerprint); blocks are
     hash buckets of about ``donors_per_block`` donors, so both the block totals
-    and the running sums inside a block stay bounded as cells grow.
+    and the running sums inside a block stay bounded as cells grow. Sums are
+    exact decimals, so positions do not depend on partitioning.
     """
-    d = donors.where(_eligible(donors, keys) & (F.col(weight_col) > 0))
-    d = d.withColumn("_rowhash", row_fingerprint(d)).withColumn("_w", _decimal_weight(weight_col))
-    blocks = cells.select(*keys, "_total",
-                          F.greatest(F.lit(1), F.ceil(F.col("_donors") / F.lit(settings.donors_per_block)))
-                          .cast("bigint").alias("_blocks"))
+    d = donors.where(f"{_known(keys)} AND {_q(weight_col)} > 0")
+    d = d.selectExpr("*", f"{fingerprint_sql(donors.columns)} AS _rowhash", f"{_decimal_weight(weight_col)} AS _w")
+    blocks = cells.selectExpr(*keys, "_total",
+                              f"CAST(greatest(1, ceil(_donors / {int(settings.donors_per_block)})) AS BIGINT) AS _blocks")
     d = d.join(_maybe_broadcast(blocks, settings.broadcast_cells), list(keys))
-    d = d.withColumn("_blk", F.pmod(F.xxhash64(*[F.col(c) for c in tie_cols], F.col("_rowhash")),
-                                    F.col("_blocks")))
-    block_sums = d.groupBy(*keys, "_blk").agg(F.sum("_w").alias("_bw"))
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    block_offsets = block_sums.select(
-        *keys, "_blk",
-        F.coalesce(F.sum("_bw").over(earlier_blocks), F.lit(0).cast(WEIGHT_TYPE)).alias("_boff"))
+    tie = ", ".join(_q(c) for c in tie_cols)
+    d = d.withColumn("_blk", F.expr(f"pmod(xxhash64({tie}, _rowhash), _blocks)"))
+    part = ", ".join(_q(k) for k in keys)
+    block_offsets = (d.groupBy(*keys, "_blk").agg(F.expr("sum(_w) AS _bw"))
+                     .selectExpr(*keys, "_blk",
+                                 f"coalesce(sum(_bw) OVER (PARTITION BY {part} ORDER BY _blk "
+                                 f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), CAST(0 AS {WEIGHT_TYPE})) AS _boff"))
     d = d.join(block_offsets, [*keys, "_blk"])
-    order = [F.col(c) for c in tie_cols] + [F.col("_rowhash")]
-    in_block = Window.partitionBy(*keys, "_blk").orderBy(*order)
-    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    window = f"PARTITION BY {part}, _blk ORDER BY {tie}, _rowhash"
     # A donor's end is computed exactly like the next donor's start, so the
     # intervals meet without gaps or overlaps.
-    lo = F.col("_boff") + F.coalesce(F.sum("_w").over(earlier), F.lit(0).cast(WEIGHT_TYPE))
-    hi = F.col("_boff") + F.sum("_w").over(so_far)
-    d = d.withColumn("_lo", lo).withColumn("_hi", hi)
-    total = F.col("_total").cast("double")
-    return (d.withColumn("_s", F.col("_lo").cast("double") / total)
-             .withColumn("_e", F.col("_hi").cast("double") / total)
-             .withColumn("_last", F.col("_hi") >= F.col("_total"))
-             .drop("_lo", "_hi", "_boff", "_blocks", "_total"))
+    return d.selectExpr(
+        "*",
+        f"CAST(_boff + coalesce(sum(_w) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), "
+        f"CAST(0 AS {WEIGHT_TYPE})) AS DOUBLE) / CAST(_total AS DOUBLE) AS _s",
+        f"_boff + sum(_w) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _hi",
+    ).selectExpr("*", "CAST(_hi AS DOUBLE) / CAST(_total AS DOUBLE) AS _e", "_hi >= _total AS _last").drop(
+        "_hi", "_boff", "_blocks", "_total", "_w")
 
 
 def draw_donors(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequence[str],
-                donor_keys: Sequence[str], weight_col: str, seed: int | str | Column,
+                donor_keys: Sequence[str], weight_col: str, seed: int | str,
                 recipient_id: str, donor_values: Sequence[str], tie_cols: Sequence[str],
                 stream: int = 0, draw_col: str | None = None,
                 settings: DrawSettings = DrawSettings()) -> DataFrame:
     """One donor per recipient whose cell has a positive-weight donor.
 
-    Returns the recipient rows (all their columns) joined with the donor's
+    Returns the recipient rows (all their columns) with the donor's
     ``donor_values``. Recipients whose cell has no donor, or with a NULL key,
-    are absent. ``seed`` may be a number or a column (several draws at once,
+    are absent. ``seed`` is a number or a column name (several draws at once,
     told apart by ``draw_col``); ``stream`` separates independent uses of one
     seed, such as the tiers of a hot deck.
     """
     keys = list(recipient_keys)
     rename = dict(zip(donor_keys, keys))
-    dn = donors.select(*[F.col(c).alias(rename.get(c, c)) for c in donors.columns])
     for v in donor_values:
         if v in recipients.columns and v not in keys:
             raise ValueError(f"donor column {v} clashes with a recipient column")
+    dn = donors.selectExpr(*[f"{_q(c)} AS {_q(rename.get(c, c))}" for c in donors.columns])
 
-    cells = donor_cells(dn, keys, weight_col)
-    r = recipients.where(_eligible(recipients, keys))
-    rec_counts = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("_recipients"))
-    cells = (cells.join(rec_counts, keys, "left")
-             .withColumn("_k", F.greatest(
-                 F.col("_donors"),
-                 F.ceil(F.coalesce(F.col("_recipients"), F.lit(0)) / F.lit(settings.recipients_per_bucket)),
-                 F.lit(1)).cast("bigint"))
+    r = recipients.where(_known(keys))
+    rec_counts = r.groupBy(*keys).agg(F.expr("count(1) AS _recipients"))
+    cells = (donor_cells(dn, keys, weight_col).join(rec_counts, keys, "left")
+             .selectExpr("*", f"CAST(greatest(_donors, ceil(coalesce(_recipients, 0) / "
+                              f"{int(settings.recipients_per_bucket)}), 1) AS BIGINT) AS _k")
              .drop("_recipients"))
+    cell_k = _maybe_broadcast(cells.select(*keys, "_k"), settings.broadcast_cells)
 
-    d = donor_intervals(dn, keys, weight_col, cells.drop("_k"), tie_cols, settings)
-    d = d.join(_maybe_broadcast(cells.select(*keys, "_k"), settings.broadcast_cells), keys)
-    k = F.col("_k")
-    last_bucket = k - F.lit(1)
-    first = F.least(F.floor(F.col("_s") * k), last_bucket)
-    final = F.when(F.col("_last"), last_bucket).otherwise(F.least(F.floor(F.col("_e") * k), last_bucket))
-    donor_rows = d.select(
+    d = donor_intervals(dn, keys, weight_col, cells.drop("_k"), tie_cols, settings).join(cell_k, keys)
+    tie_struct = f"struct(_blk, {', '.join(_q(c) for c in tie_cols)}, _rowhash)"
+    donor_struct = f"struct({', '.join(_q(c) for c in donor_values)})"
+    recipient_struct = f"struct({', '.join(_q(c) for c in r.columns)})"
+    donor_rows = d.selectExpr(
         *keys,
-        F.explode(F.sequence(first, final)).alias("_bucket"),
-        F.col("_s").alias("_pos"),
-        F.lit(0).alias("_kind"),
-        F.struct(F.col("_blk"), *[F.col(c) for c in tie_cols], F.col("_rowhash")).alias("_tie"),
-        F.struct(*[F.col(c) for c in donor_values]).alias("_donor"),
-        F.lit(None).cast(_struct_type(r)).alias("_recipient"),
+        "explode(sequence(least(CAST(floor(_s * _k) AS BIGINT), _k - 1), "
+        "CASE WHEN _last THEN _k - 1 ELSE least(CAST(floor(_e * _k) AS BIGINT), _k - 1) END)) AS _bucket",
+        "_s AS _pos", "0 AS _kind", f"{tie_struct} AS _tie", f"{donor_struct} AS _donor",
+        f"CAST(NULL AS {r.selectExpr(f'{recipient_struct} AS x').schema['x'].dataType.simpleString()}) AS _recipient",
     )
-
-    seed_c = seed_column(seed)
-    draw_parts = [seed_c, F.lit(stream), F.col(recipient_id)]
-    if draw_col:
-        draw_parts.append(F.col(draw_col))
-    u = uniform_hash(*draw_parts)
-    rr = r.join(_maybe_broadcast(cells.select(*keys, "_k"), settings.broadcast_cells), keys)
-    recipient_rows = rr.select(
+    parts = [seed_sql(seed), str(int(stream)), _q(recipient_id)] + ([_q(draw_col)] if draw_col else [])
+    u = uniform_hash_sql(*parts)
+    recipient_rows = r.join(cell_k, keys).selectExpr(
         *keys,
-        F.least(F.floor(u * k), last_bucket).alias("_bucket"),
-        u.alias("_pos"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(donor_rows.schema["_tie"].dataType).alias("_tie"),
-        F.lit(None).cast(donor_rows.schema["_donor"].dataType).alias("_donor"),
-        F.struct(*[F.col(c) for c in r.columns]).alias("_recipient"),
+        f"least(CAST(floor({u} * _k) AS BIGINT), _k - 1) AS _bucket",
+        f"{u} AS _pos", "1 AS _kind",
+        f"CAST(NULL AS {donor_rows.schema['_tie'].dataType.simpleString()}) AS _tie",
+        f"CAST(NULL AS {donor_rows.schema['_donor'].dataType.simpleString()}) AS _donor",
+        f"{recipient_struct} AS _recipient",
     )
-
-    w = (Window.partitionBy(*keys, "_bucket").orderBy("_pos", "_kind", "_tie")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = donor_rows.unionByName(recipient_rows)
-    picked = (both.withColumn("_pick", F.last("_donor", ignorenulls=True).over(w))
-              .where(F.col("_kind") == 1))
-    return picked.select(*[F.col("_recipient")[c].alias(c) for c in r.columns],
-                         *[F.col("_pick")[c].alias(c) for c in donor_values])
-
-
-def _struct_type(df: DataFrame):
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+    part = ", ".join(_q(k) for k in keys)
+    picked = donor_rows.unionByName(recipient_rows).selectExpr(
+        "_kind", "_recipient",
+        f"last(_donor, TRUE) OVER (PARTITION BY {part}, _bucket ORDER BY _pos, _kind, _tie "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _pick",
+    ).where("_kind = 1")
+    return picked.selectExpr(*[f"_recipient.{_q(c)} AS {_q(c)}" for c in r.columns],
+                             *[f"_pick.{_q(c)} AS {_q(c)}" for c in donor_values])
 
 
 def match_candidates(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequence[str],
@@ -227,9 +202,9 @@ def unmatched_recipients(recipients: DataFrame, donors: DataFrame, recipient_key
     The donor side is reduced to its distinct cells first, so the anti join
     meets one row per cell.
     """
-    d = donors if weight_col is None else donors.where(F.col(weight_col) > 0)
-    d = d.where(_eligible(d, donor_keys))
-    cells = d.select(*[F.col(b).alias(a) for a, b in zip(recipient_keys, donor_keys)]).distinct()
+    d = donors if weight_col is None else donors.where(f"{_q(weight_col)} > 0")
+    cells = d.where(_known(donor_keys)).selectExpr(
+        *[f"{_q(b)} AS {_q(a)}" for a, b in zip(recipient_keys, donor_keys)]).distinct()
     return recipients.join(cells, list(recipient_keys), "left_anti")
 
 
@@ -243,12 +218,11 @@ def weighted_pick_per_group(pairs: DataFrame, group_col: str, weight_col: str, s
     across groups. ``min_by`` is an aggregate that combines map-side, so a
     large group never has to sit in one task whole.
     """
-    p = pairs.where(F.col(weight_col) > 0)
-    p = p.withColumn("_rowhash", row_fingerprint(p))
-    u = uniform_hash(F.lit(int(seed)).cast("bigint"), F.lit(stream), F.col(group_col),
-                     *[F.col(c) for c in tie_cols], F.col("_rowhash"))
-    key = -F.log(u) / F.col(weight_col)
-    order = F.struct(key.alias("k"), *[F.col(c) for c in tie_cols], F.col("_rowhash"))
-    payload = F.struct(*[F.col(c) for c in pairs.columns])
-    picked = p.groupBy(group_col).agg(F.min_by(payload, order).alias("_row"))
-    return picked.select(*[F.col("_row")[c].alias(c) for c in pairs.columns])
+    cols = pairs.columns
+    p = pairs.where(f"{_q(weight_col)} > 0").selectExpr("*", f"{fingerprint_sql(cols)} AS _rowhash")
+    ties = ", ".join(_q(c) for c in tie_cols)
+    u = uniform_hash_sql(seed_sql(seed), str(int(stream)), _q(group_col), ties, "_rowhash")
+    order = f"struct(-ln({u}) / {_q(weight_col)}, {ties}, _rowhash)"
+    payload = f"struct({', '.join(_q(c) for c in cols)})"
+    picked = p.groupBy(group_col).agg(F.expr(f"min_by({payload}, {order}) AS _row"))
+    return picked.selectExpr(*[f"_row.{_q(c)} AS {_q(c)}" for c in cols])

@@ -4,40 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def is_missing(df: DataFrame, name: str) -> Column:
+def missing_sql(df: DataFrame, name: str) -> str:
     """NULL, or NaN for floating columns."""
-    c = F.col(f"`{name}`")
+    c = f"`{name}`"
     if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"{c} IS NULL"
 
 
 def missing_cells(df: DataFrame, table_name: str | None = None,
-                  extra_missing: Mapping[str, Column] | None = None,
+                  extra_missing: Mapping[str, str] | None = None,
                   columns: list[str] | None = None) -> DataFrame:
     """One row per column: ``column_name``, ``rows`` and ``missing`` (plus ``table_name``).
 
     A single aggregate counts every column in one scan; the result is then
-    unpivoted. ``extra_missing`` adds conditions that also count as missing
-    for a column (such as blank text).
+    unpivoted. ``extra_missing`` adds SQL conditions that also count as
+    missing for a column (such as blank text).
     """
     extra_missing = dict(extra_missing or {})
     columns = columns or df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = [F.expr("count(1) AS _rows")]
     for i, name in enumerate(columns):
-        cond = is_missing(df, name)
+        cond = missing_sql(df, name)
         if name in extra_missing:
-            cond = cond | extra_missing[name]
-        aggs.append(F.count_if(cond).alias(f"_m{i}"))
+            cond = f"({cond} OR {extra_missing[name]})"
+        aggs.append(F.expr(f"count_if({cond}) AS _m{i}"))
     wide = df.agg(*aggs)
     pairs = ", ".join(f"'{name}', _m{i}" for i, name in enumerate(columns))
-    long = wide.selectExpr("_rows", f"stack({len(columns)}, {pairs}) as (column_name, missing)")
-    out = long.select(F.col("column_name"), F.col("_rows").alias("rows"), F.col("missing").cast("bigint"))
-    if table_name is not None:
-        out = out.select(F.lit(table_name).alias("table_name"), "column_name", "rows", "missing")
-    return out
+    head = [f"'{table_name}' AS table_name"] if table_name is not None else []
+    return wide.selectExpr("_rows", f"stack({len(columns)}, {pairs}) as (column_name, missing)").selectExpr(
+        *head, "column_name", "_rows AS rows", "CAST(missing AS BIGINT) AS missing")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def replicate_rows(df: DataFrame, condition: Column, extra: int, copy_col: str = "copy_no") -> DataFrame:
-    """Give each row where ``condition`` holds ``extra`` more copies.
+def replicate_rows(df: DataFrame, condition: str, extra: int, copy_col: str = "copy_no") -> DataFrame:
+    """Give each row where the SQL ``condition`` holds ``extra`` more copies.
 
     Copies are numbered ``0..extra`` in ``copy_col`` (0 is the original);
     other rows, including those where the condition is NULL, keep one row with
@@ -15,5 +15,5 @@ def replicate_rows(df: DataFrame, condition: Column, extra: int, copy_col: str =
     """
     if extra < 0:
         raise ValueError("extra must be >= 0")
-    last = F.when(condition, F.lit(extra)).otherwise(F.lit(0))
-    return df.withColumn(copy_col, F.explode(F.sequence(F.lit(0), last)))
+    return df.withColumn(copy_col, F.expr(
+        f"explode(sequence(0, CASE WHEN {condition} THEN {int(extra)} ELSE 0 END))"))

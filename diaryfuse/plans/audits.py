@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diaryfuse.functions.columns import is_missing_text
+from diaryfuse.functions.columns import is_missing_text_sql
 from diaryfuse.operators.quality import missing_cells
 from diaryfuse.plans.donors import drop_incomplete_donors
 from diaryfuse.sources.tables import SurveyTables
@@ -24,16 +24,16 @@ def count_missing_cells(tables: SurveyTables) -> DataFrame:
     parts = []
     for name in ("households", "individuals", "diary_days", "trips", "stages", "activity_respondents"):
         df = getattr(tables, name)
-        extra = {c: is_missing_text(c) for c in STAGE_TEXT_COLUMNS} if name == "stages" else None
+        extra = {c: is_missing_text_sql(c) for c in STAGE_TEXT_COLUMNS} if name == "stages" else None
         parts.append(missing_cells(df, name, extra))
     return reduce(DataFrame.unionByName, parts)
 
 
 def audit_donor_missing_cells(respondents: DataFrame) -> DataFrame:
     """Missing cells left per column after dropping incomplete respondents, plus an ``ALL`` total."""
-    per_column = missing_cells(drop_incomplete_donors(respondents)).select("column_name", "missing")
-    total = per_column.agg(F.sum("missing").cast("bigint").alias("missing")).select(
-        F.lit("ALL").alias("column_name"), "missing")
+    per_column = missing_cells(drop_incomplete_donors(respondents)).selectExpr("column_name", "missing")
+    total = per_column.agg(F.expr("CAST(sum(missing) AS BIGINT) AS missing")).selectExpr(
+        "'ALL' AS column_name", "missing")
     return per_column.unionByName(total)
 
 
@@ -43,7 +43,7 @@ def approx_walk_hours_quantiles(person_activity: DataFrame, accuracy: int = 10_0
     ``percentile_approx`` keeps a bounded sketch per group and merges
     sketches map-side; rank error is at most 1 / ``accuracy`` of the group.
     """
-    q = F.percentile_approx("WalkTime_h", [0.5, 0.9], accuracy)
     return (person_activity.groupBy("HHoldGOR_B02ID")
-            .agg(F.count(F.lit(1)).alias("people"), q.alias("_q"))
-            .select("HHoldGOR_B02ID", "people", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+            .agg(F.expr("count(1) AS people"),
+                 F.expr(f"percentile_approx(WalkTime_h, array(0.5, 0.9), {int(accuracy)}) AS _q"))
+            .selectExpr("HHoldGOR_B02ID", "people", "_q[0] AS p50", "_q[1] AS p90"))

@@ -67,7 +67,7 @@ def run_survey_build(spark: SparkSession, data_dir: str, out: str, seed: int | N
 
     counts = None
     for name in OUTPUT_TABLES:
-        c = read_table_at(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
+        c = read_table_at(spark, f"{out}/{name}").agg(F.expr("count(1) AS row_count")).selectExpr(
+            f"'{name}' AS table_name", "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts

@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from diaryfuse.config import DEFAULT_CONFIG, SurveyConfig
 from diaryfuse.sources.stage_extract import StageExtract, read_stage_extract
@@ -24,18 +23,18 @@ COHORT_COLUMNS = [
 
 def filter_survey_years(df: DataFrame, start: int = DEFAULT_CONFIG.start_year) -> DataFrame:
     """Rows from survey year ``start`` on; no upper bound; an unknown year drops the row."""
-    return df.where(F.col("SurveyYear") >= start)
+    return df.where(f"SurveyYear >= {int(start)}")
 
 
 def filter_diary_adults(individuals: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """People in the adult age bands (18 to 84) who kept a travel diary."""
     lo, hi = config.adult_bands
-    return individuals.where(F.col("Age_B01ID").between(lo, hi) & (F.col("W1") == config.diary_flag))
+    return individuals.where(f"Age_B01ID BETWEEN {int(lo)} AND {int(hi)} AND W1 = {int(config.diary_flag)}")
 
 
 def filter_regions(df: DataFrame, below: int = DEFAULT_CONFIG.region_below) -> DataFrame:
     """Rows whose region code is below ``below``: English regions (negative codes pass, NULL fails)."""
-    return df.where(F.col("HHoldGOR_B02ID") < below)
+    return df.where(f"HHoldGOR_B02ID < {int(below)}")
 
 
 class SurveyCohort:
@@ -50,7 +49,7 @@ class SurveyCohort:
     @cached_property
     def people(self) -> DataFrame:
         people = filter_diary_adults(filter_survey_years(self.tables.individuals, self.config.start_year), self.config)
-        return people.select(*COHORT_COLUMNS)
+        return people.selectExpr(*COHORT_COLUMNS)
 
     @cached_property
     def households(self) -> DataFrame:

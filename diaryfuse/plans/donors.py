@@ -6,7 +6,6 @@ All narrow: filters and CASE expressions, no shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from diaryfuse.config import DEFAULT_CONFIG, SurveyConfig
 from diaryfuse.functions import survey
@@ -15,26 +14,25 @@ from diaryfuse.schemas import DONOR_COLUMNS, HARMONISED_DONOR_COLUMNS
 
 def drop_incomplete_donors(respondents: DataFrame) -> DataFrame:
     """Respondents with ``id``, ``nonwhite`` and ``age`` known; other gaps stay; ``sports`` left out."""
-    return respondents.dropna(subset=["id", "nonwhite", "age"]).select(*DONOR_COLUMNS)
+    return respondents.where("id IS NOT NULL AND nonwhite IS NOT NULL AND age IS NOT NULL").selectExpr(*DONOR_COLUMNS)
 
 
 def filter_donor_ages(df: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Respondents aged 18 to 84 (strictly between the two limits)."""
     lo, hi = config.donor_age_exclusive
-    return df.where((F.col("age") > lo) & (F.col("age") < hi))
+    return df.where(f"age > {int(lo)} AND age < {int(hi)}")
 
 
 def harmonise_donors(respondents: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clean respondents recoded to age band, sex, ethnicity, region, walking bin and cycling flag."""
     df = filter_donor_ages(drop_incomplete_donors(respondents), config)
-    walk = F.coalesce(F.col("dur_walk10_all_wk"), F.lit(0.0))
-    df = df.withColumns({
-        "region": survey.recode_region("region", config),
-        "male": survey.recode_sex("male", config),
-        "nonwhite": survey.recode_ethnicity("nonwhite", config),
-        "ageband": survey.band_age("age", config),
-        "dur_walk10_all_wk": walk,
-        "bin_dur_walk10_all_wk": survey.bin_donor_walking(walk, config),
-        "bin_days_cycle_all_wk": survey.flag_donor_cycling("days_cycle_all_wk", config),
-    })
-    return df.select(*HARMONISED_DONOR_COLUMNS)
+    recoded = {
+        "region": survey.recode_region_sql("region", config),
+        "male": survey.recode_sex_sql("male", config),
+        "nonwhite": survey.recode_ethnicity_sql("nonwhite", config),
+        "dur_walk10_all_wk": "coalesce(dur_walk10_all_wk, 0D)",
+        "ageband": survey.band_age_sql("age", config),
+        "bin_dur_walk10_all_wk": survey.bin_donor_walking_sql("dur_walk10_all_wk", config),
+        "bin_days_cycle_all_wk": survey.flag_donor_cycling_sql("days_cycle_all_wk", config),
+    }
+    return df.selectExpr(*[f"{recoded[c]} AS {c}" if c in recoded else c for c in HARMONISED_DONOR_COLUMNS])

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diaryfuse.config import DEFAULT_CONFIG, MatchTier, SurveyConfig
@@ -33,28 +33,25 @@ def _tier(config: SurveyConfig, number: int) -> MatchTier:
     return next(t for t in config.tiers if t.tier == number)
 
 
-def _keys_known(keys: list[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
+def _keys_known(keys: list[str]) -> str:
+    return " AND ".join(f"{k} IS NOT NULL" for k in keys)
 
 
 def eligible_donors(donors: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Donors that can be drawn: positive weight."""
-    return donors.where(F.col(config.weight_column) > 0)
+    return donors.where(f"{config.weight_column} > 0")
 
 
 def tier_cells(donors: DataFrame, tier: MatchTier, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct cells (recipient key names) holding at least one positive-weight donor."""
     d = eligible_donors(donors, config).where(_keys_known(tier.donor_keys))
-    return d.select(*[F.col(b).alias(a) for a, b in tier.keys]).distinct()
+    return d.selectExpr(*[f"{b} AS {a}" for a, b in tier.keys]).distinct()
 
 
 def _recipient_frame(recipients: DataFrame, config: SurveyConfig) -> DataFrame:
     keys = sorted({k for t in config.tiers for k in t.recipient_keys})
     cols = list(dict.fromkeys(RECIPIENT_OUTPUT_COLUMNS + keys))
-    return recipients.select(*cols)
+    return recipients.selectExpr(*cols)
 
 
 def recipients_by_tier(recipients: DataFrame, donors: DataFrame,
@@ -64,17 +61,17 @@ def recipients_by_tier(recipients: DataFrame, donors: DataFrame,
     Two broadcast joins with the (bounded) cell tables; recipients are not shuffled.
     """
     out = recipients
-    tier_col = F.lit(None).cast("int")
+    whens = []
     for tier in sorted(config.tiers, key=lambda t: t.tier):
         flag = f"_in_tier{tier.tier}"
-        cells = tier_cells(donors, tier, config).withColumn(flag, F.lit(True))
+        cells = tier_cells(donors, tier, config).selectExpr("*", f"TRUE AS {flag}")
         out = out.join(F.broadcast(cells), tier.recipient_keys, "left")
-        tier_col = F.when(tier_col.isNull() & F.col(flag), F.lit(tier.tier)).otherwise(tier_col)
-    out = out.withColumn("_tier", tier_col)
+        whens.append(f"WHEN {flag} THEN {tier.tier}")
+    out = out.withColumn("_tier", F.expr(f"CASE {' '.join(whens)} END"))
     return out.drop(*[f"_in_tier{t.tier}" for t in config.tiers])
 
 
-def draw_tier(recipients: DataFrame, donors: DataFrame, tier: MatchTier, seed: int | str | Column,
+def draw_tier(recipients: DataFrame, donors: DataFrame, tier: MatchTier, seed: int | str,
               config: SurveyConfig = DEFAULT_CONFIG, draw_col: str | None = None,
               settings: DrawSettings = DrawSettings()) -> DataFrame:
     """One positive-weight donor per recipient of this tier's cells, with donated values."""
@@ -83,15 +80,13 @@ def draw_tier(recipients: DataFrame, donors: DataFrame, tier: MatchTier, seed: i
         config.weight_column, seed, recipient_id="IndividualID", donor_values=DONATED_COLUMNS,
         tie_cols=["id"], stream=tier.tier, draw_col=draw_col, settings=settings,
     )
-    return picked.withColumn("match_tier", F.lit(tier.tier))
+    return picked.withColumn("match_tier", F.expr(str(int(tier.tier))))
 
 
 def donated_values(picked: DataFrame) -> DataFrame:
     """Recreational walking is halved; cycling is taken as it is."""
-    return picked.withColumns({
-        "walkAPS": (F.col("dur_walk10_healthrec_wk").cast("double") / F.lit(2.0)),
-        "cycleAPS": F.col("dur_cycle_rec_wk").cast("double"),
-    })
+    return picked.selectExpr("*", "CAST(dur_walk10_healthrec_wk AS DOUBLE) / 2D AS walkAPS",
+                             "CAST(dur_cycle_rec_wk AS DOUBLE) AS cycleAPS")
 
 
 @dataclass(frozen=True)
@@ -106,7 +101,7 @@ def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: Survey
                            donors, config)
     picks = None
     for tier in sorted(config.tiers, key=lambda t: t.tier):
-        part = draw_tier(r.where(F.col("_tier") == tier.tier).drop("_tier"), donors, tier, seed, config,
+        part = draw_tier(r.where(f"_tier = {tier.tier}").drop("_tier"), donors, tier, seed, config,
                          draw_col, settings)
         picks = part if picks is None else picks.unionByName(part)
     return picks, r
@@ -115,14 +110,14 @@ def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: Survey
 def match_coverage(tiered: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Two rows: recipients still without a donor after tier 1 and after tier 2."""
     tiers = sorted(t.tier for t in config.tiers)
-    aggs = [F.count(F.lit(1)).alias("recipients")]
+    aggs = [F.expr("count(1) AS recipients")]
     for i, t in enumerate(tiers):
-        later = F.col("_tier").isNull() | (F.col("_tier") > t)
-        aggs.append(F.count_if(later).alias(f"_u{i}"))
+        aggs.append(F.expr(f"count_if(_tier IS NULL OR _tier > {t}) AS _u{i}"))
     wide = tiered.agg(*aggs)
     pairs = ", ".join(f"{t}, _u{i}" for i, t in enumerate(tiers))
-    return wide.selectExpr(f"stack({len(tiers)}, {pairs}) as (tier, unmatched)", "recipients").select(
-        F.col("tier").cast("int"), F.col("recipients").cast("bigint"), F.col("unmatched").cast("bigint"))
+    return wide.selectExpr(f"stack({len(tiers)}, {pairs}) as (tier, unmatched)", "recipients").selectExpr(
+        "CAST(tier AS INT) AS tier", "CAST(recipients AS BIGINT) AS recipients",
+        "CAST(unmatched AS BIGINT) AS unmatched")
 
 
 def fuse_surveys(recipients: DataFrame, donors: DataFrame, seed: int | None = None,
@@ -134,7 +129,7 @@ def fuse_surveys(recipients: DataFrame, donors: DataFrame, seed: int | None = No
     """
     seed = config.seed if seed is None else seed
     picks, tiered = _tiered_draws(recipients, donors, seed, config, None, settings)
-    fused = donated_values(picks).select(*FUSED_COLUMNS)
+    fused = donated_values(picks).selectExpr(*FUSED_COLUMNS)
     return FusionResult(fused=fused, coverage=match_coverage(tiered, config))
 
 
@@ -151,7 +146,7 @@ def tier_picks(recipients: DataFrame, donors: DataFrame, seed: int | None = None
     """``IndividualID``, picked donor ``id`` and ``match_tier`` for every matched recipient."""
     seed = config.seed if seed is None else seed
     picks, _ = _tiered_draws(recipients, donors, seed, config, None, DrawSettings())
-    return picks.select("IndividualID", "id", "match_tier")
+    return picks.selectExpr("IndividualID", "id", "match_tier")
 
 
 def repeated_fusion_draws(recipients: DataFrame, donors: DataFrame, draws: int = 20, seed: int | None = None,
@@ -167,20 +162,19 @@ def repeated_fusion_draws(recipients: DataFrame, donors: DataFrame, draws: int =
         raise ValueError("draws must be >= 1")
     seed = config.seed if seed is None else seed
     base = _recipient_frame(recipients, config)
-    many = base.withColumn("_draw", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))))
+    many = base.selectExpr("*", f"explode(sequence(0, {int(draws) - 1})) AS _draw")
     picks, _ = _tiered_draws(many, donors, seed, config, "_draw", settings)
     picks = donated_values(picks)
     stats = []
     for v in ("walkAPS", "cycleAPS", "mets_sport_wk"):
-        stats += [F.avg(v).alias(f"{v}_mean"), F.var_samp(v).alias(f"{v}_between_var")]
+        stats += [F.expr(f"avg({v}) AS {v}_mean"), F.expr(f"var_samp({v}) AS {v}_between_var")]
     return (picks.groupBy("IndividualID", "match_tier")
-            .agg(F.count(F.lit(1)).alias("draws"), *stats, F.countDistinct("id").alias("distinct_donors")))
+            .agg(F.expr("count(1) AS draws"), *stats, F.expr("count(DISTINCT id) AS distinct_donors")))
 
 
 def candidate_pairs(recipients: DataFrame, donors: DataFrame, tier: MatchTier) -> DataFrame:
     """Every recipient-donor pair of a tier (donors of any weight), with all recipient columns."""
-    donor_side = donors.select(*[F.col(c).alias(f"d_{c}") if c in tier.donor_keys else F.col(c)
-                                 for c in donors.columns])
+    donor_side = donors.selectExpr(*[f"{c} AS d_{c}" if c in tier.donor_keys else c for c in donors.columns])
     return match_candidates(recipients, donor_side, tier.recipient_keys, [f"d_{c}" for c in tier.donor_keys])
 
 
@@ -199,8 +193,8 @@ def fallback_candidates(recipients: DataFrame, donors: DataFrame, config: Survey
 def unmatched_after_tier_one(recipients: DataFrame, donors: DataFrame,
                              config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     t1 = _tier(config, 1)
-    return unmatched_recipients(recipients.select("IndividualID", *t1.recipient_keys), donors,
-                                t1.recipient_keys, t1.donor_keys, config.weight_column).select("IndividualID")
+    return unmatched_recipients(recipients.selectExpr("IndividualID", *t1.recipient_keys), donors,
+                                t1.recipient_keys, t1.donor_keys, config.weight_column).selectExpr("IndividualID")
 
 
 def pick_from_candidates(pairs: DataFrame, seed: int | None = None, config: SurveyConfig = DEFAULT_CONFIG,
@@ -212,24 +206,23 @@ def pick_from_candidates(pairs: DataFrame, seed: int | None = None, config: Surv
 
 def project_donated_values(pairs: DataFrame) -> DataFrame:
     """Candidate pairs shaped into the fused columns, recreational walking halved."""
-    return donated_values(pairs).select(*DONATED_VALUE_COLUMNS)
+    return donated_values(pairs).selectExpr(*DONATED_VALUE_COLUMNS)
 
 
 def fusion_cell_sizes(recipients: DataFrame, donors: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per tier-1 cell: recipients, positive-weight donors and their total weight."""
     t1 = _tier(config, 1)
     keys = t1.recipient_keys
-    r = (recipients.where(_keys_known(keys)).groupBy(*keys)
-         .agg(F.count(F.lit(1)).alias("recipients")))
+    r = recipients.where(_keys_known(keys)).groupBy(*keys).agg(F.expr("count(1) AS recipients"))
     d = eligible_donors(donors, config).where(_keys_known(t1.donor_keys))
-    d = (d.select(*[F.col(b).alias(a) for a, b in t1.keys], F.col(config.weight_column))
+    d = (d.selectExpr(*[f"{b} AS {a}" for a, b in t1.keys], config.weight_column)
          .groupBy(*keys)
-         .agg(F.count(F.lit(1)).alias("donors"),
-              F.sum(F.col(config.weight_column).cast("decimal(38,9)")).alias("_weight")))
+         .agg(F.expr("count(1) AS donors"),
+              F.expr(f"sum(CAST({config.weight_column} AS DECIMAL(38,9))) AS _weight")))
     cells = r.join(d, keys, "full_outer")
-    return cells.select(
+    return cells.selectExpr(
         *keys,
-        F.coalesce(F.col("recipients"), F.lit(0)).cast("bigint").alias("recipients"),
-        F.coalesce(F.col("donors"), F.lit(0)).cast("bigint").alias("donors"),
-        F.coalesce(F.col("_weight").cast("double"), F.lit(0.0)).alias("donor_weight"),
+        "CAST(coalesce(recipients, 0) AS BIGINT) AS recipients",
+        "CAST(coalesce(donors, 0) AS BIGINT) AS donors",
+        "coalesce(CAST(_weight AS DOUBLE), 0D) AS donor_weight",
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from diaryfuse.config import DEFAULT_CONFIG, SurveyConfig
 from diaryfuse.functions import survey
-from diaryfuse.functions.columns import fill_zero
 from diaryfuse.plans.cohort import SurveyCohort, filter_regions
 from diaryfuse.schemas import PERSON_ACTIVITY_COLUMNS, PERSON_COLUMNS
 
@@ -23,31 +22,31 @@ PERSON_TOTALS = [("WalkTime", "SumWStageTime"), ("utilWalkTime", "SumutilWStageT
 
 def attach_region(people: DataFrame, households: DataFrame) -> DataFrame:
     """People with the region of their own household; people without one drop out."""
-    return people.join(households.select("HouseholdID", "HHoldGOR_B02ID"), "HouseholdID", "inner")
+    return people.join(households.selectExpr("HouseholdID", "HHoldGOR_B02ID"), "HouseholdID", "inner")
 
 
 def recode_cycling(people: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Overwrite ``BicycleFreq_B01ID`` with the regular-cyclist flag, 0 for non-cyclists of the last year."""
-    flag = survey.override_non_cyclists(survey.recode_cycling_frequency("BicycleFreq_B01ID", config),
-                                        "Cycle12_B01ID", config)
-    return people.withColumn("BicycleFreq_B01ID", flag)
+    return people.withColumn("BicycleFreq_B01ID",
+                             survey.override_non_cyclists("BicycleFreq_B01ID", "Cycle12_B01ID", config))
 
 
 def activity_totals_per_person(baseline: DataFrame) -> DataFrame:
     """Minutes per person over all baseline rows (each short walk counts seven times)."""
-    return baseline.groupBy("IndividualID").agg(*[F.sum(src).alias(name) for name, src in PERSON_TOTALS])
+    return baseline.groupBy("IndividualID").agg(*[F.expr(f"sum({src}) AS {name}") for name, src in PERSON_TOTALS])
 
 
 def join_person_trips(people: DataFrame, baseline: DataFrame) -> DataFrame:
     """Each person with each baseline row; a person without rows gets one row of NULLs."""
-    rows = baseline.select("IndividualID", "TripID", "SumWStageTime", "SumutilWStageTime", "SumCStageTime")
-    return people.select("IndividualID").join(rows, "IndividualID", "left")
+    rows = baseline.selectExpr("IndividualID", "TripID", "SumWStageTime", "SumutilWStageTime", "SumCStageTime")
+    return people.selectExpr("IndividualID").join(rows, "IndividualID", "left")
 
 
 def add_hours_and_bin(df: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    hours = {f"{name}_h": survey.minutes_to_hours(name) for name, _ in PERSON_TOTALS}
-    df = df.withColumns(hours)
-    return df.withColumn("bin_WalkTime_h", survey.bin_recipient_walking("utilWalkTime_h", config))
+    hours = {f"{name}_h": survey.minutes_to_hours_sql(name) for name, _ in PERSON_TOTALS}
+    return df.selectExpr("*", *[f"{sql} AS {name}" for name, sql in hours.items()],
+                         f"{survey.bin_recipient_walking_sql(survey.minutes_to_hours_sql('utilWalkTime'), config)}"
+                         " AS bin_WalkTime_h")
 
 
 @dataclass(frozen=True)
@@ -61,20 +60,21 @@ class PersonActivity:
 def build_person_activity(cohort: SurveyCohort, baseline: DataFrame,
                           config: SurveyConfig = DEFAULT_CONFIG) -> PersonActivity:
     """One row per cohort person living in England, with totals, hours and walking bin."""
-    people = cohort.people.select(*PERSON_COLUMNS)
+    people = cohort.people.selectExpr(*PERSON_COLUMNS)
     people = attach_region(people, filter_regions(cohort.households, config.region_below))
     people = recode_cycling(people, config)
-    totals = activity_totals_per_person(baseline).withColumn("_has_trips", F.lit(True))
+    totals = activity_totals_per_person(baseline).withColumn("_has_trips", F.expr("TRUE"))
     joined = people.join(totals, "IndividualID", "left")
-    joined = joined.withColumns({name: fill_zero(name).cast("bigint") for name, _ in PERSON_TOTALS})
+    joined = joined.selectExpr(*[c for c in joined.columns if c not in dict(PERSON_TOTALS)],
+                               *[f"CAST(coalesce({name}, 0) AS BIGINT) AS {name}" for name, _ in PERSON_TOTALS])
     joined = add_hours_and_bin(joined, config)
     return PersonActivity(
-        table=joined.select(*PERSON_ACTIVITY_COLUMNS),
-        without_trips=joined.where(F.col("_has_trips").isNull()).select(*PERSON_ACTIVITY_COLUMNS),
+        table=joined.selectExpr(*PERSON_ACTIVITY_COLUMNS),
+        without_trips=joined.where("_has_trips IS NULL").selectExpr(*PERSON_ACTIVITY_COLUMNS),
     )
 
 
 def persons_without_trips(person_activity: DataFrame, baseline: DataFrame) -> DataFrame:
     """People of the activity table with no baseline row (anti join on the distinct ids)."""
-    ids = baseline.select("IndividualID").distinct()
+    ids = baseline.selectExpr("IndividualID").distinct()
     return person_activity.join(ids, "IndividualID", "left_anti")

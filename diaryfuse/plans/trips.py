@@ -33,13 +33,13 @@ CONTEXT_COLUMNS = ["TripID"] + [c for c in TRIP_COLUMNS if c != "TripID"] + TRIP
 
 def project_trip_columns(trips: DataFrame) -> DataFrame:
     """The 26 trip columns the baseline uses."""
-    return trips.select(*TRIP_COLUMNS)
+    return trips.selectExpr(*TRIP_COLUMNS)
 
 
 def _with_context(trips: DataFrame, people: DataFrame, households: DataFrame) -> DataFrame:
     """Trips (all their columns) with household region and the six person columns."""
-    regions = households.select("HouseholdID", "HHoldGOR_B02ID")
-    persons = people.select("IndividualID", *TRIP_PERSON_COLUMNS)
+    regions = households.selectExpr("HouseholdID", "HHoldGOR_B02ID")
+    persons = people.selectExpr("IndividualID", *TRIP_PERSON_COLUMNS)
     return trips.join(regions, "HouseholdID", "inner").join(persons, "IndividualID", "inner")
 
 
@@ -49,12 +49,12 @@ def join_trip_context(trips: DataFrame, people: DataFrame, households: DataFrame
     The household is reached through the trip's own ``HouseholdID``; a trip
     whose person or household is unknown is dropped. No region filter here.
     """
-    return _with_context(trips, people, households).select(*CONTEXT_COLUMNS)
+    return _with_context(trips, people, households).selectExpr(*CONTEXT_COLUMNS)
 
 
 def add_scenario_columns(df: DataFrame) -> DataFrame:
     """Scenario placeholders ``now_cycle`` = 0 and ``Pcyc`` = 0.0; nothing updates them."""
-    return df.withColumns({"now_cycle": F.lit(0), "Pcyc": F.lit(0.0)})
+    return df.withColumns({"now_cycle": F.expr("0"), "Pcyc": F.expr("0D")})
 
 
 def flag_cyclists(trips: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -65,16 +65,18 @@ def flag_cyclists(trips: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> Da
 
 def add_labels(df: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """``Sex``, ``Age`` and their concatenation ``agesex``."""
-    sex = survey.label_sex("Sex_B01ID", config)
-    age = survey.label_age_group("Age_B01ID", config)
-    return df.withColumns({"Sex": sex, "Age": age, "agesex": survey.label_age_sex(age, sex, config)})
+    return df.withColumns({
+        "Sex": survey.label_sex("Sex_B01ID", config),
+        "Age": survey.label_age_group("Age_B01ID", config),
+        "agesex": survey.label_age_sex("Age_B01ID", "Sex_B01ID", config),
+    })
 
 
 def replicate_short_walks(trips: DataFrame, config: SurveyConfig = DEFAULT_CONFIG,
                           extra: int | None = None) -> DataFrame:
     """Short walks are recorded on one diary day in seven: give each ``extra`` more copies."""
     extra = config.short_walk_extra_copies if extra is None else extra
-    return replicate_rows(trips, F.col("MainMode_B03ID") == config.short_walk_mode, extra)
+    return replicate_rows(trips, f"MainMode_B03ID = {config.short_walk_mode}", extra)
 
 
 def renumber_trips(trips: DataFrame, config: SurveyConfig = DEFAULT_CONFIG,
@@ -88,21 +90,18 @@ def renumber_trips(trips: DataFrame, config: SurveyConfig = DEFAULT_CONFIG,
     ``source_trip_id`` keeps the link to the trip and its stages.
     """
     extra = config.short_walk_extra_copies if extra is None else extra
-    short = F.col("MainMode_B03ID") == config.short_walk_mode
     order = RowOrder(trips.withColumnRenamed("TripID", "source_trip_id"), ["source_trip_id"])
-    originals = (order.number("TripID", total_col="_trips")
-                 .withColumn("copy_no", F.lit(0)).drop("_trips"))
-    originals = originals.select("TripID", "source_trip_id", "copy_no",
-                                 *[c for c in originals.columns if c not in ("TripID", "source_trip_id", "copy_no")])
+    rest = [c for c in trips.columns if c != "TripID"]
+    originals = order.number("TripID").selectExpr("TripID", "source_trip_id", "0 AS copy_no", *rest)
     if extra == 0:
         return originals
-    walks = order.number("_rank", total_col="_short", where=short, all_total_col="_trips")
-    copies = walks.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(extra))))
-    copies = copies.withColumn(
-        "TripID",
-        F.col("_trips") + (F.col("copy_no") - F.lit(1)).cast("bigint") * F.col("_short") + F.col("_rank"),
-    ).drop("_rank", "_short", "_trips")
-    return originals.unionByName(copies.select(*originals.columns))
+    walks = order.number("_rank", total_col="_short", where=f"MainMode_B03ID = {config.short_walk_mode}",
+                         all_total_col="_trips")
+    copies = walks.selectExpr(
+        f"explode(sequence(1, {int(extra)})) AS copy_no", "*"
+    ).selectExpr(
+        "_trips + CAST(copy_no - 1 AS BIGINT) * _short + _rank AS TripID", "source_trip_id", "copy_no", *rest)
+    return originals.unionByName(copies)
 
 
 def build_trip_baseline(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -118,4 +117,4 @@ def build_trip_baseline(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CON
     context = flag_cyclists(context, config)
     context = add_labels(add_scenario_columns(context), config)
     numbered = renumber_trips(context, config)
-    return numbered.select(*TRIP_BASELINE_COLUMNS)
+    return numbered.selectExpr(*TRIP_BASELINE_COLUMNS)

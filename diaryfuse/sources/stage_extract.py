@@ -8,28 +8,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from diaryfuse.functions.columns import parse_text_number
+from diaryfuse.functions.columns import parse_text_number_sql, ref
 from diaryfuse.schemas import STAGES, STAGES_RAW
 
 RAW_COLUMNS = [f.name for f in STAGES_RAW.fields]
+TYPED_STAGE_SCHEMA = STAGES
 
 
-def parsed_stage_columns() -> tuple[list[Column], Column]:
-    """Typed stage columns (in extract order) and the 'unreadable value' condition."""
-    distance, bad_distance = parse_text_number("StageDistance", "double")
-    minutes, bad_time = parse_text_number("StageTime", "int")
-    cols = []
-    for name in RAW_COLUMNS:
-        if name == "StageDistance":
-            cols.append(distance.alias(name))
-        elif name == "StageTime":
-            cols.append(minutes.alias(name))
-        else:
-            cols.append(F.col(name))
-    return cols, bad_distance | bad_time
+def parsed_stage_sql() -> tuple[list[str], str]:
+    """SQL of the typed stage columns (in extract order) and of the 'unreadable value' test."""
+    distance, bad_distance = parse_text_number_sql("StageDistance", "double")
+    minutes, bad_time = parse_text_number_sql("StageTime", "int")
+    typed = {"StageDistance": distance, "StageTime": minutes}
+    cols = [f"{typed[n]} AS {n}" if n in typed else ref(n) for n in RAW_COLUMNS]
+    return cols, f"({bad_distance} OR {bad_time})"
 
 
 def distinct_stage_rows(raw: DataFrame, cluster_by_trip: bool = True) -> DataFrame:
@@ -40,7 +34,7 @@ def distinct_stage_rows(raw: DataFrame, cluster_by_trip: bool = True) -> DataFra
     shuffle and later per-trip work (totals, joins on ``TripID``) reuses the
     same partitioning.
     """
-    raw = raw.select(*RAW_COLUMNS)
+    raw = raw.selectExpr(*RAW_COLUMNS)
     if cluster_by_trip:
         raw = raw.repartition("TripID")
     return raw.distinct()
@@ -48,8 +42,8 @@ def distinct_stage_rows(raw: DataFrame, cluster_by_trip: bool = True) -> DataFra
 
 def type_stages(raw: DataFrame) -> DataFrame:
     """Type distance and time; keeps every row and column."""
-    cols, _ = parsed_stage_columns()
-    return raw.select(*cols)
+    cols, _ = parsed_stage_sql()
+    return raw.selectExpr(*cols)
 
 
 @dataclass(frozen=True)
@@ -68,19 +62,10 @@ def read_stage_extract(raw: DataFrame, cluster_by_trip: bool = True) -> StageExt
     the whole raw row also goes to ``quarantine`` (with ``reason``).
     """
     distinct = distinct_stage_rows(raw, cluster_by_trip)
-    cols, unreadable = parsed_stage_columns()
-    stages = distinct.select(*cols)
-    _, bad_distance = parse_text_number("StageDistance", "double")
-    _, bad_time = parse_text_number("StageTime", "int")
-    quarantine = distinct.where(unreadable).withColumn(
-        "reason",
-        F.concat_ws(
-            ",",
-            F.when(bad_distance, F.lit("StageDistance")),
-            F.when(bad_time, F.lit("StageTime")),
-        ),
-    )
-    return StageExtract(stages=stages, quarantine=quarantine)
-
-
-TYPED_STAGE_SCHEMA = STAGES
+    cols, unreadable = parsed_stage_sql()
+    _, bad_distance = parse_text_number_sql("StageDistance", "double")
+    _, bad_time = parse_text_number_sql("StageTime", "int")
+    reason = (f"concat_ws(',', CASE WHEN {bad_distance} THEN 'StageDistance' END, "
+              f"CASE WHEN {bad_time} THEN 'StageTime' END) AS reason")
+    quarantine = distinct.where(unreadable).selectExpr(*RAW_COLUMNS, reason)
+    return StageExtract(stages=distinct.selectExpr(*cols), quarantine=quarantine)

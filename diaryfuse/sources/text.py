@@ -8,10 +8,9 @@ trimmed text, so a lone space or ``NA`` in a numeric column reads as NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from diaryfuse.functions.columns import is_missing_text
+from diaryfuse.functions.columns import is_missing_text_sql
 
 
 def read_survey_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -30,12 +29,11 @@ def read_survey_table(spark: SparkSession, path: str, schema: T.StructType | Non
     cols = []
     for f in schema.fields:
         src = present.get(f.name.lower())
+        kind = f.dataType.simpleString()
         if src is None:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            cols.append(f"CAST(NULL AS {kind}) AS `{f.name}`")
             continue
-        raw = F.col(f"`{src}`")
-        if isinstance(f.dataType, T.StringType):
-            cols.append(F.when(~is_missing_text(raw), raw).alias(f.name))
-        else:
-            cols.append(F.when(~is_missing_text(raw), F.trim(raw).try_cast(f.dataType)).alias(f.name))
-    return text.select(*cols)
+        raw = f"`{src}`"
+        value = raw if isinstance(f.dataType, T.StringType) else f"try_cast(trim({raw}) AS {kind})"
+        cols.append(f"CASE WHEN NOT {is_missing_text_sql(src)} THEN {value} END AS `{f.name}`")
+    return text.selectExpr(*cols)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from diaryfuse.config import DEFAULT_CONFIG, SurveyConfig
 from diaryfuse.plans.stages import six_total_aggregates
 from diaryfuse.schemas import STAGES_RAW
-from diaryfuse.sources.stage_extract import RAW_COLUMNS, parsed_stage_columns
+from diaryfuse.sources.stage_extract import RAW_COLUMNS, parsed_stage_sql
 
 
 def read_stage_files(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,10 +38,9 @@ def read_stage_files(spark: SparkSession, source: str, max_files_per_trigger: in
 
 def distinct_typed_stages(raw_stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed distinct stages, distinct rows with unreadable distance or time)."""
-    distinct = raw_stream.select(*RAW_COLUMNS).dropDuplicates()
-    cols, unreadable = parsed_stage_columns()
-    typed = distinct.select(*cols, unreadable.alias("_unreadable"))
-    return typed.drop("_unreadable"), distinct.where(unreadable)
+    distinct = raw_stream.selectExpr(*RAW_COLUMNS).dropDuplicates()
+    cols, unreadable = parsed_stage_sql()
+    return distinct.selectExpr(*cols), distinct.where(unreadable)
 
 
 def ingest_stage_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
