@@ -95,25 +95,28 @@ def donor_intervals(donors: DataFrame, keys: Sequence[str], weight_col: str, cel
                     tie_cols: Sequence[str], settings: DrawSettings) -> DataFrame:
     """Positive-weight donors with their share ``[_s, _e)`` of [0, 1) within the cell.
 
-    Order inside a cell is (block, ``tie_cols``, row fingerprint); blocks are
-    hash buckets of about ``donors_per_block`` donors, so both the block totals
-    and the running sums inside a block stay bounded as cells grow. Sums are
-    exact decimals, so positions do not depend on partitioning.
+    Donors of a cell are ordered by ``_ord``, a hash of the donor row (then
+    ``tie_cols`` and the row fingerprint), and blocks are contiguous ranges of
+    ``_ord`` holding about ``donors_per_block`` donors each: block totals, then
+    running sums inside a block, so neither step holds a whole large cell, and
+    the order (hence every pick) does not depend on the block size. Sums are
+    exact decimals, so positions do not depend on partitioning either.
     """
     d = donors.where(f"{_known(keys)} AND {_q(weight_col)} > 0")
+    tie = ", ".join(_q(c) for c in tie_cols)
     d = d.selectExpr("*", f"{fingerprint_sql(donors.columns)} AS _rowhash", f"{_decimal_weight(weight_col)} AS _w")
+    d = d.withColumn("_ord", F.expr(f"shiftrightunsigned(xxhash64({tie}, _rowhash), 1)"))
     blocks = cells.selectExpr(*keys, "_total",
                               f"CAST(greatest(1, ceil(_donors / {int(settings.donors_per_block)})) AS BIGINT) AS _blocks")
     d = d.join(_maybe_broadcast(blocks, settings.broadcast_cells), list(keys))
-    tie = ", ".join(_q(c) for c in tie_cols)
-    d = d.withColumn("_blk", F.expr(f"pmod(xxhash64({tie}, _rowhash), _blocks)"))
+    d = d.withColumn("_blk", F.expr(f"least(CAST(floor(_ord / {float(1 << 63)}D * _blocks) AS BIGINT), _blocks - 1)"))
     part = ", ".join(_q(k) for k in keys)
     block_offsets = (d.groupBy(*keys, "_blk").agg(F.expr("sum(_w) AS _bw"))
                      .selectExpr(*keys, "_blk",
                                  f"coalesce(sum(_bw) OVER (PARTITION BY {part} ORDER BY _blk "
                                  f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), CAST(0 AS {WEIGHT_TYPE})) AS _boff"))
     d = d.join(block_offsets, [*keys, "_blk"])
-    window = f"PARTITION BY {part}, _blk ORDER BY {tie}, _rowhash"
+    window = f"PARTITION BY {part}, _blk ORDER BY _ord, {tie}, _rowhash"
     # A donor's end is computed exactly like the next donor's start, so the
     # intervals meet without gaps or overlaps.
     return d.selectExpr(
@@ -122,7 +125,7 @@ def donor_intervals(donors: DataFrame, keys: Sequence[str], weight_col: str, cel
         f"CAST(0 AS {WEIGHT_TYPE})) AS DOUBLE) / CAST(_total AS DOUBLE) AS _s",
         f"_boff + sum(_w) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _hi",
     ).selectExpr("*", "CAST(_hi AS DOUBLE) / CAST(_total AS DOUBLE) AS _e", "_hi >= _total AS _last").drop(
-        "_hi", "_boff", "_blocks", "_total", "_w")
+        "_hi", "_boff", "_blocks", "_total", "_w", "_blk")
 
 
 def draw_donors(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequence[str],
@@ -154,7 +157,7 @@ def draw_donors(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequen
     cell_k = _maybe_broadcast(cells.select(*keys, "_k"), settings.broadcast_cells)
 
     d = donor_intervals(dn, keys, weight_col, cells.drop("_k"), tie_cols, settings).join(cell_k, keys)
-    tie_struct = f"struct(_blk, {', '.join(_q(c) for c in tie_cols)}, _rowhash)"
+    tie_struct = f"struct(_ord, {', '.join(_q(c) for c in tie_cols)}, _rowhash)"
     donor_struct = f"struct({', '.join(_q(c) for c in donor_values)})"
     recipient_struct = f"struct({', '.join(_q(c) for c in r.columns)})"
     donor_rows = d.selectExpr(
