@@ -283,8 +283,8 @@ def replicate_short_walks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_match_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, _ = _activity(spark, data_dir)
-    picks = fusion.tier_picks(activity.table, _donors(spark, data_dir), CONFIG.seed, CONFIG)
-    return fusion.union_match_tiers(picks.where("match_tier = 1"), picks.where("match_tier = 2"))
+    # One stacked draw serves both tiers, so its output already is the union of the tiers' picks.
+    return fusion.tier_picks(activity.table, _donors(spark, data_dir), CONFIG.seed, CONFIG)
 
 
 # ---- scalar functions ------------------------------------------------------------

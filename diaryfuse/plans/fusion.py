@@ -95,16 +95,48 @@ class FusionResult:
     coverage: DataFrame  # tier, recipients, unmatched
 
 
+def _cell_keys(config: SurveyConfig) -> list[str]:
+    """Recipient key names across all tiers, in tier-1 order."""
+    keys: list[str] = []
+    for t in sorted(config.tiers, key=lambda t: t.tier):
+        keys += [k for k in t.recipient_keys if k not in keys]
+    return keys
+
+
+def _stacked_cells(config: SurveyConfig) -> tuple[list[str], dict[int, dict[str, str]]]:
+    """Cell columns ``_tier, _k0.._kn`` and, per tier, recipient key -> donor key."""
+    names = _cell_keys(config)
+    per_tier = {t.tier: dict(t.keys) for t in config.tiers}
+    return ["_tier"] + [f"_k{i}" for i in range(len(names))], per_tier
+
+
 def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: SurveyConfig,
                   draw_col: str | None, settings: DrawSettings) -> tuple[DataFrame, DataFrame]:
+    """All tiers in one draw: the cell is (tier, keys), a tier's unused keys set to 0.
+
+    Donors are listed once per tier (one scan, ``explode``), recipients once, in
+    the first tier whose cell has a donor; one pass then serves every tier.
+    """
     r = recipients_by_tier(_recipient_frame(recipients, config) if draw_col is None else recipients,
                            donors, config)
-    picks = None
-    for tier in sorted(config.tiers, key=lambda t: t.tier):
-        part = draw_tier(r.where(f"_tier = {tier.tier}").drop("_tier"), donors, tier, seed, config,
-                         draw_col, settings)
-        picks = part if picks is None else picks.unionByName(part)
-    return picks, r
+    names = _cell_keys(config)
+    cell_cols, per_tier = _stacked_cells(config)
+
+    def key_sql(side: str, i: int, name: str) -> str:
+        whens = " ".join(
+            f"WHEN {t} THEN {name if side == 'r' else keys[name]}" if name in keys else f"WHEN {t} THEN 0"
+            for t, keys in per_tier.items())
+        return f"CASE _tier {whens} END AS _k{i}"
+
+    rk = r.where("_tier IS NOT NULL").selectExpr("*", *[key_sql("r", i, n) for i, n in enumerate(names)])
+    tiers = ", ".join(str(t) for t in per_tier)
+    dk = (eligible_donors(donors, config).selectExpr("*", f"explode(array({tiers})) AS _tier")
+          .selectExpr(*[c for c in donors.columns], "_tier", *[key_sql("d", i, n) for i, n in enumerate(names)]))
+    picks = draw_donors(
+        rk, dk, cell_cols, cell_cols, config.weight_column, seed, recipient_id="IndividualID",
+        donor_values=DONATED_COLUMNS, tie_cols=["id"], stream=0, draw_col=draw_col, settings=settings,
+    )
+    return picks.withColumnRenamed("_tier", "match_tier").drop(*cell_cols[1:]), r
 
 
 def match_coverage(tiered: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
