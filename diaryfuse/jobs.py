@@ -42,8 +42,13 @@ def _baseline(spark: SparkSession, data_dir: str):
 
 
 def _activity(spark: SparkSession, data_dir: str):
-    c, baseline = _baseline(spark, data_dir)
-    return persons.build_person_activity(c, baseline, CONFIG), baseline
+    """Person activity straight from the trips (the trip numbering is not needed for it)."""
+    return persons.build_person_activity(_cohort(spark, data_dir), None, CONFIG)
+
+
+def _written_activity(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """Person activity written once, so every branch of a fusion plan reads the same rows."""
+    return write_and_read_back(spark, _activity(spark, data_dir).table, f"{work}/person_activity")
 
 
 def _donors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,22 +174,22 @@ def attach_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_person_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, baseline = _activity(spark, data_dir)
-    return persons.join_person_trips(activity.table, baseline)
+    c, baseline = _baseline(spark, data_dir)
+    return persons.join_person_trips(persons.build_person_activity(c, None, CONFIG).table, baseline)
 
 
 def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     return fusion.tier_one_candidates(activity.table, _donors(spark, data_dir), CONFIG).selectExpr(*fusion.PAIR_COLUMNS)
 
 
 def unmatched_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     return fusion.unmatched_after_tier_one(activity.table, _donors(spark, data_dir), CONFIG)
 
 
 def match_fallback_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     return fusion.fallback_candidates(activity.table, _donors(spark, data_dir), CONFIG).selectExpr(*fusion.PAIR_COLUMNS)
 
 
@@ -207,8 +212,9 @@ def stage_totals_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_totals_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, baseline = _baseline(spark, data_dir)
-    return persons.activity_totals_per_person(baseline)
+    c = _cohort(spark, data_dir)
+    return persons.activity_totals_from_trips(trips.england_trips_with_totals(c, CONFIG),
+                                              trips.copies_per_trip_sql(CONFIG))
 
 
 def count_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,18 +226,18 @@ def audit_donor_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     tiered = fusion.recipients_by_tier(activity.table, _donors(spark, data_dir), CONFIG)
     return fusion.match_coverage(tiered, CONFIG)
 
 
 def fusion_cell_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     return fusion.fusion_cell_sizes(activity.table, _donors(spark, data_dir), CONFIG)
 
 
 def approx_walk_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     return audits.approx_walk_hours_quantiles(activity.table)
 
 
@@ -261,7 +267,7 @@ def renumber_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_pick_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     pairs = fusion.tier_one_candidates(activity.table, _donors(spark, data_dir), CONFIG)
     return fusion.pick_from_candidates(pairs.selectExpr(*fusion.PAIR_COLUMNS), CONFIG.seed, CONFIG)
 
@@ -282,9 +288,9 @@ def replicate_short_walks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_match_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _written_activity(spark, data_dir, new_work_dir(spark, "tier_picks"))
     # One stacked draw serves both tiers, so its output already is the union of the tiers' picks.
-    return fusion.tier_picks(activity.table, _donors(spark, data_dir), CONFIG.seed, CONFIG)
+    return fusion.tier_picks(activity, _donors(spark, data_dir), CONFIG.seed, CONFIG)
 
 
 # ---- scalar functions ------------------------------------------------------------
@@ -355,17 +361,17 @@ def override_non_cyclists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minutes_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     return activity.table.selectExpr("IndividualID", "WalkTime_h", "utilWalkTime_h", "CycleTime_h")
 
 
 def bin_recipient_walking(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     return activity.table.selectExpr("IndividualID", "utilWalkTime_h", "bin_WalkTime_h")
 
 
 def project_donated_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     return fusion.project_donated_values(fusion.tier_one_candidates(activity.table, _donors(spark, data_dir), CONFIG))
 
 
@@ -382,33 +388,26 @@ def harmonise_donors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_person_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     return write_and_read_back(spark, activity.table, f"{new_work_dir(spark, 'person_activity')}/person_activity")
 
 
 def list_persons_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity, _ = _activity(spark, data_dir)
+    activity = _activity(spark, data_dir)
     path = f"{new_work_dir(spark, 'persons_without_trips')}/persons_without_trips"
     return write_and_read_back(spark, activity.without_trips, path)
 
 
 def fuse_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fused table, written and read back; coverage is logged by the build."""
+    """The fused table, written and read back; coverage is reported by report_match_coverage."""
     work = new_work_dir(spark, "fusion")
-    c, baseline = _baseline(spark, data_dir)
-    baseline = write_and_read_back(spark, baseline, f"{work}/trip_baseline")
-    activity = write_and_read_back(spark, persons.build_person_activity(c, baseline, CONFIG).table,
-                                   f"{work}/person_activity")
+    activity = _written_activity(spark, data_dir, work)
     result = fusion.fuse_surveys(activity, _donors(spark, data_dir), CONFIG.seed, CONFIG)
     return write_and_read_back(spark, result.fused, f"{work}/fused_persons")
 
 
 def repeated_fusion_draws(spark: SparkSession, data_dir: str, draws: int = 20) -> DataFrame:
-    work = new_work_dir(spark, "fusion_draws")
-    c, baseline = _baseline(spark, data_dir)
-    baseline = write_and_read_back(spark, baseline, f"{work}/trip_baseline")
-    activity = write_and_read_back(spark, persons.build_person_activity(c, baseline, CONFIG).table,
-                                   f"{work}/person_activity")
+    activity = _written_activity(spark, data_dir, new_work_dir(spark, "fusion_draws"))
     return fusion.repeated_fusion_draws(activity, _donors(spark, data_dir), draws, CONFIG.seed, CONFIG)
 
 

@@ -160,12 +160,17 @@ def draw_donors(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequen
     tie_struct = f"struct(_ord, {', '.join(_q(c) for c in tie_cols)}, _rowhash)"
     donor_struct = f"struct({', '.join(_q(c) for c in donor_values)})"
     recipient_struct = f"struct({', '.join(_q(c) for c in r.columns)})"
+    # Types of the NULL halves of the union, spelled from the known input schemas.
+    dn_types = {f.name: f.dataType.simpleString() for f in dn.schema.fields}
+    tie_type = "struct<_ord:bigint," + ",".join(f"{c}:{dn_types[c]}" for c in tie_cols) + ",_rowhash:bigint>"
+    donor_type = "struct<" + ",".join(f"{c}:{dn_types[c]}" for c in donor_values) + ">"
+    recipient_type = "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in r.schema.fields) + ">"
     donor_rows = d.selectExpr(
         *keys,
         "explode(sequence(least(CAST(floor(_s * _k) AS BIGINT), _k - 1), "
         "CASE WHEN _last THEN _k - 1 ELSE least(CAST(floor(_e * _k) AS BIGINT), _k - 1) END)) AS _bucket",
         "_s AS _pos", "0 AS _kind", f"{tie_struct} AS _tie", f"{donor_struct} AS _donor",
-        f"CAST(NULL AS {r.selectExpr(f'{recipient_struct} AS x').schema['x'].dataType.simpleString()}) AS _recipient",
+        f"CAST(NULL AS {recipient_type}) AS _recipient",
     )
     parts = [seed_sql(seed), str(int(stream)), _q(recipient_id)] + ([_q(draw_col)] if draw_col else [])
     u = uniform_hash_sql(*parts)
@@ -173,8 +178,8 @@ def draw_donors(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequen
         *keys,
         f"least(CAST(floor({u} * _k) AS BIGINT), _k - 1) AS _bucket",
         f"{u} AS _pos", "1 AS _kind",
-        f"CAST(NULL AS {donor_rows.schema['_tie'].dataType.simpleString()}) AS _tie",
-        f"CAST(NULL AS {donor_rows.schema['_donor'].dataType.simpleString()}) AS _donor",
+        f"CAST(NULL AS {tie_type}) AS _tie",
+        f"CAST(NULL AS {donor_type}) AS _donor",
         f"{recipient_struct} AS _recipient",
     )
     part = ", ".join(_q(k) for k in keys)

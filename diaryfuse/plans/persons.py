@@ -36,6 +36,16 @@ def activity_totals_per_person(baseline: DataFrame) -> DataFrame:
     return baseline.groupBy("IndividualID").agg(*[F.expr(f"sum({src}) AS {name}") for name, src in PERSON_TOTALS])
 
 
+def activity_totals_from_trips(trips: DataFrame, copies_sql: str) -> DataFrame:
+    """The same per-person minutes from trips counted once, each weighted by its number of copies.
+
+    Equal to :func:`activity_totals_per_person` over the baseline (the sums are
+    of whole minutes), without replicating or numbering the trips.
+    """
+    return trips.groupBy("IndividualID").agg(
+        *[F.expr(f"sum({src} * ({copies_sql})) AS {name}") for name, src in PERSON_TOTALS])
+
+
 def join_person_trips(people: DataFrame, baseline: DataFrame) -> DataFrame:
     """Each person with each baseline row; a person without rows gets one row of NULLs."""
     rows = baseline.selectExpr("IndividualID", "TripID", "SumWStageTime", "SumutilWStageTime", "SumCStageTime")
@@ -57,13 +67,24 @@ class PersonActivity:
     without_trips: DataFrame
 
 
-def build_person_activity(cohort: SurveyCohort, baseline: DataFrame,
+def build_person_activity(cohort: SurveyCohort, baseline: DataFrame | None = None,
                           config: SurveyConfig = DEFAULT_CONFIG) -> PersonActivity:
-    """One row per cohort person living in England, with totals, hours and walking bin."""
+    """One row per cohort person living in England, with totals, hours and walking bin.
+
+    Minutes are summed over ``baseline`` when given (for instance the written
+    table); otherwise straight from the cohort's trips, each weighted by its
+    number of baseline copies, which gives the same totals without building
+    the baseline.
+    """
     people = cohort.people.selectExpr(*PERSON_COLUMNS)
     people = attach_region(people, filter_regions(cohort.households, config.region_below))
     people = recode_cycling(people, config)
-    totals = activity_totals_per_person(baseline).withColumn("_has_trips", F.expr("TRUE"))
+    if baseline is not None:
+        totals = activity_totals_per_person(baseline)
+    else:
+        from diaryfuse.plans.trips import copies_per_trip_sql, england_trips_with_totals
+        totals = activity_totals_from_trips(england_trips_with_totals(cohort, config), copies_per_trip_sql(config))
+    totals = totals.withColumn("_has_trips", F.expr("TRUE"))
     joined = people.join(totals, "IndividualID", "left")
     joined = joined.selectExpr(*[c for c in joined.columns if c not in dict(PERSON_TOTALS)],
                                *[f"CAST(coalesce({name}, 0) AS BIGINT) AS {name}" for name, _ in PERSON_TOTALS])

@@ -104,17 +104,27 @@ def renumber_trips(trips: DataFrame, config: SurveyConfig = DEFAULT_CONFIG,
     return originals.unionByName(copies)
 
 
+def england_trips_with_totals(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The cohort's trips in England with context and stage totals, each trip once (no copies)."""
+    trips = attach_stage_totals(project_trip_columns(cohort.trips), stage_sums_by_trip(cohort.stages, config),
+                                config)
+    households = filter_regions(cohort.households, config.region_below)
+    return _with_context(trips, cohort.people, households)
+
+
+def copies_per_trip_sql(config: SurveyConfig = DEFAULT_CONFIG) -> str:
+    """How many baseline rows a trip gives: short walks 1 + extra, others 1."""
+    return (f"CASE WHEN MainMode_B03ID = {config.short_walk_mode} "
+            f"THEN {1 + int(config.short_walk_extra_copies)} ELSE 1 END")
+
+
 def build_trip_baseline(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The 44-column trip baseline plus ``source_trip_id`` and ``copy_no``.
 
     Rows are the cohort's trips in England, short walks seven times; every
     copy carries its trip's stage totals.
     """
-    trips = attach_stage_totals(project_trip_columns(cohort.trips), stage_sums_by_trip(cohort.stages, config),
-                                config)
-    households = filter_regions(cohort.households, config.region_below)
-    context = _with_context(trips, cohort.people, households)
-    context = flag_cyclists(context, config)
+    context = flag_cyclists(england_trips_with_totals(cohort, config), config)
     context = add_labels(add_scenario_columns(context), config)
     numbered = renumber_trips(context, config)
     return numbered.selectExpr(*TRIP_BASELINE_COLUMNS)
