@@ -66,3 +66,14 @@ def test_fusion(spark, survey):
 def test_orphan_stage_and_quarantine(spark, survey):
     assert [(r.SurveyYear, r.orphan_stages, r.orphan_trips) for r in
             jobs.quarantine_orphan_stages(spark, survey).collect()] == [(2010, 1, 1)]
+
+
+def test_repeated_draws_pool_to_the_weighted_mean(spark, survey):
+    draws = 400
+    rows = {r.IndividualID: r for r in jobs.repeated_fusion_draws(spark, survey, draws=draws).collect()}
+    one = rows[1]
+    assert (one.match_tier, one.draws, one.distinct_donors) == (1, draws, 2)
+    # donor 100 (weight 1) gives 1.5 walking hours, donor 101 (weight 3) gives 0.5
+    mean, sd = 0.25 * 1.5 + 0.75 * 0.5, 0.5 * (0.25 * 0.75) ** 0.5 * 2
+    assert abs(one.walkAPS_mean - mean) < 3 * sd / draws ** 0.5
+    assert (rows[2].draws, rows[2].walkAPS_mean, rows[2].walkAPS_between_var) == (draws, 2.5, 0.0)
