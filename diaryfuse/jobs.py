@@ -16,6 +16,7 @@ from diaryfuse.plans.build import run_survey_build as _run_build
 from diaryfuse.session import new_work_dir
 from diaryfuse.sources.donors import read_donor_table as _read_donor_table
 from diaryfuse.sources.sinks import write_and_read_back
+from diaryfuse.sources.stage_extract import distinct_stage_rows
 from diaryfuse.sources.stage_extract import read_stage_extract as _read_stage_extract
 from diaryfuse.sources.tables import read_survey_tables, read_table, table_path
 from diaryfuse.streaming import stage_stream
@@ -67,9 +68,16 @@ def load_survey_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, de-duplicated stages; the quarantined rows are written beside the run."""
-    extract = _read_stage_extract(read_table(spark, data_dir, "stages"))
-    write_and_read_back(spark, extract.quarantine, f"{new_work_dir(spark, 'stage_quarantine')}/quarantine")
+    """Typed, de-duplicated stages; the quarantined rows are written beside the run.
+
+    The distinct delivered rows are written once (one shuffle); the quarantine
+    and the typed stages are both read from that table.
+    """
+    work = new_work_dir(spark, "stage_extract")
+    delivered = write_and_read_back(spark, distinct_stage_rows(read_table(spark, data_dir, "stages")),
+                                    f"{work}/delivered")
+    extract = _read_stage_extract(delivered, dedupe=False)
+    write_and_read_back(spark, extract.quarantine, f"{work}/quarantine")
     return extract.stages
 
 

@@ -54,14 +54,15 @@ class StageExtract:
     quarantine: DataFrame
 
 
-def read_stage_extract(raw: DataFrame, cluster_by_trip: bool = True) -> StageExtract:
+def read_stage_extract(raw: DataFrame, cluster_by_trip: bool = True, dedupe: bool = True) -> StageExtract:
     """Type the extract and drop repeated rows.
 
     ``stages`` has one row per distinct input row, with ``StageDistance`` a
     double and ``StageTime`` an int; unreadable text becomes NULL there and
-    the whole raw row also goes to ``quarantine`` (with ``reason``).
+    the whole raw row also goes to ``quarantine`` (with ``reason``). Pass
+    ``dedupe=False`` for rows already made distinct.
     """
-    distinct = distinct_stage_rows(raw, cluster_by_trip)
+    distinct = distinct_stage_rows(raw, cluster_by_trip) if dedupe else raw.selectExpr(*RAW_COLUMNS)
     cols, unreadable = parsed_stage_sql()
     _, bad_distance = parse_text_number_sql("StageDistance", "double")
     _, bad_time = parse_text_number_sql("StageTime", "int")
