@@ -91,6 +91,19 @@ def donor_cells(donors: DataFrame, keys: Sequence[str], weight_col: str) -> Data
             .agg(F.expr("count(1) AS _donors"), F.expr(f"sum({_decimal_weight(weight_col)}) AS _total")))
 
 
+def cell_table(donor_cells: DataFrame, recipient_counts: DataFrame, keys: Sequence[str],
+               settings: DrawSettings = DrawSettings()) -> DataFrame:
+    """Cells with donors: ``_donors``, ``_total`` and ``_k``, the number of buckets of [0, 1).
+
+    ``_k`` grows with the cell's donors and with its recipients (about
+    ``recipients_per_bucket`` each), so no bucket holds a large share of a cell.
+    """
+    return (donor_cells.join(recipient_counts, list(keys), "left")
+            .selectExpr(*keys, "_donors", "_total",
+                        f"CAST(greatest(_donors, ceil(coalesce(_recipients, 0) / "
+                        f"{int(settings.recipients_per_bucket)}), 1) AS BIGINT) AS _k"))
+
+
 def donor_intervals(donors: DataFrame, keys: Sequence[str], weight_col: str, cells: DataFrame,
                     tie_cols: Sequence[str], settings: DrawSettings) -> DataFrame:
     """Positive-weight donors with their share ``[_s, _e)`` of [0, 1) within the cell.
@@ -132,14 +145,15 @@ def draw_donors(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequen
                 donor_keys: Sequence[str], weight_col: str, seed: int | str,
                 recipient_id: str, donor_values: Sequence[str], tie_cols: Sequence[str],
                 stream: int = 0, draw_col: str | None = None,
-                settings: DrawSettings = DrawSettings()) -> DataFrame:
+                settings: DrawSettings = DrawSettings(), cells: DataFrame | None = None) -> DataFrame:
     """One donor per recipient whose cell has a positive-weight donor.
 
     Returns the recipient rows (all their columns) with the donor's
     ``donor_values``. Recipients whose cell has no donor, or with a NULL key,
     are absent. ``seed`` is a number or a column name (several draws at once,
     told apart by ``draw_col``); ``stream`` separates independent uses of one
-    seed, such as the tiers of a hot deck.
+    seed, such as the tiers of a hot deck. ``cells``, if given, is the
+    :func:`cell_table` of these recipients and donors, computed once by the caller.
     """
     keys = list(recipient_keys)
     rename = dict(zip(donor_keys, keys))
@@ -149,11 +163,9 @@ def draw_donors(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequen
     dn = donors.selectExpr(*[f"{_q(c)} AS {_q(rename.get(c, c))}" for c in donors.columns])
 
     r = recipients.where(_known(keys))
-    rec_counts = r.groupBy(*keys).agg(F.expr("count(1) AS _recipients"))
-    cells = (donor_cells(dn, keys, weight_col).join(rec_counts, keys, "left")
-             .selectExpr("*", f"CAST(greatest(_donors, ceil(coalesce(_recipients, 0) / "
-                              f"{int(settings.recipients_per_bucket)}), 1) AS BIGINT) AS _k")
-             .drop("_recipients"))
+    if cells is None:
+        cells = cell_table(donor_cells(dn, keys, weight_col), r.groupBy(*keys).agg(F.expr("count(1) AS _recipients")),
+                           keys, settings)
     cell_k = _maybe_broadcast(cells.select(*keys, "_k"), settings.broadcast_cells)
 
     d = donor_intervals(dn, keys, weight_col, cells.drop("_k"), tie_cols, settings).join(cell_k, keys)

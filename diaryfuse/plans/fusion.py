@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from diaryfuse.config import DEFAULT_CONFIG, MatchTier, SurveyConfig
 from diaryfuse.operators.hotdeck import (
-    DrawSettings, draw_donors, match_candidates, unmatched_recipients, weighted_pick_per_group,
+    DrawSettings, cell_table, donor_cells, draw_donors, match_candidates, unmatched_recipients,
+    weighted_pick_per_group,
 )
 from diaryfuse.schemas import DONATED_COLUMNS, FUSED_COLUMNS, RECIPIENT_OUTPUT_COLUMNS
 
@@ -110,15 +111,30 @@ def _stacked_cells(config: SurveyConfig) -> tuple[list[str], dict[int, dict[str,
     return ["_tier"] + [f"_k{i}" for i in range(len(names))], per_tier
 
 
+# Cell tables are collected to the driver only below this size; the match keys
+# are codebook categories, so the stacked cells number at most a few thousand.
+MAX_COLLECTED_CELLS = 100_000
+
+
+def _small_table(df: DataFrame, limit: int = MAX_COLLECTED_CELLS) -> DataFrame | None:
+    """``df`` as a local table if it has at most ``limit`` rows, else None (checked, never truncated)."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: SurveyConfig,
                   draw_col: str | None, settings: DrawSettings) -> tuple[DataFrame, DataFrame]:
     """All tiers in one draw: the cell is (tier, keys), a tier's unused keys set to 0.
 
     Donors are listed once per tier (one scan, ``explode``), recipients once, in
-    the first tier whose cell has a donor; one pass then serves every tier.
+    the first tier whose cell has a donor; one pass then serves every tier. The
+    per-cell tables (donor counts and weight totals, recipient counts) are
+    computed once and, being bounded by the codebook, kept as small local
+    tables that every join broadcasts.
     """
-    r = recipients_by_tier(_recipient_frame(recipients, config) if draw_col is None else recipients,
-                           donors, config)
+    base = _recipient_frame(recipients, config) if draw_col is None else recipients
     names = _cell_keys(config)
     cell_cols, per_tier = _stacked_cells(config)
 
@@ -128,13 +144,31 @@ def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: Survey
             for t, keys in per_tier.items())
         return f"CASE _tier {whens} END AS _k{i}"
 
-    rk = r.where("_tier IS NOT NULL").selectExpr("*", *[key_sql("r", i, n) for i, n in enumerate(names)])
     tiers = ", ".join(str(t) for t in per_tier)
     dk = (eligible_donors(donors, config).selectExpr("*", f"explode(array({tiers})) AS _tier")
           .selectExpr(*[c for c in donors.columns], "_tier", *[key_sql("d", i, n) for i, n in enumerate(names)]))
+    stacked = _small_table(donor_cells(dk, cell_cols, config.weight_column))
+    if stacked is None:
+        r = recipients_by_tier(base, donors, config)
+        cells = None
+    else:
+        r = base
+        whens = []
+        for tier in sorted(config.tiers, key=lambda t: t.tier):
+            flag = f"_in_tier{tier.tier}"
+            found = stacked.where(f"_tier = {tier.tier}").selectExpr(
+                *[f"_k{names.index(k)} AS {k}" for k in tier.recipient_keys], f"TRUE AS {flag}")
+            r = r.join(F.broadcast(found), tier.recipient_keys, "left")
+            whens.append(f"WHEN {flag} THEN {tier.tier}")
+        r = r.withColumn("_tier", F.expr(f"CASE {' '.join(whens)} END")).drop(*[f"_in_tier{t}" for t in per_tier])
+    rk = r.where("_tier IS NOT NULL").selectExpr("*", *[key_sql("r", i, n) for i, n in enumerate(names)])
+    if stacked is not None:
+        counts = _small_table(rk.groupBy(*cell_cols).agg(F.expr("count(1) AS _recipients")))
+        cells = None if counts is None else _small_table(cell_table(stacked, counts, cell_cols, settings))
     picks = draw_donors(
         rk, dk, cell_cols, cell_cols, config.weight_column, seed, recipient_id="IndividualID",
         donor_values=DONATED_COLUMNS, tie_cols=["id"], stream=0, draw_col=draw_col, settings=settings,
+        cells=cells,
     )
     return picks.withColumnRenamed("_tier", "match_tier").drop(*cell_cols[1:]), r
 
