@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from diaryfuse.config import DEFAULT_CONFIG
 from diaryfuse.functions import survey
-from diaryfuse.plans import audits, cohort as cohort_plan, donors as donor_plan, fusion, persons, stages, trips
+from diaryfuse.plans import audits, cohort as cohort_plan, donors as donor_plan, fusion, persons, rates, stages, trips
 from diaryfuse.plans.build import run_survey_build as _run_build
 from diaryfuse.session import new_work_dir
 from diaryfuse.sources.donors import read_donor_table as _read_donor_table
@@ -225,6 +225,10 @@ def activity_totals_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
                                               trips.copies_per_trip_sql(CONFIG))
 
 
+def trip_rates_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.trip_rates_by_mode(_cohort(spark, data_dir), CONFIG)
+
+
 def count_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.count_missing_cells(_tables(spark, data_dir))
 
@@ -414,6 +418,11 @@ def fuse_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read_back(spark, result.fused, f"{work}/fused_persons")
 
 
+def fusion_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donated values of the fused table (written once) against the donor survey, per region and age band."""
+    return fusion.fusion_balance(fuse_surveys(spark, data_dir), _donors(spark, data_dir), CONFIG)
+
+
 def repeated_fusion_draws(spark: SparkSession, data_dir: str, draws: int = 20) -> DataFrame:
     activity = _written_activity(spark, data_dir, new_work_dir(spark, "fusion_draws"))
     return fusion.repeated_fusion_draws(activity, _donors(spark, data_dir), draws, CONFIG.seed, CONFIG)

@@ -292,3 +292,38 @@ def fusion_cell_sizes(recipients: DataFrame, donors: DataFrame, config: SurveyCo
         "CAST(coalesce(donors, 0) AS BIGINT) AS donors",
         "coalesce(CAST(_weight AS DOUBLE), 0D) AS donor_weight",
     )
+
+
+BALANCE_VALUES = ("walkAPS", "cycleAPS", "mets_sport_wk")
+
+
+def fusion_balance(fused: DataFrame, donors: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Donated values against the donor survey, per region and age band.
+
+    For each (``HHoldGOR_B02ID``, ``Age_B01ID``) cell: the fused recipients'
+    mean of each donated value (each recipient counts once) beside the
+    survey-weighted mean over the positive-weight donors of the same region
+    and age band, and their difference. Large differences point at cells
+    where the other match keys pull the draw away from the donor population,
+    or at thin donor cells. Means skip missing values. Both sides are
+    aggregated map-side to one row per cell before the (small) join.
+    """
+    cell = ["HHoldGOR_B02ID", "Age_B01ID"]
+    weight = config.weight_column
+    fused_side = fused.groupBy(*cell).agg(
+        F.expr("count(1) AS recipients"), *[F.expr(f"avg({v}) AS fused_mean_{v}") for v in BALANCE_VALUES])
+    d = donated_values(eligible_donors(donors, config).where("region IS NOT NULL AND ageband IS NOT NULL"))
+    weighted = []
+    for v in BALANCE_VALUES:
+        weighted += [F.expr(f"sum(CASE WHEN {v} IS NOT NULL AND NOT isnan({v}) THEN {weight} * {v} END) AS _s_{v}"),
+                     F.expr(f"sum(CASE WHEN {v} IS NOT NULL AND NOT isnan({v}) THEN {weight} END) AS _w_{v}")]
+    donor_side = (d.selectExpr("region AS HHoldGOR_B02ID", "ageband AS Age_B01ID", weight, *BALANCE_VALUES)
+                  .groupBy(*cell)
+                  .agg(F.expr("count(1) AS donors"), F.expr(f"sum({weight}) AS donor_weight"), *weighted))
+    out = fused_side.join(donor_side, cell, "full_outer")
+    cols = [*cell, "CAST(coalesce(recipients, 0) AS BIGINT) AS recipients",
+            "CAST(coalesce(donors, 0) AS BIGINT) AS donors", "coalesce(donor_weight, 0D) AS donor_weight"]
+    for v in BALANCE_VALUES:
+        cols += [f"fused_mean_{v}", f"_s_{v} / _w_{v} AS donor_mean_{v}",
+                 f"fused_mean_{v} - _s_{v} / _w_{v} AS diff_{v}"]
+    return out.selectExpr(*cols)

@@ -3,7 +3,7 @@
 import pytest
 
 from diaryfuse import jobs
-from diaryfuse.plans import audits_sql, cohort_sql, donors_sql, fusion_sql, persons_sql, stages_sql, trips_sql
+from diaryfuse.plans import audits_sql, cohort_sql, donors_sql, fusion_sql, persons_sql, rates_sql, stages_sql, trips_sql
 from helpers import duck, rows_of_pandas, rows_of_spark
 
 CASES = {
@@ -40,6 +40,7 @@ CASES = {
     "report_match_coverage": fusion_sql.MATCH_COVERAGE_SQL,
     "fusion_cell_sizes": fusion_sql.FUSION_CELL_SIZES_SQL,
     "project_donated_values": fusion_sql.DONATED_VALUES_OF_PAIRS_SQL,
+    "trip_rates_by_mode": rates_sql.TRIP_RATES_BY_MODE_SQL,
     "count_missing_cells": audits_sql.MISSING_CELLS_SQL,
     "audit_donor_missing_cells": audits_sql.DONOR_MISSING_CELLS_SQL,
 }
