@@ -279,9 +279,9 @@ def renumber_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_pick_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity = _activity(spark, data_dir)
-    pairs = fusion.tier_one_candidates(activity.table, _donors(spark, data_dir), CONFIG)
-    return fusion.pick_from_candidates(pairs.selectExpr(*fusion.PAIR_COLUMNS), CONFIG.seed, CONFIG)
+    """One tier-1 candidate per person in proportion to donor weight, drawn without building the pairs."""
+    activity = _written_activity(spark, data_dir, new_work_dir(spark, "tier_one_pick"))
+    return fusion.pick_tier_one_donor(activity, _donors(spark, data_dir), CONFIG.seed, CONFIG)
 
 
 def order_trips(spark: SparkSession, data_dir: str) -> DataFrame:

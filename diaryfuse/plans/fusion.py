@@ -270,6 +270,20 @@ def pick_from_candidates(pairs: DataFrame, seed: int | None = None, config: Surv
     return weighted_pick_per_group(pairs, "IndividualID", config.weight_column, seed, ["id"], stream)
 
 
+def pick_tier_one_donor(recipients: DataFrame, donors: DataFrame, seed: int | None = None,
+                        config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One tier-1 candidate per recipient, as :func:`pick_from_candidates` would keep, without listing the pairs.
+
+    Each recipient with a positive-weight donor in its tier-1 cell gets one of
+    them with probability weight / cell total, independently of the others;
+    the draw works on cumulative-weight intervals, so its cost grows with
+    recipients plus donors, not with their product.
+    """
+    seed = config.seed if seed is None else seed
+    base = _recipient_frame(recipients, config)
+    return draw_tier(base, donors, _tier(config, 1), seed, config).selectExpr(*PAIR_COLUMNS)
+
+
 def project_donated_values(pairs: DataFrame) -> DataFrame:
     """Candidate pairs shaped into the fused columns, recreational walking halved."""
     return donated_values(pairs).selectExpr(*DONATED_VALUE_COLUMNS)

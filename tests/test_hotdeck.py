@@ -94,3 +94,16 @@ def test_weighted_pick_from_pairs(spark):
     assert abs(counts[1] / n - 0.25) < 3 * math.sqrt(0.25 * 0.75 / n)
     again = weighted_pick_per_group(pairs.repartition(9), "IndividualID", "weightla_truepop", 42, ["id"])
     assert sorted(picks.collect()) == sorted(again.collect())
+
+
+def test_tier_one_pick_holds_one_candidate_per_person(spark, data_root):
+    from diaryfuse import jobs
+
+    data_dir = f"{data_root}/odd"
+    picks = jobs.weighted_pick_per_group(spark, data_dir)
+    pairs = jobs.match_candidates(spark, data_dir).where("weightla_truepop > 0")
+    assert picks.columns == ["IndividualID", "id", "weightla_truepop"]
+    assert picks.count() == picks.select("IndividualID").distinct().count()
+    # Every pick is one of the person's positive-weight candidate pairs, and every such person has a pick.
+    assert picks.join(pairs, ["IndividualID", "id", "weightla_truepop"], "left_anti").count() == 0
+    assert pairs.select("IndividualID").distinct().join(picks, "IndividualID", "left_anti").count() == 0
