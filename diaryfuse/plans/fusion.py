@@ -280,8 +280,19 @@ def pick_tier_one_donor(recipients: DataFrame, donors: DataFrame, seed: int | No
     recipients plus donors, not with their product.
     """
     seed = config.seed if seed is None else seed
+    t1 = _tier(config, 1)
+    keys = t1.recipient_keys
     base = _recipient_frame(recipients, config)
-    return draw_tier(base, donors, _tier(config, 1), seed, config).selectExpr(*PAIR_COLUMNS)
+    eligible = eligible_donors(donors, config)
+    renamed = eligible.selectExpr(*[f"{b} AS {a}" for a, b in t1.keys], config.weight_column)
+    counts = base.where(_keys_known(keys)).groupBy(*keys).agg(F.expr("count(1) AS _recipients"))
+    cells = _small_table(cell_table(donor_cells(renamed, keys, config.weight_column), counts, keys))
+    # Broadcast the cell table only when it was measured small; otherwise every join stays a shuffle join.
+    settings = DrawSettings(broadcast_cells=cells is not None)
+    picked = draw_donors(base, eligible, keys, t1.donor_keys, config.weight_column, seed,
+                         recipient_id="IndividualID", donor_values=DONATED_COLUMNS, tie_cols=["id"], stream=1,
+                         settings=settings, cells=cells)
+    return picked.selectExpr(*PAIR_COLUMNS)
 
 
 def project_donated_values(pairs: DataFrame) -> DataFrame:
