@@ -404,6 +404,10 @@ def build_person_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read_back(spark, activity.table, f"{new_work_dir(spark, 'person_activity')}/person_activity")
 
 
+def activity_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return persons.activity_by_age_sex(_activity(spark, data_dir).table, CONFIG)
+
+
 def list_persons_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = _activity(spark, data_dir)
     path = f"{new_work_dir(spark, 'persons_without_trips')}/persons_without_trips"

@@ -99,3 +99,26 @@ def persons_without_trips(person_activity: DataFrame, baseline: DataFrame) -> Da
     """People of the activity table with no baseline row (anti join on the distinct ids)."""
     ids = baseline.selectExpr("IndividualID").distinct()
     return person_activity.join(ids, "IndividualID", "left_anti")
+
+
+def activity_by_age_sex(person_activity: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per region and age-sex group of the person activity table: weekly activity of the average person.
+
+    ``agesex`` is the baseline's age-group and sex label. Means are taken
+    from the whole-minute totals (each person counts once) and given in
+    hours; ``regular_cyclists`` counts the regular-cyclist flag, and the
+    share is over people whose flag is known; ``inactive`` counts people
+    with no walking and no cycling minutes. One aggregate, combined
+    map-side, whose output is bounded by regions times labels.
+    """
+    label = survey.label_age_sex_sql("Age_B01ID", "Sex_B01ID", config)
+    means = [F.expr(f"CAST(sum({c}) AS DOUBLE) / CAST(count(1) * 60 AS DOUBLE) AS mean_{name}")
+             for c, name in (("WalkTime", "walk_h"), ("utilWalkTime", "util_walk_h"), ("CycleTime", "cycle_h"))]
+    return (person_activity.selectExpr("HHoldGOR_B02ID", f"{label} AS agesex", "WalkTime", "utilWalkTime",
+                                       "CycleTime", "BicycleFreq_B01ID")
+            .groupBy("HHoldGOR_B02ID", "agesex")
+            .agg(F.expr("count(1) AS people"), *means,
+                 F.expr("count_if(BicycleFreq_B01ID = 1) AS regular_cyclists"),
+                 F.expr("CAST(count_if(BicycleFreq_B01ID = 1) AS DOUBLE) / "
+                        "CAST(count(BicycleFreq_B01ID) AS DOUBLE) AS regular_cyclist_share"),
+                 F.expr("count_if(WalkTime = 0 AND CycleTime = 0) AS inactive")))

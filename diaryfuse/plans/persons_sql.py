@@ -72,3 +72,17 @@ SELECT IndividualID, BicycleFreq_B01ID AS BicycleFreq_raw,
 FROM individuals"""
 
 NON_CYCLIST_OVERRIDES_SQL = f"SELECT IndividualID, Cycle12_B01ID, {CYCLING_FLAG} AS BicycleFreq_B01ID FROM individuals"
+
+ACTIVITY_BY_AGE_SEX_SQL = f"""WITH {ACTIVITY_CTES}
+SELECT HHoldGOR_B02ID,
+  COALESCE(CASE WHEN Age_B01ID < 16 THEN '16.59' WHEN Age_B01ID >= 16 THEN '60plus' END, 'NA')
+  || COALESCE(CASE Sex_B01ID WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' END, 'NA') AS agesex,
+  COUNT(*) AS people,
+  CAST(SUM(WalkTime) AS DOUBLE) / CAST(COUNT(*) * 60 AS DOUBLE) AS mean_walk_h,
+  CAST(SUM(utilWalkTime) AS DOUBLE) / CAST(COUNT(*) * 60 AS DOUBLE) AS mean_util_walk_h,
+  CAST(SUM(CycleTime) AS DOUBLE) / CAST(COUNT(*) * 60 AS DOUBLE) AS mean_cycle_h,
+  COUNT(*) FILTER (WHERE BicycleFreq_B01ID = 1) AS regular_cyclists,
+  CAST(COUNT(*) FILTER (WHERE BicycleFreq_B01ID = 1) AS DOUBLE) / CAST(COUNT(BicycleFreq_B01ID) AS DOUBLE)
+    AS regular_cyclist_share,
+  COUNT(*) FILTER (WHERE WalkTime = 0 AND CycleTime = 0) AS inactive
+FROM activity GROUP BY ALL"""

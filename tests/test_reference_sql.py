@@ -28,6 +28,7 @@ CASES = {
     "build_trip_baseline": trips_sql.TRIP_BASELINE_SQL,
     "build_person_activity": persons_sql.PERSON_ACTIVITY_SQL,
     "list_persons_without_trips": persons_sql.PERSONS_WITHOUT_TRIPS_SQL,
+    "activity_by_age_sex": persons_sql.ACTIVITY_BY_AGE_SEX_SQL,
     "join_person_trips": persons_sql.PERSON_TRIPS_SQL,
     "override_non_cyclists": persons_sql.NON_CYCLIST_OVERRIDES_SQL,
     "harmonise_donors": donors_sql.HARMONISED_DONORS_SQL,
