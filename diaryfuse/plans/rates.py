@@ -1,9 +1,10 @@
-"""Weighted trip rates: trips per person per week by main mode and region.
+"""Weighted trip rates: trips and miles per person per week by main mode and region.
 
 The diary survey's trip weight ``W5`` and short-walk count factor ``JJXSC``
 (7 for a short walk, which is recorded on one diary day in seven) give each
-trip's weighted count; the person weight ``W2`` of every diarist gives the
-population it stands for. A diary covers one week, so the ratio is trips per
+trip's weighted count, and ``W5`` times the short-walk-scaled distance ``JD``
+its weighted miles; the person weight ``W2`` of every diarist gives the
+population it stands for. A diary covers one week, so the ratios are per
 person per week.
 
 Trips delivered more than once (rows sharing a ``TripID``) count once. Sums
@@ -22,13 +23,13 @@ from diaryfuse.plans.cohort import SurveyCohort, filter_diary_adults, filter_reg
 from diaryfuse.plans.persons import attach_region
 
 EXACT_WEIGHT = "DECIMAL(18,9)"
-RATE_COLUMNS = ["HHoldGOR_B02ID", "MainMode_B03ID", "trips", "weighted_trips", "people", "weighted_people",
-                "trips_per_person_week"]
+RATE_COLUMNS = ["HHoldGOR_B02ID", "MainMode_B03ID", "trips", "weighted_trips", "weighted_miles", "people",
+                "weighted_people", "trips_per_person_week", "miles_per_person_week"]
 
 
 def one_row_per_trip(trips: DataFrame) -> DataFrame:
-    """One row per ``TripID``: of several copies, the least by (person, mode, weight, count factor)."""
-    pick = F.min(F.struct("IndividualID", "MainMode_B03ID", "W5", "JJXSC")).alias("_t")
+    """One row per ``TripID``: of several copies, the least by (person, mode, weight, count factor, distance)."""
+    pick = F.min(F.struct("IndividualID", "MainMode_B03ID", "W5", "JJXSC", "JD")).alias("_t")
     return trips.groupBy("TripID").agg(pick).selectExpr("TripID", "_t.*")
 
 
@@ -40,7 +41,7 @@ def weighted_people_by_region(people: DataFrame) -> DataFrame:
 
 
 def trip_rates_by_mode(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Weighted trips per person per week by region and main mode, for England's adult diarists.
+    """Weighted trips and miles per person per week by region and main mode, for England's adult diarists.
 
     The region is that of the person's own household. A mode a region's
     people never used has no row; an unknown mode is its own row.
@@ -48,13 +49,15 @@ def trip_rates_by_mode(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CONF
     individuals = filter_survey_years(cohort.tables.individuals, config.start_year)
     people = filter_diary_adults(individuals, config).selectExpr("IndividualID", "HouseholdID", "W2")
     people = filter_regions(attach_region(people, cohort.households), config.region_below)
-    trips = one_row_per_trip(cohort.trips.selectExpr("TripID", "IndividualID", "MainMode_B03ID", "W5", "JJXSC"))
+    trips = one_row_per_trip(cohort.trips.selectExpr("TripID", "IndividualID", "MainMode_B03ID", "W5", "JJXSC", "JD"))
     trip_counts = (trips.join(people.selectExpr("IndividualID", "HHoldGOR_B02ID"), "IndividualID", "inner")
                    .groupBy("HHoldGOR_B02ID", "MainMode_B03ID")
                    .agg(F.expr("count(1) AS trips"),
-                        F.expr(f"sum(CAST(W5 AS {EXACT_WEIGHT}) * CAST(JJXSC AS {EXACT_WEIGHT})) AS _weighted_trips")))
+                        F.expr(f"sum(CAST(W5 AS {EXACT_WEIGHT}) * CAST(JJXSC AS {EXACT_WEIGHT})) AS _weighted_trips"),
+                        F.expr(f"sum(CAST(W5 AS {EXACT_WEIGHT}) * CAST(JD AS {EXACT_WEIGHT})) AS _weighted_miles")))
     return trip_counts.join(weighted_people_by_region(people), "HHoldGOR_B02ID", "inner").selectExpr(
         "HHoldGOR_B02ID", "MainMode_B03ID", "trips",
-        "CAST(_weighted_trips AS DOUBLE) AS weighted_trips", "people",
-        "CAST(_weighted_people AS DOUBLE) AS weighted_people",
-        "CAST(_weighted_trips AS DOUBLE) / CAST(_weighted_people AS DOUBLE) AS trips_per_person_week")
+        "CAST(_weighted_trips AS DOUBLE) AS weighted_trips", "CAST(_weighted_miles AS DOUBLE) AS weighted_miles",
+        "people", "CAST(_weighted_people AS DOUBLE) AS weighted_people",
+        "CAST(_weighted_trips AS DOUBLE) / CAST(_weighted_people AS DOUBLE) AS trips_per_person_week",
+        "CAST(_weighted_miles AS DOUBLE) / CAST(_weighted_people AS DOUBLE) AS miles_per_person_week")

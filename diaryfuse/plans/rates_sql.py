@@ -8,13 +8,14 @@ WITH people AS (
     AND h.SurveyYear >= 2004 AND h.HHoldGOR_B02ID < 10
 ),
 one_trip AS (
-  SELECT DISTINCT ON (TripID) TripID, IndividualID, MainMode_B03ID, W5, JJXSC
+  SELECT DISTINCT ON (TripID) TripID, IndividualID, MainMode_B03ID, W5, JJXSC, JD
   FROM trips WHERE SurveyYear >= 2004
-  ORDER BY TripID, IndividualID NULLS FIRST, MainMode_B03ID NULLS FIRST, W5 NULLS FIRST, JJXSC NULLS FIRST
+  ORDER BY TripID, IndividualID NULLS FIRST, MainMode_B03ID NULLS FIRST, W5 NULLS FIRST, JJXSC NULLS FIRST, JD NULLS FIRST
 ),
 trip_counts AS (
   SELECT p.HHoldGOR_B02ID, t.MainMode_B03ID, COUNT(*) AS trips,
-         SUM(CAST(t.W5 AS DECIMAL(18,9)) * CAST(t.JJXSC AS DECIMAL(18,9))) AS wt
+         SUM(CAST(t.W5 AS DECIMAL(18,9)) * CAST(t.JJXSC AS DECIMAL(18,9))) AS wt,
+         SUM(CAST(t.W5 AS DECIMAL(18,9)) * CAST(t.JD AS DECIMAL(18,9))) AS wm
   FROM one_trip t JOIN people p ON t.IndividualID = p.IndividualID
   GROUP BY p.HHoldGOR_B02ID, t.MainMode_B03ID
 ),
@@ -22,6 +23,8 @@ person_counts AS (
   SELECT HHoldGOR_B02ID, COUNT(*) AS people, SUM(CAST(W2 AS DECIMAL(18,9))) AS wp
   FROM people GROUP BY HHoldGOR_B02ID
 )
-SELECT t.HHoldGOR_B02ID, t.MainMode_B03ID, t.trips, CAST(t.wt AS DOUBLE) AS weighted_trips, p.people,
-       CAST(p.wp AS DOUBLE) AS weighted_people, CAST(t.wt AS DOUBLE) / CAST(p.wp AS DOUBLE) AS trips_per_person_week
+SELECT t.HHoldGOR_B02ID, t.MainMode_B03ID, t.trips, CAST(t.wt AS DOUBLE) AS weighted_trips,
+       CAST(t.wm AS DOUBLE) AS weighted_miles, p.people, CAST(p.wp AS DOUBLE) AS weighted_people,
+       CAST(t.wt AS DOUBLE) / CAST(p.wp AS DOUBLE) AS trips_per_person_week,
+       CAST(t.wm AS DOUBLE) / CAST(p.wp AS DOUBLE) AS miles_per_person_week
 FROM trip_counts t JOIN person_counts p ON t.HHoldGOR_B02ID = p.HHoldGOR_B02ID"""

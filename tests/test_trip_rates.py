@@ -5,6 +5,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 from diaryfuse import jobs
+from diaryfuse.plans.rates import RATE_COLUMNS
 from survey_fixture import write_survey
 
 # Made-up rows: region 7 and unknown region -8 in England, region 10 outside it.
@@ -24,17 +25,17 @@ PEOPLE = [
     {"IndividualID": 7, "HouseholdID": 4, "Age_B01ID": 14, "W2": 1.0},  # household from before 2004
 ]
 TRIPS = [
-    {"TripID": 10, "IndividualID": 1, "MainMode_B03ID": 1, "W5": 1.5, "JJXSC": 7.0},
-    {"TripID": 11, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 1.0, "JJXSC": 1.0},
+    {"TripID": 10, "IndividualID": 1, "MainMode_B03ID": 1, "W5": 1.5, "JJXSC": 7.0, "JD": 2.1},
+    {"TripID": 11, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 1.0, "JJXSC": 1.0, "JD": 4.25},
     # Two copies of one trip that differ in weight: the trip counts once, with the smaller copy.
-    {"TripID": 12, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 2.0, "JJXSC": 1.0},
-    {"TripID": 12, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 0.5, "JJXSC": 1.0},
-    {"TripID": 13, "IndividualID": 1, "MainMode_B03ID": None, "W5": 1.0, "JJXSC": 1.0},
+    {"TripID": 12, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 2.0, "JJXSC": 1.0, "JD": 3.0},
+    {"TripID": 12, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 0.5, "JJXSC": 1.0, "JD": 3.0},
+    {"TripID": 13, "IndividualID": 1, "MainMode_B03ID": None, "W5": 1.0, "JJXSC": 1.0, "JD": None},
     {"TripID": 14, "IndividualID": 1, "MainMode_B03ID": 5, "W5": None, "JJXSC": 1.0},
     {"TripID": 15, "IndividualID": 1, "MainMode_B03ID": 5, "W5": 1.0, "JJXSC": 1.0, "SurveyYear": 2003},
     {"TripID": 20, "IndividualID": 3, "MainMode_B03ID": 1, "W5": 1.0, "JJXSC": 7.0},
     {"TripID": 30, "IndividualID": 4, "MainMode_B03ID": 5, "W5": 1.0, "JJXSC": 1.0},
-    {"TripID": 40, "IndividualID": 5, "MainMode_B03ID": 5, "W5": 0.8, "JJXSC": 1.0},
+    {"TripID": 40, "IndividualID": 5, "MainMode_B03ID": 5, "W5": 0.8, "JJXSC": 1.0, "JD": 12.5},
     {"TripID": 50, "IndividualID": 6, "MainMode_B03ID": 5, "W5": 1.0, "JJXSC": 1.0},
     {"TripID": 60, "IndividualID": 99, "MainMode_B03ID": 5, "W5": 1.0, "JJXSC": 1.0},  # no such person
 ]
@@ -55,7 +56,7 @@ def _brute_force() -> dict:
     for t in TRIPS:
         if t.get("SurveyYear", 2010) >= 2004:
             copies[t["TripID"]].append(t)
-    cells = defaultdict(lambda: [0, None])
+    cells = defaultdict(lambda: [0, None, None])
     for rows in copies.values():
         t = min(rows, key=lambda r: (r["IndividualID"], r["MainMode_B03ID"] is not None, r["MainMode_B03ID"] or 0,
                                      r["W5"] is not None, r["W5"] or 0))
@@ -65,23 +66,26 @@ def _brute_force() -> dict:
         cell[0] += 1
         if t["W5"] is not None:
             cell[1] = (cell[1] or Decimal(0)) + Decimal(str(t["W5"])) * Decimal(str(t["JJXSC"]))
+        if t["W5"] is not None and t.get("JD") is not None:
+            cell[2] = (cell[2] or Decimal(0)) + Decimal(str(t["W5"])) * Decimal(str(t["JD"]))
     out = {}
-    for (region, mode), (n, wt) in cells.items():
+    for (region, mode), (n, wt, wm) in cells.items():
         n_people, wp = per_region[region]
-        rate = None if wt is None else float(wt) / float(wp)
-        out[(region, mode)] = (n, None if wt is None else float(wt), n_people, float(wp), rate)
+        out[(region, mode)] = (n, None if wt is None else float(wt), None if wm is None else float(wm), n_people,
+                               float(wp), None if wt is None else float(wt) / float(wp),
+                               None if wm is None else float(wm) / float(wp))
     return out
 
 
 def test_rates_match_brute_force(spark, tmp_path):
     folder = write_survey(spark, str(tmp_path / "survey"), households=HOUSEHOLDS, individuals=PEOPLE, trips=TRIPS)
-    got = {(r.HHoldGOR_B02ID, r.MainMode_B03ID): (r.trips, r.weighted_trips, r.people, r.weighted_people,
-                                                 r.trips_per_person_week)
-           for r in jobs.trip_rates_by_mode(spark, folder).collect()}
+    rates = jobs.trip_rates_by_mode(spark, folder)
+    assert rates.columns == RATE_COLUMNS
+    got = {(r.HHoldGOR_B02ID, r.MainMode_B03ID): tuple(r)[2:] for r in rates.collect()}
     want = _brute_force()
     assert set(got) == set(want) == {(7, 1), (7, 3), (7, None), (7, 5), (-8, 5)}
     for cell, values in want.items():
         for g, w in zip(got[cell], values):
             assert (g is None and w is None) or math.isclose(g, w, rel_tol=1e-12), (cell, got[cell], values)
-    assert got[(7, 3)][:2] == (2, 1.5)  # trip 12 once, its lighter copy
-    assert got[(7, 1)][1] == 10.5  # a short walk weighs seven times
+    assert got[(7, 3)][:3] == (2, 1.5, 5.75)  # trip 12 once, its lighter copy
+    assert got[(7, 1)][:3] == (1, 10.5, 3.15)  # a short walk counts seven times; its distance is already scaled
