@@ -5,7 +5,8 @@ and order), drop rows delivered twice with a streaming ``dropDuplicates`` over
 every column (so copies arriving in different batches still count once), and
 type distance and time exactly as the batch reader does. Progress and state
 live in a checkpoint below the output folder, so a stopped job restarts where
-it left off, losing and repeating nothing.
+it left off; each micro-batch writes only folders named by its batch id, so a
+replayed batch replaces its own output and nothing lands twice.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from diaryfuse.config import DEFAULT_CONFIG, SurveyConfig
 from diaryfuse.plans.stages import six_total_aggregates
 from diaryfuse.schemas import STAGES_RAW
-from diaryfuse.sources.stage_extract import RAW_COLUMNS, parsed_stage_sql
+from diaryfuse.sources.stage_extract import RAW_COLUMNS, parsed_stage_sql, read_stage_extract
 
 
 def read_stage_files(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,26 +44,53 @@ def distinct_typed_stages(raw_stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct.selectExpr(*cols), distinct.where(unreadable)
 
 
+def _write_extract_batch(out: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # One pass over the batch's new distinct rows feeds both tables, typed and set aside exactly as
+        # the batch reader does; each batch overwrites only its own folders, so a batch replayed after
+        # a failure replaces what it wrote before.
+        batch.persist()
+        try:
+            extract = read_stage_extract(batch, dedupe=False)
+            extract.stages.write.mode("overwrite").parquet(f"{out}/stages/batch_id={batch_id}")
+            extract.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+    return write
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_ingested(spark: SparkSession, out: str, table: str, schema) -> DataFrame:
+    """``stages`` or ``quarantine`` as ingested so far (all batches), with ``schema``'s columns."""
+    path = f"{out}/{table}"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*schema.fieldNames())
+
+
 def ingest_stage_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
                         run_to_end: bool = True) -> DataFrame:
     """Append typed, de-duplicated stages to ``out/stages`` (quarantine to ``out/quarantine``).
 
-    Uses the file sink, whose commit log makes each batch land exactly once.
-    With ``run_to_end`` all files present are processed and the table as
-    read back is returned.
+    One streaming query reads each file once and keeps one de-duplication
+    state; every micro-batch writes its new rows to both tables, in folders
+    named by batch, so the tables hold each row once even across restarts.
+    With ``run_to_end`` all files present are processed and the stage table
+    as read back is returned.
     """
-    typed, quarantine = distinct_typed_stages(read_stage_files(spark, source, max_files_per_trigger))
+    raw = read_stage_files(spark, source, max_files_per_trigger)
+    distinct = raw.selectExpr(*RAW_COLUMNS).dropDuplicates()
+    cols, _ = parsed_stage_sql()
     trigger = {"availableNow": True} if run_to_end else {"processingTime": "1 minute"}
-    queries = [
-        typed.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/stages")
-        .trigger(**trigger).start(f"{out}/stages"),
-        quarantine.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/quarantine")
-        .trigger(**trigger).start(f"{out}/quarantine"),
-    ]
+    q = (distinct.writeStream.foreachBatch(_write_extract_batch(out))
+         .option("checkpointLocation", f"{out}/_checkpoints/extract").trigger(**trigger).start())
     if run_to_end:
-        for q in queries:
-            q.awaitTermination()
-    return spark.read.schema(typed.schema).parquet(f"{out}/stages")
+        q.awaitTermination()
+    return read_ingested(spark, out, "stages", distinct.selectExpr(*cols).schema)
 
 
 def _write_updates(out: str):
@@ -74,9 +102,7 @@ def _write_updates(out: str):
 
 def read_latest_totals(spark: SparkSession, out: str, schema=None) -> DataFrame:
     """The current totals: for each trip, its row from the latest batch that updated it."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{out}/updates")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not _exists(spark, f"{out}/updates"):
         if schema is None:
             raise FileNotFoundError(f"no totals written under {out}")
         return spark.createDataFrame([], schema)

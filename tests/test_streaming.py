@@ -1,11 +1,12 @@
 """Stage extracts arriving as several files, with copies split across files and a restart."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from diaryfuse.plans.stages import join_trip_stages, stage_totals_per_trip
 from diaryfuse.sources.stage_extract import read_stage_extract
 from diaryfuse.sources.tables import read_table
-from diaryfuse.streaming.stage_stream import ingest_stage_stream, stream_stage_totals
+from diaryfuse.streaming.stage_stream import ingest_stage_stream, read_ingested, stream_stage_totals
 from helpers import rows_of_spark
 
 
@@ -13,6 +14,12 @@ from helpers import rows_of_spark
 def arrivals(spark, data_root, tmp_path_factory):
     """The odd stage table cut into four files; some delivered rows appear in two files."""
     raw = read_table(spark, f"{data_root}/odd", "stages")
+    # Unreadable distance and time text, made up for the test, so that the quarantine has rows.
+    corrupt = (raw.orderBy("StageID").limit(3)
+               .withColumn("StageID", F.col("StageID") + F.lit(10**12))
+               .withColumn("StageDistance", F.lit("1.2.3"))
+               .withColumn("StageTime", F.when(F.col("StageSeq") % 2 == 0, F.lit("ten")).otherwise(F.col("StageTime"))))
+    raw = raw.unionByName(corrupt)
     parts = raw.randomSplit([1.0, 1.0, 1.0, 1.0], seed=5)
     repeat = raw.sample(fraction=0.05, seed=9)
     folder = str(tmp_path_factory.mktemp("arrivals"))
@@ -34,7 +41,11 @@ def test_ingest_equals_batch_read_after_restart(spark, arrivals, scratch):
     ingest_stage_stream(spark, f"{landing}/*", out, max_files_per_trigger=1)
     _copy_files(spark, folder, landing, ["batch2", "batch3"])  # files that land after a stop
     got = ingest_stage_stream(spark, f"{landing}/*", out, max_files_per_trigger=1)
-    assert rows_of_spark(got) == rows_of_spark(read_stage_extract(raw).stages)
+    batch = read_stage_extract(raw)
+    assert rows_of_spark(got) == rows_of_spark(batch.stages)
+    quarantined = read_ingested(spark, out, "quarantine", batch.quarantine.schema)
+    assert quarantined.count() > 0
+    assert rows_of_spark(quarantined) == rows_of_spark(batch.quarantine)
 
 
 def test_streamed_totals_equal_batch_totals(spark, data_root, arrivals, scratch):
