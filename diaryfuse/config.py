@@ -74,6 +74,10 @@ DONOR_WALK_BINS = Bins(edges=(-INF, 2.5, 5, 10, INF), labels=(1, 2, 3, 4), close
 # Diary people's rounded weekly utility-walking hours -> classes 1..4.
 RECIPIENT_WALK_BINS = Bins(edges=(-INF, 0, 2, 4, INF), labels=(1, 2, 3, 4), closed="right")
 
+# Trip length bands in miles (under 1, 1 to under 2, 2 to under 5, 5 to under 10, 10 to under 25,
+# 25 and over) -> bands 1..6.
+TRIP_DISTANCE_BINS = Bins(edges=(0, 1, 2, 5, 10, 25, INF), labels=(1, 2, 3, 4, 5, 6), closed="left")
+
 TIER_ONE = MatchTier(
     tier=1,
     keys=(
@@ -120,6 +124,7 @@ class SurveyConfig:
     young_label: str = "16.59"
     old_label: str = "60plus"
     missing_label: str = "NA"
+    trip_distance_bins: Bins = TRIP_DISTANCE_BINS
 
     # people
     regular_cyclist_codes: tuple[int, ...] = (1, 2)

@@ -42,6 +42,7 @@ CASES = {
     "fusion_cell_sizes": fusion_sql.FUSION_CELL_SIZES_SQL,
     "project_donated_values": fusion_sql.DONATED_VALUES_OF_PAIRS_SQL,
     "trip_rates_by_mode": rates_sql.TRIP_RATES_BY_MODE_SQL,
+    "mode_share_by_distance": rates_sql.MODE_SHARE_BY_DISTANCE_SQL,
     "count_missing_cells": audits_sql.MISSING_CELLS_SQL,
     "audit_donor_missing_cells": audits_sql.DONOR_MISSING_CELLS_SQL,
 }

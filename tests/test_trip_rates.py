@@ -25,17 +25,17 @@ PEOPLE = [
     {"IndividualID": 7, "HouseholdID": 4, "Age_B01ID": 14, "W2": 1.0},  # household from before 2004
 ]
 TRIPS = [
-    {"TripID": 10, "IndividualID": 1, "MainMode_B03ID": 1, "W5": 1.5, "JJXSC": 7.0, "JD": 2.1},
-    {"TripID": 11, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 1.0, "JJXSC": 1.0, "JD": 4.25},
+    {"TripID": 10, "IndividualID": 1, "MainMode_B03ID": 1, "W5": 1.5, "JJXSC": 7.0, "JD": 2.1, "TripDisIncSW": 0.3},
+    {"TripID": 11, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 1.0, "JJXSC": 1.0, "JD": 4.25, "TripDisIncSW": 1.0},
     # Two copies of one trip that differ in weight: the trip counts once, with the smaller copy.
-    {"TripID": 12, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 2.0, "JJXSC": 1.0, "JD": 3.0},
-    {"TripID": 12, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 0.5, "JJXSC": 1.0, "JD": 3.0},
+    {"TripID": 12, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 2.0, "JJXSC": 1.0, "JD": 3.0, "TripDisIncSW": 4.99},
+    {"TripID": 12, "IndividualID": 1, "MainMode_B03ID": 3, "W5": 0.5, "JJXSC": 1.0, "JD": 3.0, "TripDisIncSW": 4.99},
     {"TripID": 13, "IndividualID": 1, "MainMode_B03ID": None, "W5": 1.0, "JJXSC": 1.0, "JD": None},
     {"TripID": 14, "IndividualID": 1, "MainMode_B03ID": 5, "W5": None, "JJXSC": 1.0},
     {"TripID": 15, "IndividualID": 1, "MainMode_B03ID": 5, "W5": 1.0, "JJXSC": 1.0, "SurveyYear": 2003},
     {"TripID": 20, "IndividualID": 3, "MainMode_B03ID": 1, "W5": 1.0, "JJXSC": 7.0},
     {"TripID": 30, "IndividualID": 4, "MainMode_B03ID": 5, "W5": 1.0, "JJXSC": 1.0},
-    {"TripID": 40, "IndividualID": 5, "MainMode_B03ID": 5, "W5": 0.8, "JJXSC": 1.0, "JD": 12.5},
+    {"TripID": 40, "IndividualID": 5, "MainMode_B03ID": 5, "W5": 0.8, "JJXSC": 1.0, "JD": 12.5, "TripDisIncSW": 25.0},
     {"TripID": 50, "IndividualID": 6, "MainMode_B03ID": 5, "W5": 1.0, "JJXSC": 1.0},
     {"TripID": 60, "IndividualID": 99, "MainMode_B03ID": 5, "W5": 1.0, "JJXSC": 1.0},  # no such person
 ]
@@ -89,3 +89,14 @@ def test_rates_match_brute_force(spark, tmp_path):
             assert (g is None and w is None) or math.isclose(g, w, rel_tol=1e-12), (cell, got[cell], values)
     assert got[(7, 3)][:3] == (2, 1.5, 5.75)  # trip 12 once, its lighter copy
     assert got[(7, 1)][:3] == (1, 10.5, 3.15)  # a short walk counts seven times; its distance is already scaled
+
+
+def test_mode_shares_by_distance_band(spark, tmp_path):
+    folder = write_survey(spark, str(tmp_path / "survey"), households=HOUSEHOLDS, individuals=PEOPLE, trips=TRIPS)
+    got = {(r.distance_band, r.MainMode_B03ID): (r.trips, r.weighted_trips, r.mode_share)
+           for r in jobs.mode_share_by_distance(spark, folder).collect()}
+    # Bands are closed on the left: 1.0 mile is band 2, 25 miles band 6; unknown lengths form a NULL band.
+    assert got == {
+        (1, 1): (1, 10.5, 1.0), (2, 3): (1, 1.0, 1.0), (3, 3): (1, 0.5, 1.0), (6, 5): (1, 0.8, 1.0),
+        (None, None): (1, 1.0, 1.0), (None, 5): (1, None, None),
+    }
