@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weighted trip rates."""
+"""Reference SQL (DuckDB dialect) for the weighted trip rates and the mode shares by trip length."""
 
 _PEOPLE_AND_TRIPS = """
 people AS (
