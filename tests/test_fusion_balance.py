@@ -3,6 +3,7 @@
 import math
 
 import pandas as pd
+import pytest
 
 from diaryfuse import jobs
 from diaryfuse.plans.fusion import BALANCE_VALUES, fusion_balance
@@ -62,8 +63,9 @@ def test_balance_matches_brute_force(spark):
             assert _close(expected, got[cell][f"diff_{v}"])
 
 
-def test_balance_covers_every_fused_person(spark, data_root):
-    data_dir = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_balance_covers_every_fused_person(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
     balance = jobs.fusion_balance_check(spark, data_dir)
     fused = jobs.fuse_surveys(spark, data_dir).count()
     assert balance.agg({"recipients": "sum"}).first()[0] == fused
