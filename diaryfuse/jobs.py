@@ -431,6 +431,15 @@ def fusion_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return fusion.fusion_balance(fuse_surveys(spark, data_dir), _donors(spark, data_dir), CONFIG)
 
 
+def fusion_holdout_check(spark: SparkSession, data_dir: str, share: float = 0.2) -> DataFrame:
+    """Held-out accuracy of the weighted hot deck on the activity survey's own respondents.
+
+    The harmonised respondents are written once, so the draw's several passes read one table.
+    """
+    donors = write_and_read_back(spark, _donors(spark, data_dir), f"{new_work_dir(spark, 'holdout')}/donors")
+    return fusion.fusion_holdout_check(donors, share, CONFIG.seed, CONFIG)
+
+
 def repeated_fusion_draws(spark: SparkSession, data_dir: str, draws: int = 20) -> DataFrame:
     activity = _written_activity(spark, data_dir, new_work_dir(spark, "fusion_draws"))
     return fusion.repeated_fusion_draws(activity, _donors(spark, data_dir), draws, CONFIG.seed, CONFIG)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from diaryfuse.config import DEFAULT_CONFIG, MatchTier, SurveyConfig
 from diaryfuse.operators.hotdeck import (
-    DrawSettings, cell_table, donor_cells, draw_donors, match_candidates, unmatched_recipients,
-    weighted_pick_per_group,
+    DrawSettings, cell_table, donor_cells, draw_donors, fingerprint_sql, match_candidates, seed_sql,
+    uniform_hash_sql, unmatched_recipients, weighted_pick_per_group,
 )
 from diaryfuse.schemas import DONATED_COLUMNS, FUSED_COLUMNS, RECIPIENT_OUTPUT_COLUMNS
 
@@ -352,3 +352,58 @@ def fusion_balance(fused: DataFrame, donors: DataFrame, config: SurveyConfig = D
         cols += [f"fused_mean_{v}", f"_s_{v} / _w_{v} AS donor_mean_{v}",
                  f"fused_mean_{v} - _s_{v} / _w_{v} AS diff_{v}"]
     return out.selectExpr(*cols)
+
+
+def split_holdout(donors: DataFrame, share: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """(held-out respondents, the remaining pool): a repeatable split by a hash of each whole row.
+
+    Held-out rows get ``IndividualID``, a fingerprint of the row; rows that
+    are equal in every column are one respondent there.
+    """
+    if not 0 < share < 1:
+        raise ValueError("share must be between 0 and 1")
+    marked = donors.selectExpr("*", f"{fingerprint_sql(donors.columns)} AS _fp")
+    held = marked.where(f"{uniform_hash_sql(seed_sql(seed), '_fp')} < {float(share)}D")
+    pool = marked.where(f"NOT ({uniform_hash_sql(seed_sql(seed), '_fp')} < {float(share)}D)").drop("_fp")
+    held = held.dropDuplicates(["_fp"]).withColumnRenamed("_fp", "IndividualID")
+    return held, pool
+
+
+def fusion_holdout_check(donors: DataFrame, share: float = 0.2, seed: int | None = None,
+                         config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Held-out accuracy of the hot deck: fuse a share of the respondents from the others.
+
+    A repeatable ``share`` of the harmonised respondents is set aside and
+    treated as recipients, their own categories standing in for the
+    recipient keys; the same tiered weighted draw gives each one a donor
+    from the remaining respondents. Per donated value: respondents held
+    out and matched, pairs where both values are known, the true and
+    donated means, mean absolute error and correlation. A matching that
+    carries information gives a correlation above zero; values that
+    depend only on the match cell are recovered exactly.
+    """
+    seed = config.seed if seed is None else seed
+    held, pool = split_holdout(donors, share, seed)
+    t1 = _tier(config, 1)
+    as_recipient = {d: r for r, d in t1.keys}
+    truth = donated_values(held).selectExpr("IndividualID", *[f"{v} AS true_{v}" for v in BALANCE_VALUES])
+    recipients = held.selectExpr(
+        "IndividualID", *[f"{d} AS {r}" for d, r in as_recipient.items()],
+        "CAST(NULL AS BIGINT) AS WalkTime", "CAST(NULL AS BIGINT) AS CycleTime")
+    picks, _ = _tiered_draws(recipients, pool, seed, config, None, DrawSettings())
+    donated = donated_values(picks).selectExpr("IndividualID", *BALANCE_VALUES)
+    both = truth.join(donated, "IndividualID", "left")
+    stats = [F.expr("count(1) AS held_out")]
+    for v in BALANCE_VALUES:
+        known = f"true_{v} IS NOT NULL AND {v} IS NOT NULL"
+        stats += [F.expr(f"count({v}) AS _matched_{v}"),
+                  F.expr(f"count_if({known}) AS _compared_{v}"),
+                  F.expr(f"avg(CASE WHEN {known} THEN true_{v} END) AS _true_{v}"),
+                  F.expr(f"avg(CASE WHEN {known} THEN {v} END) AS _donated_{v}"),
+                  F.expr(f"avg(CASE WHEN {known} THEN abs({v} - true_{v}) END) AS _mae_{v}"),
+                  F.expr(f"corr(CASE WHEN {known} THEN true_{v} END, CASE WHEN {known} THEN {v} END) AS _corr_{v}")]
+    one_row = both.agg(*stats)
+    rows = [f"struct('{v}' AS value_name, held_out, _matched_{v} AS matched, _compared_{v} AS compared, "
+            f"_true_{v} AS mean_true, _donated_{v} AS mean_donated, _mae_{v} AS mean_abs_error, "
+            f"_corr_{v} AS correlation)" for v in BALANCE_VALUES]
+    return one_row.selectExpr(f"inline(array({', '.join(rows)}))")
