@@ -9,8 +9,9 @@ person per week.
 
 Trips delivered more than once (rows sharing a ``TripID``) count once. Sums
 are exact decimals, so the rates do not depend on how partitions combine.
-Both aggregates are combined map-side and end with one row per (region,
-mode) or per region, so only the trip-to-person join moves trip rows.
+The aggregates are combined map-side and end with a few dozen rows, so
+trip rows move only for the copy check (by ``TripID``) and the join to
+their person.
 """
 
 from __future__ import annotations
