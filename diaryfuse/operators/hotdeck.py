@@ -205,14 +205,40 @@ def draw_donors(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequen
 
 
 def match_candidates(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequence[str],
-                     donor_keys: Sequence[str]) -> DataFrame:
+                     donor_keys: Sequence[str], rows_per_chunk: int = 10_000) -> DataFrame:
     """Every recipient-donor pair equal on all keys (an equi-join; NULL never matches).
 
     The output grows as recipients x donors within each cell; the fusion
-    itself uses :func:`draw_donors`, which never forms these pairs.
+    itself uses :func:`draw_donors`, which never forms these pairs. So that a
+    cell holding a large share of the rows is not joined in one task, each
+    cell is cut into a grid: its recipients into ``ceil(r / rows_per_chunk)``
+    chunks by a hash of the row, its donors likewise. A recipient is copied to
+    every donor chunk of its cell and a donor to every recipient chunk, and
+    the join key includes both chunk numbers, so each key holds at most
+    ``rows_per_chunk`` rows per side and each pair is formed exactly once.
+    Cells below ``rows_per_chunk`` on both sides are one chunk (no copies).
     """
-    cond = [recipients[a] == donors[b] for a, b in zip(recipient_keys, donor_keys)]
-    return recipients.join(donors, cond, "inner")
+    keys, dkeys = list(recipient_keys), list(donor_keys)
+    r = recipients.where(_known(keys))
+    d = donors.where(_known(dkeys))
+    n = int(rows_per_chunk)
+    r_counts = r.groupBy(*keys).agg(F.expr("count(1) AS _nr"))
+    d_counts = d.groupBy(*dkeys).agg(F.expr("count(1) AS _nd")).selectExpr(
+        *[f"{_q(b)} AS {_q(a)}" for a, b in zip(keys, dkeys)], "_nd")
+    grid = r_counts.join(d_counts, keys).selectExpr(
+        *keys, f"CAST(ceil(_nr / {n}) AS INT) AS _chunks_r", f"CAST(ceil(_nd / {n}) AS INT) AS _chunks_d")
+    r_side = (r.join(grid, keys)
+              .selectExpr(*[_q(c) for c in r.columns],
+                          f"CAST(pmod({fingerprint_sql(r.columns)}, _chunks_r) AS INT) AS _r_chunk",
+                          "explode(sequence(0, _chunks_d - 1)) AS _d_chunk"))
+    d_grid = grid.selectExpr(*[f"{_q(a)} AS {_q(b)}" for a, b in zip(keys, dkeys)], "_chunks_r", "_chunks_d")
+    d_side = (d.join(d_grid, dkeys)
+              .selectExpr(*[_q(c) for c in d.columns],
+                          f"CAST(pmod({fingerprint_sql(d.columns)}, _chunks_d) AS INT) AS _dd_chunk",
+                          "explode(sequence(0, _chunks_r - 1)) AS _dr_chunk"))
+    cond = [r_side[a] == d_side[b] for a, b in zip(keys, dkeys)]
+    cond += [r_side["_r_chunk"] == d_side["_dr_chunk"], r_side["_d_chunk"] == d_side["_dd_chunk"]]
+    return r_side.join(d_side, cond, "inner").drop("_r_chunk", "_d_chunk", "_dr_chunk", "_dd_chunk")
 
 
 def unmatched_recipients(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequence[str],

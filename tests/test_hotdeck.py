@@ -107,3 +107,18 @@ def test_tier_one_pick_holds_one_candidate_per_person(spark, data_root):
     # Every pick is one of the person's positive-weight candidate pairs, and every such person has a pick.
     assert picks.join(pairs, ["IndividualID", "id", "weightla_truepop"], "left_anti").count() == 0
     assert pairs.select("IndividualID").distinct().join(picks, "IndividualID", "left_anti").count() == 0
+
+
+def test_chunked_pairs_equal_a_plain_join(spark):
+    from diaryfuse.operators.hotdeck import match_candidates
+
+    # Made-up rows: one hot cell (60 recipients, 35 donors, with repeated rows), small cells and NULL keys.
+    recipients = [(i, 1, 1) for i in range(60)] + [(5, 1, 1), (100, 2, 1), (101, 2, None), (102, 3, 3)]
+    donors = [(1000 + i, 1, 1, float(i)) for i in range(35)] + [(1000, 1, 1, 0.0), (2000, 2, 1, 1.0), (2001, None, 1, 1.0)]
+    r = spark.createDataFrame(recipients, "IndividualID long, a int, b int")
+    d = spark.createDataFrame(donors, "id long, da int, db int, w double")
+    chunked = match_candidates(r, d, ["a", "b"], ["da", "db"], rows_per_chunk=7)
+    plain = r.join(d, (r.a == d.da) & (r.b == d.db), "inner")
+    assert chunked.columns == plain.columns
+    assert sorted(chunked.collect()) == sorted(plain.collect())
+    assert chunked.count() == 61 * 36 + 1
