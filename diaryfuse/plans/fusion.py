@@ -59,31 +59,22 @@ def recipients_by_tier(recipients: DataFrame, donors: DataFrame,
                        config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each recipient with ``_tier``: the first tier whose cell has a donor, NULL if none.
 
-    Two broadcast joins with the (bounded) cell tables; recipients are not shuffled.
+    Two left joins with the tiers' distinct donor cells. No broadcast is
+    forced: adaptive execution broadcasts a cell table once its measured size
+    is under the threshold (codebook cells always are), and otherwise keeps a
+    shuffle join, whose hot partitions it splits.
     """
     out = recipients
     whens = []
     for tier in sorted(config.tiers, key=lambda t: t.tier):
         flag = f"_in_tier{tier.tier}"
         cells = tier_cells(donors, tier, config).selectExpr("*", f"TRUE AS {flag}")
-        out = out.join(F.broadcast(cells), tier.recipient_keys, "left")
+        out = out.join(cells, tier.recipient_keys, "left")
         whens.append(f"WHEN {flag} THEN {tier.tier}")
     out = out.withColumn("_tier", F.expr(f"CASE {' '.join(whens)} END"))
     return out.drop(*[f"_in_tier{t.tier}" for t in config.tiers])
 
 
-def draw_tier(recipients: DataFrame, donors: DataFrame, tier: MatchTier, seed: int | str,
-              config: SurveyConfig = DEFAULT_CONFIG, draw_col: str | None = None,
-              settings: DrawSettings = DrawSettings()) -> DataFrame:
-    """One positive-weight donor per recipient of this tier's cells, with donated values."""
-    picked = draw_donors(
-        recipients, eligible_donors(donors, config), tier.recipient_keys, tier.donor_keys,
-        config.weight_column, seed, recipient_id="IndividualID", donor_values=DONATED_COLUMNS,
-        tie_cols=["id"], stream=tier.tier, draw_col=draw_col, settings=settings,
-    )
-    return picked.withColumn("match_tier", F.expr(str(int(tier.tier))))
-
-
 def donated_values(picked: DataFrame) -> DataFrame:
     """Recreational walking is halved; cycling is taken as it is."""
     return picked.selectExpr("*", "CAST(dur_walk10_healthrec_wk AS DOUBLE) / 2D AS walkAPS",
