@@ -13,7 +13,7 @@ few thousand rows whatever the data size; they are broadcast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,6 +156,10 @@ def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: Survey
     if stacked is not None:
         counts = _small_table(rk.groupBy(*cell_cols).agg(F.expr("count(1) AS _recipients")))
         cells = None if counts is None else _small_table(cell_table(stacked, counts, cell_cols, settings))
+    if cells is None:
+        # The cell tables were measured too large to collect: no forced broadcast, the joins stay
+        # shuffle joins unless adaptive execution finds a side small.
+        settings = replace(settings, broadcast_cells=False)
     picks = draw_donors(
         rk, dk, cell_cols, cell_cols, config.weight_column, seed, recipient_id="IndividualID",
         donor_values=DONATED_COLUMNS, tie_cols=["id"], stream=0, draw_col=draw_col, settings=settings,

@@ -122,3 +122,17 @@ def test_chunked_pairs_equal_a_plain_join(spark):
     assert chunked.columns == plain.columns
     assert sorted(chunked.collect()) == sorted(plain.collect())
     assert chunked.count() == 61 * 36 + 1
+
+
+def test_fusion_without_collected_cells_gives_the_same_picks(spark, data_root, monkeypatch):
+    from diaryfuse import jobs
+    from diaryfuse.plans import fusion
+
+    data_dir = f"{data_root}/odd"
+    activity = jobs._written_activity(spark, data_dir, jobs.new_work_dir(spark, "fusion_paths"))
+    donors = jobs._donors(spark, data_dir)
+    collected = {r.IndividualID: (r.id, r.match_tier) for r in fusion.fuse_surveys(activity, donors, 42).fused.collect()}
+    # As when the cell tables are too large to collect: every join stays distributed.
+    monkeypatch.setattr(fusion, "_small_table", lambda df, limit=0: None)
+    distributed = {r.IndividualID: (r.id, r.match_tier) for r in fusion.fuse_surveys(activity, donors, 42).fused.collect()}
+    assert collected and distributed == collected
