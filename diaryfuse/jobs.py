@@ -229,6 +229,10 @@ def trip_rates_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.trip_rates_by_mode(_cohort(spark, data_dir), CONFIG)
 
 
+def trip_rates_by_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.trip_rates_by_purpose(_cohort(spark, data_dir), CONFIG)
+
+
 def mode_share_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.mode_share_by_distance(_cohort(spark, data_dir), CONFIG)
 

@@ -53,33 +53,47 @@ def diarist_people(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CONFIG)
     return filter_regions(attach_region(people, cohort.households), config.region_below)
 
 
-def diarist_trips(cohort: SurveyCohort, people: DataFrame) -> DataFrame:
-    """Each trip of ``people`` once, with the person's region."""
-    trips = one_row_per_trip(cohort.trips.selectExpr(
-        "TripID", "IndividualID", "MainMode_B03ID", "W5", "JJXSC", "JD", "TripDisIncSW"))
+TRIP_COLUMNS = ["TripID", "IndividualID", "MainMode_B03ID", "W5", "JJXSC", "JD", "TripDisIncSW"]
+
+
+def diarist_trips(cohort: SurveyCohort, people: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Each trip of ``people`` once, with the person's region (and any ``extra`` trip columns)."""
+    cols = TRIP_COLUMNS + [c for c in (extra or []) if c not in TRIP_COLUMNS]
+    trips = one_row_per_trip(cohort.trips.selectExpr(*cols))
     return trips.join(people.selectExpr("IndividualID", "HHoldGOR_B02ID"), "IndividualID", "inner")
 
 
-def trip_rates_by_mode(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Weighted trips and miles per person per week by region and main mode, for England's adult diarists.
+def trip_rates(cohort: SurveyCohort, by: str, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Weighted trips and miles per person per week by region and the trip column ``by``.
 
-    The region is that of the person's own household. A mode a region's
-    people never used has no row; an unknown mode is its own row.
+    For England's adult diarists; the region is that of the person's own
+    household. A value a region's people never had has no row; an unknown
+    value is its own row.
     """
     people = diarist_people(cohort, config)
-    trip_counts = (diarist_trips(cohort, people)
-                   .groupBy("HHoldGOR_B02ID", "MainMode_B03ID")
+    trip_counts = (diarist_trips(cohort, people, [by])
+                   .groupBy("HHoldGOR_B02ID", by)
                    .agg(F.expr("count(1) AS trips"),
                         F.expr(f"sum(CAST(W5 AS {EXACT_WEIGHT}) * CAST(JJXSC AS {EXACT_WEIGHT})) AS _weighted_trips"),
                         F.expr(f"sum(CAST(W5 AS {EXACT_WEIGHT}) * CAST(JD AS {EXACT_WEIGHT})) AS _weighted_miles")))
     return trip_counts.join(weighted_people_by_region(people), "HHoldGOR_B02ID", "inner").selectExpr(
-        "HHoldGOR_B02ID", "MainMode_B03ID", "trips",
+        "HHoldGOR_B02ID", by, "trips",
         "CAST(_weighted_trips AS DOUBLE) AS weighted_trips", "CAST(_weighted_miles AS DOUBLE) AS weighted_miles",
         "people", "CAST(_weighted_people AS DOUBLE) AS weighted_people",
         "CAST(_weighted_trips AS DOUBLE) / nullif(CAST(_weighted_people AS DOUBLE), 0D) AS trips_per_person_week",
         "CAST(_weighted_miles AS DOUBLE) / nullif(CAST(_weighted_people AS DOUBLE), 0D) AS miles_per_person_week")
 
 
+def trip_rates_by_mode(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Weighted trips and miles per person per week by region and main mode."""
+    return trip_rates(cohort, "MainMode_B03ID", config)
+
+
+def trip_rates_by_purpose(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Weighted trips and miles per person per week by region and trip purpose."""
+    return trip_rates(cohort, "TripPurpose_B01ID", config)
+
+
 def mode_share_by_distance(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Share of each main mode among the weighted trips of each trip-length band, England's adult diarists.
 

@@ -8,36 +8,48 @@ people AS (
     AND h.SurveyYear >= 2004 AND h.HHoldGOR_B02ID < 10
 ),
 one_trip AS (
-  SELECT DISTINCT ON (TripID) TripID, IndividualID, MainMode_B03ID, W5, JJXSC, JD, TripDisIncSW
+  SELECT DISTINCT ON (TripID) TripID, IndividualID, MainMode_B03ID, W5, JJXSC, JD, TripDisIncSW__EXTRA__
   FROM trips WHERE SurveyYear >= 2004
   ORDER BY TripID, IndividualID NULLS FIRST, MainMode_B03ID NULLS FIRST, W5 NULLS FIRST, JJXSC NULLS FIRST, JD NULLS FIRST,
-           TripDisIncSW NULLS FIRST
+           TripDisIncSW NULLS FIRST__EXTRA_ORDER__
 ),
 diarist_trips AS (
   SELECT t.*, p.HHoldGOR_B02ID FROM one_trip t JOIN people p ON t.IndividualID = p.IndividualID
 )"""
 
-TRIP_RATES_BY_MODE_SQL = f"""
-WITH {_PEOPLE_AND_TRIPS},
+def _people_and_trips(extra: str = "") -> str:
+    order = "".join(f", {c.strip()} NULLS FIRST" for c in extra.split(",") if c.strip())
+    return _PEOPLE_AND_TRIPS.replace("__EXTRA_ORDER__", order).replace("__EXTRA__", extra)
+
+
+def _trip_rates_sql(by: str, extra: str = "") -> str:
+    return f"""
+WITH {_people_and_trips(extra)},
 trip_counts AS (
-  SELECT HHoldGOR_B02ID, MainMode_B03ID, COUNT(*) AS trips,
+  SELECT HHoldGOR_B02ID, {by}, COUNT(*) AS trips,
          SUM(CAST(W5 AS DECIMAL(18,9)) * CAST(JJXSC AS DECIMAL(18,9))) AS wt,
          SUM(CAST(W5 AS DECIMAL(18,9)) * CAST(JD AS DECIMAL(18,9))) AS wm
   FROM diarist_trips
-  GROUP BY HHoldGOR_B02ID, MainMode_B03ID
+  GROUP BY HHoldGOR_B02ID, {by}
 ),
 person_counts AS (
   SELECT HHoldGOR_B02ID, COUNT(*) AS people, SUM(CAST(W2 AS DECIMAL(18,9))) AS wp
   FROM people GROUP BY HHoldGOR_B02ID
 )
-SELECT t.HHoldGOR_B02ID, t.MainMode_B03ID, t.trips, CAST(t.wt AS DOUBLE) AS weighted_trips,
+SELECT t.HHoldGOR_B02ID, t.{by}, t.trips, CAST(t.wt AS DOUBLE) AS weighted_trips,
        CAST(t.wm AS DOUBLE) AS weighted_miles, p.people, CAST(p.wp AS DOUBLE) AS weighted_people,
        CAST(t.wt AS DOUBLE) / NULLIF(CAST(p.wp AS DOUBLE), 0) AS trips_per_person_week,
        CAST(t.wm AS DOUBLE) / NULLIF(CAST(p.wp AS DOUBLE), 0) AS miles_per_person_week
 FROM trip_counts t JOIN person_counts p ON t.HHoldGOR_B02ID = p.HHoldGOR_B02ID"""
 
+
+TRIP_RATES_BY_MODE_SQL = _trip_rates_sql("MainMode_B03ID")
+
+# Copies of a trip are ordered by the trip columns first, then by purpose.
+TRIP_RATES_BY_PURPOSE_SQL = _trip_rates_sql("TripPurpose_B01ID", ", TripPurpose_B01ID")
+
 MODE_SHARE_BY_DISTANCE_SQL = f"""
-WITH {_PEOPLE_AND_TRIPS},
+WITH {_people_and_trips()},
 by_mode AS (
   SELECT CASE WHEN TripDisIncSW >= 0 AND TripDisIncSW < 1 THEN 1 WHEN TripDisIncSW >= 1 AND TripDisIncSW < 2 THEN 2
               WHEN TripDisIncSW >= 2 AND TripDisIncSW < 5 THEN 3 WHEN TripDisIncSW >= 5 AND TripDisIncSW < 10 THEN 4

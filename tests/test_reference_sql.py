@@ -44,6 +44,7 @@ CASES = {
     "project_donated_values": fusion_sql.DONATED_VALUES_OF_PAIRS_SQL,
     "trip_rates_by_mode": rates_sql.TRIP_RATES_BY_MODE_SQL,
     "mode_share_by_distance": rates_sql.MODE_SHARE_BY_DISTANCE_SQL,
+    "trip_rates_by_purpose": rates_sql.TRIP_RATES_BY_PURPOSE_SQL,
     "read_donor_table": donors_sql.DONOR_TABLE_SQL,
     "ingest_stage_stream": stages_sql.STAGE_EXTRACT_SQL,
     "stream_stage_totals": stages_sql.STAGE_TOTALS_SQL,
