@@ -7,17 +7,19 @@ where an anchor's hash comes twice can a window repeat: from there the match is
 to whole windows, and all but the first of equal windows are removed.
 
 What concerns one hash, or one document, meets in one place as packed arrays: a row holds
-many entries, and a hash that is frequent within a slice of documents is sent once.
+many entries, and a hash that is frequent within a slice of documents is sent once. Texts, and
+whatever compresses, are shuffled compressed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from diaryfuse.llm.hashing import hash_each, hash_windows, mix
@@ -35,8 +37,8 @@ _FOUND = "part int, docs binary, places binary"
 class _Words:
     """The words of several texts one after another, by their hashes."""
 
-    def __init__(self, docs: np.ndarray, contents: list[str]):
-        words = [text.encode().split() for text in contents]
+    def __init__(self, docs: np.ndarray, contents: list[bytes]):
+        words = [text.split() for text in contents]
         self.counts = np.fromiter(map(len, words), np.int64, len(words))
         self.firsts = np.cumsum(self.counts) - self.counts
         self.hashes = hash_each(list(chain.from_iterable(words)))
@@ -64,34 +66,44 @@ def _ranked(hashes, checks, docs, places) -> tuple[np.ndarray, np.ndarray, np.nd
     return order, first, ~alone
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Hashes as they are, other numbers compressed."""
+    return values.tobytes() if values.dtype == np.uint64 else zstandard.compress(values.tobytes(), 1)
+
+
+def _unpacked(parts: Iterable[bytes], kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(parts if kind == "<u8" else map(zstandard.decompress, parts)), kind)
+
+
 def _rows(part: np.ndarray, names: list[str], columns: list[np.ndarray]) -> pa.RecordBatch:
     """One row for each ``part``, with the packed entries of that part."""
     order = np.argsort(part, kind="stable")
     part = part[order]
     cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if part.size else np.empty(0, np.int64)
     ends = np.append(cuts[1:], part.size)
-    packed = [pa.array([c[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for c in (c[order] for c in columns)]
+    packed = [pa.array([_packed(c[a:b]) for a, b in zip(cuts, ends)], pa.binary()) for c in (c[order] for c in columns)]
     return pa.RecordBatch.from_arrays([pa.array(part[cuts], pa.int32()), *packed], ["part", *names])
 
 
 def _entries(hashes, checks, docs, places, parts: int, first_stays: bool) -> Iterator[pa.RecordBatch]:
     """Send the first entry of each hash to where the hash meets its equals; the others are known to repeat."""
     order, first, repeats = _ranked(hashes, checks, docs, places)
-    docs, places = docs[order], places[order].astype(np.uint32)
-    lead = first == np.arange(order.size)
-    names = ["hashes", "checks", "docs", "places"]
-    sent = hashes[order][lead]
-    yield _rows((mix(sent) % np.uint64(parts)).astype(np.int32), names, [sent, checks[order][lead], docs[lead], places[lead]])
-    known = repeats & ((docs != docs[first]) | (places != places[first])) if first_stays else repeats
-    if known.any():  # without hashes; dealt by document
-        none = np.empty((known.sum(), 0), np.uint8)
-        yield _rows((docs[known] % parts).astype(np.int32), names, [none, none, docs[known], places[known]])
+    places, leads = places.astype(np.uint32), order[first]
+    names, columns = ["hashes", "checks", "docs", "places"], [hashes, checks, docs, places]
+    sent = np.sort(order[first == np.arange(order.size)])  # by document again, which compresses best
+    yield _rows((mix(hashes[sent]) % np.uint64(parts)).astype(np.int32), names, [c[sent] for c in columns])
+    if first_stays:
+        repeats &= (docs[order] != docs[leads]) | (places[order] != places[leads])
+    known = np.sort(order[repeats])
+    if known.size:  # without hashes; dealt by document
+        yield _rows((docs[known] % parts).astype(np.int32), names, [
+            np.empty((known.size, 0), np.uint64), checks[known], docs[known], places[known]])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: int, parts: int) -> Iterator[pa.RecordBatch]:
     width = window - PERIOD + 1
     for batch in slices(batches):
-        words = _Words(batch.column("id").to_numpy(), batch.column("text").to_pylist())
+        words = _Words(batch.column("id").to_numpy(), [t.encode() for t in batch.column("text").to_pylist()])
         hashes = hash_windows(words.hashes, width)
         n = hashes.size
         at = np.flatnonzero((words.left[:n] >= width) & (words.left[:n] + words.places[:n] >= window)
@@ -106,17 +118,18 @@ def _repeats(batches: Iterator[pa.RecordBatch], parts: int, first_stays: bool) -
     last = None
 
     def found() -> Iterator[pa.RecordBatch]:
-        hashes, checks, docs, places = (np.frombuffer(b"".join(column), kind) for column, kind in zip(
-            zip(*(row for row in held if row[0])) if any(row[0] for row in held) else [[]] * 4, ("<u8", "<u4", "<i8", "<u4")))
+        compared, known = [row for row in held if row[0]], [row for row in held if not row[0]]
+        hashes, checks, docs, places = (_unpacked([row[i] for row in compared], kind) for i, kind in enumerate(("<u8", "<u4", "<i8", "<u4")))
         order, first, repeats = _ranked(hashes, checks, docs, places)
         docs, places = docs[order], places[order]
         if first_stays:
             repeats &= (docs != docs[first]) | (places != places[first])
-        known = [row for row in held if not row[0]]
-        docs = np.concatenate([docs[repeats], *(np.frombuffer(row[2], "<i8") for row in known)])
-        places = np.concatenate([places[repeats], *(np.frombuffer(row[3], "<u4") for row in known)])
+        docs = np.concatenate([docs[repeats], _unpacked([row[2] for row in known], "<i8")])
+        places = np.concatenate([places[repeats], _unpacked([row[3] for row in known], "<u4")])
         held.clear()
         if docs.size:
+            order = np.lexsort((places, docs))
+            docs, places = docs[order], places[order]
             yield _rows((docs % parts).astype(np.int32), ["docs", "places"], [docs, places])
 
     for batch in batches:
@@ -130,20 +143,27 @@ def _repeats(batches: Iterator[pa.RecordBatch], parts: int, first_stays: bool) -
 
 
 def _meet(entries: DataFrame, parts: int, first_stays: bool) -> DataFrame:
-    return entries.repartition("part").sortWithinPartitions("part").mapInArrow(
+    return entries.repartitionById(parts, F.col("part")).sortWithinPartitions("part").mapInArrow(
         partial(_repeats, parts=parts, first_stays=first_stays), _FOUND)
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for batch in slices(batches):
+        packed = [compress(text.encode()) for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], ["id", "text"])
+
+
 def _with_places(docs: DataFrame, found: DataFrame, parts: int) -> DataFrame:
     """Documents behind what was found in them: both are dealt alike, and sorted so that findings come first."""
     none = F.lit(None)
-    own = docs.select(F.pmod("id", F.lit(parts)).cast("int").alias("part"), F.lit(1).alias("is_doc"), "id", "text",
+    own = docs.mapInArrow(_compressed, "id long, text binary").select(F.pmod("id", F.lit(parts)).cast("int").alias("part"), F.lit(1).alias("is_doc"), "id", "text",
                       none.cast("binary").alias("docs"), none.cast("binary").alias("places"))
-    rows = found.select("part", F.lit(0).alias("is_doc"), none.cast("long").alias("id"), none.cast("string").alias("text"), "docs", "places")
-    return own.union(rows).repartition("part").sortWithinPartitions("part", "is_doc")
+    rows = found.select("part", F.lit(0).alias("is_doc"), none.cast("long").alias("id"), none.cast("binary").alias("text"), "docs", "places")
+    return own.union(rows).repartitionById(parts, F.col("part")).sortWithinPartitions("part", "is_doc")
 
 
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str], list[np.ndarray]]]:
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes], list[np.ndarray]]]:
     """Ids, texts and found places of slices of documents, from the rows of ``_with_places``."""
     last, held = None, []
     docs, places = np.empty(0, np.int64), np.empty(0, np.uint32)
@@ -159,12 +179,12 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, lis
                 held += zip(piece.column("docs").to_pylist(), piece.column("places").to_pylist())
                 continue
             if held:
-                docs, places = (np.frombuffer(b"".join(c), kind) for c, kind in zip(zip(*held), ("<i8", "<u4")))
+                docs, places = (_unpacked(c, kind) for c, kind in zip(zip(*held), ("<i8", "<u4")))
                 order = np.argsort(docs, kind="stable")
                 docs, places, held = docs[order], places[order], []
             ids = piece.column("id").to_numpy()
             low, high = np.searchsorted(docs, ids), np.searchsorted(docs, ids, "right")
-            yield ids, piece.column("text").to_pylist(), [places[i:j].astype(np.int64) for i, j in zip(low, high)]
+            yield ids, list(map(zstandard.decompress, piece.column("text").to_pylist())), [places[i:j].astype(np.int64) for i, j in zip(low, high)]
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int, parts: int) -> Iterator[pa.RecordBatch]:
@@ -187,7 +207,7 @@ def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
     for ids, contents, places in _placed(batches):
         counts, removed, kept = [], [], []
         for text, starts in zip(contents, places):
-            words = text.encode().split()
+            words = text.split()
             counts.append(len(words))
             if starts.size:
                 gone = _marked(len(words), starts, starts + window).tolist()
@@ -207,7 +227,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
     Rows with a null id are left out. Rows that share an id and a text are one document, returned as often as it comes.
     """
     rows = texts(docs, id_col, text_col).where("id is not null")
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1  # odd: ids with a common step spread, too
     anchors = _meet(rows.mapInArrow(partial(_anchors, window=window, parts=parts), _ENTRIES), parts, first_stays=False)
     windows = _with_places(rows, anchors, parts).mapInArrow(partial(_windows, window=window, parts=parts), _ENTRIES)
     repeats = _meet(windows, parts, first_stays=True)
