@@ -15,7 +15,7 @@ from diaryfuse.plans import audits, cohort as cohort_plan, donors as donor_plan,
 from diaryfuse.plans.build import run_survey_build as _run_build
 from diaryfuse.session import new_work_dir
 from diaryfuse.sources.donors import read_donor_table as _read_donor_table
-from diaryfuse.sources.sinks import write_and_read_back
+from diaryfuse.sources.sinks import write_and_read_back, write_table
 from diaryfuse.sources.stage_extract import distinct_stage_rows
 from diaryfuse.sources.stage_extract import read_stage_extract as _read_stage_extract
 from diaryfuse.sources.tables import read_survey_tables, read_table, table_path
@@ -63,8 +63,12 @@ def _england_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- sources and sinks ------------------------------------------------------
 
-def load_survey_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cohort(spark, data_dir).people
+def load_survey_cohort(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the cohort's people and the survey tables cut to its years below ``out``; return the people."""
+    cohort, out = _cohort(spark, data_dir), out or new_work_dir(spark, "cohort")
+    for name in ("households", "diary_days", "trips", "stages"):
+        write_table(getattr(cohort, name), f"{out}/{name}")
+    return write_and_read_back(spark, cohort.people, f"{out}/people")
 
 
 def read_stage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,6 +265,10 @@ def approx_walk_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.approx_walk_hours_quantiles(activity.table)
 
 
+def check_survey_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.check_survey_links(read_survey_tables(spark, data_dir))
+
+
 def quarantine_orphan_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan stage rows are written to a quarantine table; returns their counts per year."""
     extract = _read_stage_extract(read_table(spark, data_dir, "stages"))
@@ -397,19 +405,19 @@ def project_donated_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- pipelines -------------------------------------------------------------------
 
-def build_trip_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip baseline, written to a fresh table and read back."""
+def build_trip_baseline(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The trip baseline, written to ``out/trip_baseline``, replacing any earlier one, and read back."""
     _, baseline = _baseline(spark, data_dir)
-    return write_and_read_back(spark, baseline, f"{new_work_dir(spark, 'trip_baseline')}/trip_baseline")
+    return write_and_read_back(spark, baseline, f"{out or new_work_dir(spark, 'trip_baseline')}/trip_baseline")
 
 
 def harmonise_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _donors(spark, data_dir)
 
 
-def build_person_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_person_activity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     activity = _activity(spark, data_dir)
-    return write_and_read_back(spark, activity.table, f"{new_work_dir(spark, 'person_activity')}/person_activity")
+    return write_and_read_back(spark, activity.table, f"{out or new_work_dir(spark, 'person_activity')}/person_activity")
 
 
 def activity_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,11 +430,12 @@ def list_persons_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read_back(spark, activity.without_trips, path)
 
 
-def fuse_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fused table, written and read back; coverage is reported by report_match_coverage."""
-    work = new_work_dir(spark, "fusion")
+def fuse_surveys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The fused table, written and read back; who is unmatched after each tier is written to ``out/match_coverage``."""
+    work = out or new_work_dir(spark, "fusion")
     activity = _written_activity(spark, data_dir, work)
     result = fusion.fuse_surveys(activity, _donors(spark, data_dir), CONFIG.seed, CONFIG)
+    write_table(result.coverage, f"{work}/match_coverage")
     return write_and_read_back(spark, result.fused, f"{work}/fused_persons")
 
 

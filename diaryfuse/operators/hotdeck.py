@@ -62,24 +62,17 @@ class DrawSettings:
     """Sizes that shape the work, not the result.
 
     ``donors_per_block`` bounds the rows summed in one running-sum window;
-    ``recipients_per_bucket`` bounds the recipients handled per bucket;
-    ``broadcast_cells`` states that the cell tables are small (true when the
-    match keys are codebook categories, whose combinations are bounded).
+    ``recipients_per_bucket`` bounds the recipients handled per bucket.
     """
 
     donors_per_block: int = 200_000
     recipients_per_bucket: int = 1024
-    broadcast_cells: bool = True
 
 
 def _known(keys: Sequence[str]) -> str:
     return " AND ".join(f"{_q(k)} IS NOT NULL" for k in keys) or "TRUE"
 
 
-def _maybe_broadcast(df: DataFrame, yes: bool) -> DataFrame:
-    return F.broadcast(df) if yes else df
-
-
 def _decimal_weight(weight_col: str) -> str:
     return f"greatest(CAST({_q(weight_col)} AS {WEIGHT_TYPE}), {_MIN_WEIGHT})"
 
@@ -121,7 +114,7 @@ def donor_intervals(donors: DataFrame, keys: Sequence[str], weight_col: str, cel
     d = d.withColumn("_ord", F.expr(f"shiftrightunsigned(xxhash64({tie}, _rowhash), 1)"))
     blocks = cells.selectExpr(*keys, "_total",
                               f"CAST(greatest(1, ceil(_donors / {int(settings.donors_per_block)})) AS BIGINT) AS _blocks")
-    d = d.join(_maybe_broadcast(blocks, settings.broadcast_cells), list(keys))
+    d = d.join(blocks, list(keys))
     d = d.withColumn("_blk", F.expr(f"least(CAST(floor(_ord / {float(1 << 63)}D * _blocks) AS BIGINT), _blocks - 1)"))
     part = ", ".join(_q(k) for k in keys)
     block_offsets = (d.groupBy(*keys, "_blk").agg(F.expr("sum(_w) AS _bw"))
@@ -166,7 +159,7 @@ def draw_donors(recipients: DataFrame, donors: DataFrame, recipient_keys: Sequen
     if cells is None:
         cells = cell_table(donor_cells(dn, keys, weight_col), r.groupBy(*keys).agg(F.expr("count(1) AS _recipients")),
                            keys, settings)
-    cell_k = _maybe_broadcast(cells.select(*keys, "_k"), settings.broadcast_cells)
+    cell_k = cells.select(*keys, "_k")
 
     d = donor_intervals(dn, keys, weight_col, cells.drop("_k"), tie_cols, settings).join(cell_k, keys)
     tie_struct = f"struct(_ord, {', '.join(_q(c) for c in tie_cols)}, _rowhash)"

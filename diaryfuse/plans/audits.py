@@ -47,3 +47,29 @@ def approx_walk_hours_quantiles(person_activity: DataFrame, accuracy: int = 10_0
             .agg(F.expr("count(1) AS people"),
                  F.expr(f"percentile_approx(WalkTime_h, array(0.5, 0.9), {int(accuracy)}) AS _q"))
             .selectExpr("HHoldGOR_B02ID", "people", "_q[0] AS p50", "_q[1] AS p90"))
+
+
+SURVEY_LINKS = (
+    ("individuals", "households", "HouseholdID"), ("diary_days", "individuals", "IndividualID"),
+    ("trips", "diary_days", "DayID"), ("trips", "individuals", "IndividualID"), ("trips", "households", "HouseholdID"),
+    ("stages", "trips", "TripID"),
+)
+
+
+def check_survey_links(tables: SurveyTables) -> DataFrame:
+    """Per link between the diary tables: child rows, null keys, and rows and distinct keys without a parent.
+
+    Child rows are counted per key before they meet the parents, so a key with very many rows moves as one.
+    """
+    checks = []
+    for child, parent, key in SURVEY_LINKS:
+        counted = getattr(tables, child).groupBy(key).agg(F.expr("count(1) AS _rows"))
+        parents = getattr(tables, parent).selectExpr(f"{key} AS _parent").distinct()
+        orphan = f"{key} IS NOT NULL AND _parent IS NULL"
+        checks.append(counted.join(parents, F.col(key) == F.col("_parent"), "left").agg(
+            F.expr("coalesce(sum(_rows), 0) AS row_count"),
+            F.expr(f"coalesce(sum(CASE WHEN {key} IS NULL THEN _rows END), 0) AS null_keys"),
+            F.expr(f"coalesce(sum(CASE WHEN {orphan} THEN _rows END), 0) AS orphan_rows"),
+            F.expr(f"count_if({orphan}) AS missing_parents")).selectExpr(
+            f"'{child}' AS child_table", f"'{parent}' AS parent_table", f"'{key}' AS key_column", "*"))
+    return reduce(DataFrame.unionByName, checks)

@@ -49,3 +49,19 @@ per_column AS (
 )
 SELECT column_name, CAST(missing AS BIGINT) AS missing FROM per_column
 UNION ALL SELECT 'ALL', CAST(SUM(missing) AS BIGINT) FROM per_column"""
+
+
+
+def _link_sql(child: str, parent: str, key: str) -> str:
+    orphan = f"{key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)"
+    return f"""
+SELECT '{child}' AS child_table, '{parent}' AS parent_table, '{key}' AS key_column, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE {key} IS NULL) AS null_keys, COUNT(*) FILTER (WHERE {orphan}) AS orphan_rows,
+       COUNT(DISTINCT {key}) FILTER (WHERE {orphan}) AS missing_parents
+FROM {child}"""
+
+
+SURVEY_LINKS_SQL = " UNION ALL ".join([
+    _link_sql("individuals", "households", "HouseholdID"), _link_sql("diary_days", "individuals", "IndividualID"),
+    _link_sql("trips", "diary_days", "DayID"), _link_sql("trips", "individuals", "IndividualID"),
+    _link_sql("trips", "households", "HouseholdID"), _link_sql("stages", "trips", "TripID")])

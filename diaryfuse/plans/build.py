@@ -1,19 +1,14 @@
 """The end-to-end survey build: four output tables from the raw survey tables.
 
-Each output is written, then read back, and later steps start from the
-files: the baseline feeds three consumers without being recomputed, and the
+Each output is written, replacing an earlier one, then read back, and later steps start from
+the files: the baseline feeds three consumers without being recomputed, and the
 lineage of each step is cut. Every step is deterministic (the hot deck is
 seeded by a hash), so a build stopped part way and started again with the same
-arguments produces the same tables. A table counts as final only when its
-write job has committed (``_SUCCESS``); a step whose table is complete and
-whose recorded parameters match is not redone.
+arguments and input produces the same tables. The match coverage is written beside them.
 """
 
 from __future__ import annotations
 
-import json
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,47 +18,28 @@ from diaryfuse.plans.donors import harmonise_donors
 from diaryfuse.plans.fusion import fuse_surveys
 from diaryfuse.plans.persons import build_person_activity, persons_without_trips
 from diaryfuse.plans.trips import build_trip_baseline
-from diaryfuse.sources.sinks import is_complete, read_table_at, write_table
+from diaryfuse.sources.sinks import read_table_at, write_and_read_back
 from diaryfuse.sources.tables import read_survey_tables
 
-log = logging.getLogger(__name__)
-
 OUTPUT_TABLES = ("trip_baseline", "person_activity", "persons_without_trips", "fused_persons")
 
 
-def _step_done(spark: SparkSession, out: str, name: str, params: str) -> bool:
-    marker = f"{out}/_steps/{name}"
-    if not (is_complete(spark, f"{out}/{name}") and is_complete(spark, marker)):
-        return False
-    return spark.read.json(marker).first()["params"] == params
-
-
-def _run_step(spark: SparkSession, out: str, name: str, params: str, make) -> DataFrame:
-    path = f"{out}/{name}"
-    if not _step_done(spark, out, name, params):
-        write_table(make(), path)
-        spark.createDataFrame([(params,)], "params string").coalesce(1).write.mode("overwrite").json(
-            f"{out}/_steps/{name}")
-    return read_table_at(spark, path)
-
-
 def run_survey_build(spark: SparkSession, data_dir: str, out: str, seed: int | None = None,
                      config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Write the four outputs below ``out``; return ``(table_name, row_count)`` per table."""
+    """Write the four outputs and ``match_coverage`` below ``out``; return ``(table_name, row_count)`` of the four."""
     seed = config.seed if seed is None else seed
-    params = json.dumps({"data_dir": data_dir, "seed": seed, "config": repr(config)}, sort_keys=True)
     tables = read_survey_tables(spark, data_dir)
     cohort = load_survey_cohort(tables, config)
 
-    baseline = _run_step(spark, out, "trip_baseline", params, lambda: build_trip_baseline(cohort, config))
-    activity = _run_step(spark, out, "person_activity", params,
-                         lambda: build_person_activity(cohort, baseline, config).table)
-    _run_step(spark, out, "persons_without_trips", params, lambda: persons_without_trips(activity, baseline))
-    donors = harmonise_donors(tables.activity_respondents, config)
-    fusion = fuse_surveys(activity, donors, seed, config)
-    _run_step(spark, out, "fused_persons", params, lambda: fusion.fused)
-    for row in fusion.coverage.collect():
-        log.info("recipients unmatched after tier %d: %d of %d", row.tier, row.unmatched, row.recipients)
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        return write_and_read_back(spark, df, f"{out}/{name}")
+
+    baseline = saved(build_trip_baseline(cohort, config), "trip_baseline")
+    activity = saved(build_person_activity(cohort, baseline, config).table, "person_activity")
+    saved(persons_without_trips(activity, baseline), "persons_without_trips")
+    fusion = fuse_surveys(activity, harmonise_donors(tables.activity_respondents, config), seed, config)
+    saved(fusion.fused, "fused_persons")
+    saved(fusion.coverage, "match_coverage")
 
     counts = None
     for name in OUTPUT_TABLES:

@@ -8,12 +8,13 @@ donor of its cell with probability weight / cell total.
 
 The match cells are combinations of codebook categories (age band, sex,
 region, ethnicity, walking bin, cycling flag), so cell tables have at most a
-few thousand rows whatever the data size; they are broadcast.
+few thousand rows whatever the data size. They are written once and read back,
+so Spark knows their size and chooses the join.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from diaryfuse.config import DEFAULT_CONFIG, MatchTier, SurveyConfig
 from diaryfuse.operators.hotdeck import (
     DrawSettings, cell_table, donor_cells, draw_donors, fingerprint_sql, match_candidates, seed_sql,
-    uniform_hash_sql, unmatched_recipients, weighted_pick_per_group,
+    uniform_hash_sql, unmatched_recipients,
 )
 from diaryfuse.schemas import DONATED_COLUMNS, FUSED_COLUMNS, RECIPIENT_OUTPUT_COLUMNS
+from diaryfuse.session import new_work_dir
+from diaryfuse.sources.sinks import write_and_read_back
 
 PAIR_COLUMNS = ["IndividualID", "id", "weightla_truepop"]
 DONATED_VALUE_COLUMNS = ["id", "weightla_truepop", "mets_sport_wk", "walkAPS", "cycleAPS", "IndividualID",
@@ -102,17 +105,10 @@ def _stacked_cells(config: SurveyConfig) -> tuple[list[str], dict[int, dict[str,
     return ["_tier"] + [f"_k{i}" for i in range(len(names))], per_tier
 
 
-# Cell tables are collected to the driver only below this size; the match keys
-# are codebook categories, so the stacked cells number at most a few thousand.
-MAX_COLLECTED_CELLS = 100_000
-
-
-def _small_table(df: DataFrame, limit: int = MAX_COLLECTED_CELLS) -> DataFrame | None:
-    """``df`` as a local table if it has at most ``limit`` rows, else None (checked, never truncated)."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
+def _written_cells(df: DataFrame) -> DataFrame:
+    """A table of match cells, computed once: read back, its size is known, and Spark decides how to join it."""
+    spark = df.sparkSession
+    return write_and_read_back(spark, df, f"{new_work_dir(spark, 'match_cells')}/cells")
 
 
 def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: SurveyConfig,
@@ -122,8 +118,7 @@ def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: Survey
     Donors are listed once per tier (one scan, ``explode``), recipients once, in
     the first tier whose cell has a donor; one pass then serves every tier. The
     per-cell tables (donor counts and weight totals, recipient counts) are
-    computed once and, being bounded by the codebook, kept as small local
-    tables that every join broadcasts.
+    computed once and read back by every join.
     """
     base = _recipient_frame(recipients, config) if draw_col is None else recipients
     names = _cell_keys(config)
@@ -138,28 +133,18 @@ def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: Survey
     tiers = ", ".join(str(t) for t in per_tier)
     dk = (eligible_donors(donors, config).selectExpr("*", f"explode(array({tiers})) AS _tier")
           .selectExpr(*[c for c in donors.columns], "_tier", *[key_sql("d", i, n) for i, n in enumerate(names)]))
-    stacked = _small_table(donor_cells(dk, cell_cols, config.weight_column))
-    if stacked is None:
-        r = recipients_by_tier(base, donors, config)
-        cells = None
-    else:
-        r = base
-        whens = []
-        for tier in sorted(config.tiers, key=lambda t: t.tier):
-            flag = f"_in_tier{tier.tier}"
-            found = stacked.where(f"_tier = {tier.tier}").selectExpr(
-                *[f"_k{names.index(k)} AS {k}" for k in tier.recipient_keys], f"TRUE AS {flag}")
-            r = r.join(F.broadcast(found), tier.recipient_keys, "left")
-            whens.append(f"WHEN {flag} THEN {tier.tier}")
-        r = r.withColumn("_tier", F.expr(f"CASE {' '.join(whens)} END")).drop(*[f"_in_tier{t}" for t in per_tier])
+    stacked = _written_cells(donor_cells(dk, cell_cols, config.weight_column))
+    r, whens = base, []
+    for tier in sorted(config.tiers, key=lambda t: t.tier):
+        flag = f"_in_tier{tier.tier}"
+        found = stacked.where(f"_tier = {tier.tier}").selectExpr(
+            *[f"_k{names.index(k)} AS {k}" for k in tier.recipient_keys], f"TRUE AS {flag}")
+        r = r.join(found, tier.recipient_keys, "left")
+        whens.append(f"WHEN {flag} THEN {tier.tier}")
+    r = r.withColumn("_tier", F.expr(f"CASE {' '.join(whens)} END")).drop(*[f"_in_tier{t}" for t in per_tier])
     rk = r.where("_tier IS NOT NULL").selectExpr("*", *[key_sql("r", i, n) for i, n in enumerate(names)])
-    if stacked is not None:
-        counts = _small_table(rk.groupBy(*cell_cols).agg(F.expr("count(1) AS _recipients")))
-        cells = None if counts is None else _small_table(cell_table(stacked, counts, cell_cols, settings))
-    if cells is None:
-        # The cell tables were measured too large to collect: no forced broadcast, the joins stay
-        # shuffle joins unless adaptive execution finds a side small.
-        settings = replace(settings, broadcast_cells=False)
+    counts = rk.groupBy(*cell_cols).agg(F.expr("count(1) AS _recipients"))
+    cells = _written_cells(cell_table(stacked, counts, cell_cols, settings))
     picks = draw_donors(
         rk, dk, cell_cols, cell_cols, config.weight_column, seed, recipient_id="IndividualID",
         donor_values=DONATED_COLUMNS, tie_cols=["id"], stream=0, draw_col=draw_col, settings=settings,
@@ -194,14 +179,6 @@ def fuse_surveys(recipients: DataFrame, donors: DataFrame, seed: int | None = No
     return FusionResult(fused=fused, coverage=match_coverage(tiered, config))
 
 
-def union_match_tiers(*tier_picks: DataFrame) -> DataFrame:
-    """Stack the picks of the tiers (which share no recipient) into one table."""
-    out = tier_picks[0]
-    for p in tier_picks[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def tier_picks(recipients: DataFrame, donors: DataFrame, seed: int | None = None,
                config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """``IndividualID``, picked donor ``id`` and ``match_tier`` for every matched recipient."""
@@ -258,36 +235,12 @@ def unmatched_after_tier_one(recipients: DataFrame, donors: DataFrame,
                                 t1.recipient_keys, t1.donor_keys, config.weight_column).selectExpr("IndividualID")
 
 
-def pick_from_candidates(pairs: DataFrame, seed: int | None = None, config: SurveyConfig = DEFAULT_CONFIG,
-                         stream: int = 1) -> DataFrame:
-    """One pair per recipient, drawn in proportion to donor weight (positive weights only)."""
-    seed = config.seed if seed is None else seed
-    return weighted_pick_per_group(pairs, "IndividualID", config.weight_column, seed, ["id"], stream)
-
-
 def pick_tier_one_donor(recipients: DataFrame, donors: DataFrame, seed: int | None = None,
                         config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One tier-1 candidate per recipient, as :func:`pick_from_candidates` would keep, without listing the pairs.
-
-    Each recipient with a positive-weight donor in its tier-1 cell gets one of
-    them with probability weight / cell total, independently of the others;
-    the draw works on cumulative-weight intervals, so its cost grows with
-    recipients plus donors, not with their product.
-    """
+    """The tier-1 picks of the fusion: one candidate per recipient, without listing the pairs."""
     seed = config.seed if seed is None else seed
-    t1 = _tier(config, 1)
-    keys = t1.recipient_keys
-    base = _recipient_frame(recipients, config)
-    eligible = eligible_donors(donors, config)
-    renamed = eligible.selectExpr(*[f"{b} AS {a}" for a, b in t1.keys], config.weight_column)
-    counts = base.where(_keys_known(keys)).groupBy(*keys).agg(F.expr("count(1) AS _recipients"))
-    cells = _small_table(cell_table(donor_cells(renamed, keys, config.weight_column), counts, keys))
-    # Broadcast the cell table only when it was measured small; otherwise every join stays a shuffle join.
-    settings = DrawSettings(broadcast_cells=cells is not None)
-    picked = draw_donors(base, eligible, keys, t1.donor_keys, config.weight_column, seed,
-                         recipient_id="IndividualID", donor_values=DONATED_COLUMNS, tie_cols=["id"], stream=1,
-                         settings=settings, cells=cells)
-    return picked.selectExpr(*PAIR_COLUMNS)
+    picks, _ = _tiered_draws(recipients, donors, seed, config, None, DrawSettings())
+    return picks.where("match_tier = 1").selectExpr(*PAIR_COLUMNS)
 
 
 def project_donated_values(pairs: DataFrame) -> DataFrame:
@@ -373,7 +326,8 @@ def fusion_holdout_check(donors: DataFrame, share: float = 0.2, seed: int | None
     recipient keys; the same tiered weighted draw gives each one a donor
     from the remaining respondents. Per donated value: respondents held
     out and matched, pairs where both values are known, the true and
-    donated means, mean absolute error and correlation. A matching that
+    donated means, mean absolute error and correlation (null where a side
+    does not vary). A matching that
     carries information gives a correlation above zero; values that
     depend only on the match cell are recovered exactly.
     """
@@ -386,17 +340,18 @@ def fusion_holdout_check(donors: DataFrame, share: float = 0.2, seed: int | None
         "IndividualID", *[f"{d} AS {r}" for d, r in as_recipient.items()],
         "CAST(NULL AS BIGINT) AS WalkTime", "CAST(NULL AS BIGINT) AS CycleTime")
     picks, _ = _tiered_draws(recipients, pool, seed, config, None, DrawSettings())
-    donated = donated_values(picks).selectExpr("IndividualID", *BALANCE_VALUES)
+    donated = donated_values(picks).selectExpr("IndividualID", "TRUE AS _picked", *BALANCE_VALUES)
     both = truth.join(donated, "IndividualID", "left")
     stats = [F.expr("count(1) AS held_out")]
     for v in BALANCE_VALUES:
         known = f"true_{v} IS NOT NULL AND {v} IS NOT NULL"
-        stats += [F.expr(f"count({v}) AS _matched_{v}"),
+        own, given = f"CASE WHEN {known} THEN true_{v} END", f"CASE WHEN {known} THEN {v} END"
+        stats += [F.expr(f"count(_picked) AS _matched_{v}"),
                   F.expr(f"count_if({known}) AS _compared_{v}"),
                   F.expr(f"avg(CASE WHEN {known} THEN true_{v} END) AS _true_{v}"),
                   F.expr(f"avg(CASE WHEN {known} THEN {v} END) AS _donated_{v}"),
                   F.expr(f"avg(CASE WHEN {known} THEN abs({v} - true_{v}) END) AS _mae_{v}"),
-                  F.expr(f"corr(CASE WHEN {known} THEN true_{v} END, CASE WHEN {known} THEN {v} END) AS _corr_{v}")]
+                  F.expr(f"covar_pop({own}, {given}) / nullif(stddev_pop({own}) * stddev_pop({given}), 0D) AS _corr_{v}")]
     one_row = both.agg(*stats)
     rows = [f"struct('{v}' AS value_name, held_out, _matched_{v} AS matched, _compared_{v} AS compared, "
             f"_true_{v} AS mean_true, _donated_{v} AS mean_donated, _mae_{v} AS mean_abs_error, "

@@ -107,7 +107,7 @@ def activity_by_age_sex(person_activity: DataFrame, config: SurveyConfig = DEFAU
     ``agesex`` is the baseline's age-group and sex label. Means are taken
     from the whole-minute totals (each person counts once) and given in
     hours; ``regular_cyclists`` counts the regular-cyclist flag, and the
-    share is over people whose flag is known; ``inactive`` counts people
+    share is over people whose flag is known (null if there are none); ``inactive`` counts people
     with no walking and no cycling minutes. One aggregate, combined
     map-side, whose output is bounded by regions times labels.
     """
@@ -120,5 +120,5 @@ def activity_by_age_sex(person_activity: DataFrame, config: SurveyConfig = DEFAU
             .agg(F.expr("count(1) AS people"), *means,
                  F.expr("count_if(BicycleFreq_B01ID = 1) AS regular_cyclists"),
                  F.expr("CAST(count_if(BicycleFreq_B01ID = 1) AS DOUBLE) / "
-                        "CAST(count(BicycleFreq_B01ID) AS DOUBLE) AS regular_cyclist_share"),
+                        "nullif(CAST(count(BicycleFreq_B01ID) AS DOUBLE), 0D) AS regular_cyclist_share"),
                  F.expr("count_if(WalkTime = 0 AND CycleTime = 0) AS inactive")))

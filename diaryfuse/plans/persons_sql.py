@@ -82,7 +82,7 @@ SELECT HHoldGOR_B02ID,
   CAST(SUM(utilWalkTime) AS DOUBLE) / CAST(COUNT(*) * 60 AS DOUBLE) AS mean_util_walk_h,
   CAST(SUM(CycleTime) AS DOUBLE) / CAST(COUNT(*) * 60 AS DOUBLE) AS mean_cycle_h,
   COUNT(*) FILTER (WHERE BicycleFreq_B01ID = 1) AS regular_cyclists,
-  CAST(COUNT(*) FILTER (WHERE BicycleFreq_B01ID = 1) AS DOUBLE) / CAST(COUNT(BicycleFreq_B01ID) AS DOUBLE)
+  CAST(COUNT(*) FILTER (WHERE BicycleFreq_B01ID = 1) AS DOUBLE) / NULLIF(CAST(COUNT(BicycleFreq_B01ID) AS DOUBLE), 0)
     AS regular_cyclist_share,
   COUNT(*) FILTER (WHERE WalkTime = 0 AND CycleTime = 0) AS inactive
 FROM activity GROUP BY ALL"""

@@ -24,7 +24,9 @@ from diaryfuse.functions.columns import bin_sql
 from diaryfuse.plans.cohort import SurveyCohort, filter_diary_adults, filter_regions, filter_survey_years
 from diaryfuse.plans.persons import attach_region
 
-EXACT_WEIGHT = "DECIMAL(18,9)"
+# Together 38 digits, so their product is exact.
+EXACT_WEIGHT = "DECIMAL(21,9)"
+EXACT_FACTOR = "DECIMAL(16,9)"
 RATE_COLUMNS = ["HHoldGOR_B02ID", "MainMode_B03ID", "trips", "weighted_trips", "weighted_miles", "people",
                 "weighted_people", "trips_per_person_week", "miles_per_person_week"]
 
@@ -74,8 +76,8 @@ def trip_rates(cohort: SurveyCohort, by: str, config: SurveyConfig = DEFAULT_CON
     trip_counts = (diarist_trips(cohort, people, [by])
                    .groupBy("HHoldGOR_B02ID", by)
                    .agg(F.expr("count(1) AS trips"),
-                        F.expr(f"sum(CAST(W5 AS {EXACT_WEIGHT}) * CAST(JJXSC AS {EXACT_WEIGHT})) AS _weighted_trips"),
-                        F.expr(f"sum(CAST(W5 AS {EXACT_WEIGHT}) * CAST(JD AS {EXACT_WEIGHT})) AS _weighted_miles")))
+                        F.expr(f"sum(CAST(W5 AS {EXACT_WEIGHT}) * CAST(JJXSC AS {EXACT_FACTOR})) AS _weighted_trips"),
+                        F.expr(f"sum(CAST(W5 AS {EXACT_WEIGHT}) * CAST(JD AS {EXACT_FACTOR})) AS _weighted_miles")))
     return trip_counts.join(weighted_people_by_region(people), "HHoldGOR_B02ID", "inner").selectExpr(
         "HHoldGOR_B02ID", by, "trips",
         "CAST(_weighted_trips AS DOUBLE) AS weighted_trips", "CAST(_weighted_miles AS DOUBLE) AS weighted_miles",
@@ -106,7 +108,7 @@ def mode_share_by_distance(cohort: SurveyCohort, config: SurveyConfig = DEFAULT_
     band = bin_sql("TripDisIncSW", config.trip_distance_bins)
     by_mode = (diarist_trips(cohort, diarist_people(cohort, config))
                .selectExpr(f"{band} AS distance_band", "MainMode_B03ID",
-                           f"CAST(W5 AS {EXACT_WEIGHT}) * CAST(JJXSC AS {EXACT_WEIGHT}) AS _w")
+                           f"CAST(W5 AS {EXACT_WEIGHT}) * CAST(JJXSC AS {EXACT_FACTOR}) AS _w")
                .groupBy("distance_band", "MainMode_B03ID")
                .agg(F.expr("count(1) AS trips"), F.expr("sum(_w) AS _weighted_trips")))
     totals = by_mode.groupBy("distance_band").agg(F.expr("sum(_weighted_trips) AS _band_trips"))

@@ -23,6 +23,11 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose write job committed."""
     p, fs = _hadoop_path(spark, path)

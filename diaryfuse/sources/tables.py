@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from diaryfuse.schemas import INPUT_SCHEMAS
+from diaryfuse.sources.sinks import exists
+from diaryfuse.sources.text import read_survey_table
 
 # Tables whose floating NaN is read as a missing value: the donor survey's
 # measures feed bins, flags and weights, where NaN would sort above every number.
@@ -51,7 +53,10 @@ def conform(df: DataFrame, schema: T.StructType, nan_as_missing: bool = False) -
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, conformed to its declared schema."""
+    """One input table, conformed to its declared schema: ``<name>.tab``, tab-separated, if there is one, else Parquet."""
+    delivered = f"{data_dir.rstrip('/')}/{name}.tab"
+    if exists(spark, delivered):
+        return read_survey_table(spark, delivered, INPUT_SCHEMAS[name])
     return conform(spark.read.parquet(table_path(data_dir, name)), INPUT_SCHEMAS[name], name in NAN_AS_MISSING)
 
 

@@ -17,8 +17,8 @@ def read_survey_table(spark: SparkSession, path: str, schema: T.StructType | Non
                       sep: str = "\t") -> DataFrame:
     """Read a delimited file with a header.
 
-    With ``schema``, every declared column is looked up by name and cast from
-    trimmed text (empty, blank and ``NA`` give NULL; text that does not parse
+    With ``schema``, every declared column is looked up by name (a missing one is an
+    error) and cast from trimmed text (empty, blank and ``NA`` give NULL; text that does not parse
     gives NULL). Without one, types are inferred.
     """
     reader = spark.read.option("header", True).option("sep", sep)
@@ -31,9 +31,10 @@ def read_survey_table(spark: SparkSession, path: str, schema: T.StructType | Non
         src = present.get(f.name.lower())
         kind = f.dataType.simpleString()
         if src is None:
-            cols.append(f"CAST(NULL AS {kind}) AS `{f.name}`")
-            continue
+            raise ValueError(f"{path} lacks column {f.name}")
         raw = f"`{src}`"
         value = raw if isinstance(f.dataType, T.StringType) else f"try_cast(trim({raw}) AS {kind})"
+        if isinstance(f.dataType, T.IntegralType):  # some releases write codes as 7.0
+            value = f"try_cast(regexp_replace(trim({raw}), '[.]0+$', '') AS {kind})"
         cols.append(f"CASE WHEN NOT {is_missing_text_sql(src)} THEN {value} END AS `{f.name}`")
     return text.selectExpr(*cols)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from diaryfuse.config import DEFAULT_CONFIG, SurveyConfig
 from diaryfuse.plans.stages import six_total_aggregates
 from diaryfuse.schemas import STAGES_RAW
+from diaryfuse.sources.sinks import exists
 from diaryfuse.sources.stage_extract import RAW_COLUMNS, parsed_stage_sql, read_stage_extract
 
 
@@ -37,9 +38,15 @@ def read_stage_files(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
+def distinct_rows(raw_stream: DataFrame) -> DataFrame:
+    """Each delivered row once; the stream's state holds a 256-bit hash of a row, not its columns."""
+    row = F.sha2(F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    return raw_stream.select(*RAW_COLUMNS, F.unhex(row).alias("_row")).dropDuplicates(["_row"]).drop("_row")
+
+
 def distinct_typed_stages(raw_stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed distinct stages, distinct rows with unreadable distance or time)."""
-    distinct = raw_stream.selectExpr(*RAW_COLUMNS).dropDuplicates()
+    distinct = distinct_rows(raw_stream)
     cols, unreadable = parsed_stage_sql()
     return distinct.selectExpr(*cols), distinct.where(unreadable)
 
@@ -59,15 +66,10 @@ def _write_extract_batch(out: str):
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_ingested(spark: SparkSession, out: str, table: str, schema) -> DataFrame:
     """``stages`` or ``quarantine`` as ingested so far (all batches), with ``schema``'s columns."""
     path = f"{out}/{table}"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*schema.fieldNames())
 
@@ -83,7 +85,7 @@ def ingest_stage_stream(spark: SparkSession, source: str, out: str, max_files_pe
     as read back is returned.
     """
     raw = read_stage_files(spark, source, max_files_per_trigger)
-    distinct = raw.selectExpr(*RAW_COLUMNS).dropDuplicates()
+    distinct = distinct_rows(raw)
     cols, _ = parsed_stage_sql()
     trigger = {"availableNow": True} if run_to_end else {"processingTime": "1 minute"}
     q = (distinct.writeStream.foreachBatch(_write_extract_batch(out))
@@ -102,7 +104,7 @@ def _write_updates(out: str):
 
 def read_latest_totals(spark: SparkSession, out: str, schema=None) -> DataFrame:
     """The current totals: for each trip, its row from the latest batch that updated it."""
-    if not _exists(spark, f"{out}/updates"):
+    if not exists(spark, f"{out}/updates"):
         if schema is None:
             raise FileNotFoundError(f"no totals written under {out}")
         return spark.createDataFrame([], schema)

@@ -32,3 +32,21 @@ def test_other_seed_other_donors_same_people(spark, data_root, scratch):
     fb = spark.read.parquet(f"{scratch}/b/fused_persons")
     assert sorted(r.IndividualID for r in fa.collect()) == sorted(r.IndividualID for r in fb.collect())
     assert rows_of_spark(fa.select("IndividualID", "match_tier")) == rows_of_spark(fb.select("IndividualID", "match_tier"))
+
+
+def test_a_later_build_replaces_the_tables(spark, data_root, scratch):
+    source, data, out = f"{data_root}/sf0.001", f"{scratch}/data", f"{scratch}/build"
+    names = ("households", "individuals", "diary_days", "trips", "stages", "activity_respondents")
+    for name in names:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    run_survey_build(spark, data, out, seed=1)
+    first = rows_of_spark(spark.read.parquet(f"{out}/fused_persons"))
+    people = spark.read.parquet(f"{source}/individuals.parquet")
+    people.where("IndividualID % 2 = 0").write.mode("overwrite").parquet(f"{data}/individuals.parquet")
+    run_survey_build(spark, data, out, seed=2)
+    run_survey_build(spark, data, f"{scratch}/fresh", seed=2)
+    second = rows_of_spark(spark.read.parquet(f"{out}/fused_persons"))
+    assert 0 < len(second) < len(first)
+    assert second == rows_of_spark(spark.read.parquet(f"{scratch}/fresh/fused_persons"))
+    coverage = {r.tier: r.recipients for r in spark.read.parquet(f"{out}/match_coverage").collect()}
+    assert coverage == dict.fromkeys((1, 2), spark.read.parquet(f"{out}/person_activity").count())

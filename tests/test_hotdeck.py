@@ -124,15 +124,27 @@ def test_chunked_pairs_equal_a_plain_join(spark):
     assert chunked.count() == 61 * 36 + 1
 
 
-def test_fusion_without_collected_cells_gives_the_same_picks(spark, data_root, monkeypatch):
+def test_fusion_without_broadcasts_gives_the_same_picks(spark, data_root):
     from diaryfuse import jobs
     from diaryfuse.plans import fusion
 
     data_dir = f"{data_root}/odd"
     activity = jobs._written_activity(spark, data_dir, jobs.new_work_dir(spark, "fusion_paths"))
     donors = jobs._donors(spark, data_dir)
-    collected = {r.IndividualID: (r.id, r.match_tier) for r in fusion.fuse_surveys(activity, donors, 42).fused.collect()}
-    # As when the cell tables are too large to collect: every join stays distributed.
-    monkeypatch.setattr(fusion, "_small_table", lambda df, limit=0: None)
-    distributed = {r.IndividualID: (r.id, r.match_tier) for r in fusion.fuse_surveys(activity, donors, 42).fused.collect()}
-    assert collected and distributed == collected
+    broadcast = {r.IndividualID: (r.id, r.match_tier) for r in fusion.fuse_surveys(activity, donors, 42).fused.collect()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as when the cell tables are large
+    try:
+        distributed = {r.IndividualID: (r.id, r.match_tier) for r in fusion.fuse_surveys(activity, donors, 42).fused.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert broadcast and distributed == broadcast
+
+
+def test_tier_one_picks_are_those_of_the_fusion(spark, data_root):
+    from diaryfuse import jobs
+
+    data_dir = f"{data_root}/sf0.001"
+    single = {r.IndividualID: r.id for r in jobs.weighted_pick_per_group(spark, data_dir).collect()}
+    stacked = {r.IndividualID: r.id for r in jobs.union_match_tiers(spark, data_dir).where("match_tier = 1").collect()}
+    assert single and single == stacked

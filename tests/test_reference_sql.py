@@ -20,6 +20,7 @@ CASES = {
     "stage_totals_per_trip": stages_sql.STAGE_TOTALS_SQL,
     "attach_stage_totals": stages_sql.FILLED_STAGE_TOTALS_SQL,
     "quarantine_orphan_stages": stages_sql.ORPHAN_STAGE_COUNTS_SQL,
+    "check_survey_links": audits_sql.SURVEY_LINKS_SQL,
     "check_trip_stage_counts": stages_sql.TRIP_STAGE_COUNT_MISMATCHES_SQL,
     "join_trip_context": trips_sql.TRIP_CONTEXT_SQL,
     "flag_cyclists": trips_sql.CYCLIST_FLAGS_SQL,
