@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers; beyond that it starts afresh. About 150 bytes each.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
