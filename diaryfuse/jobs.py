@@ -7,12 +7,17 @@ and return what they read back, so the result stays valid after later runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from diaryfuse.config import DEFAULT_CONFIG
 from diaryfuse.functions import survey
-from diaryfuse.plans import audits, cohort as cohort_plan, donors as donor_plan, fusion, persons, rates, stages, trips
+from diaryfuse.plans import (
+    audits, cohort as cohort_plan, donors as donor_plan, fusion, holdout, persons, rates, stages, trips,
+)
 from diaryfuse.plans.build import run_survey_build as _run_build
+from diaryfuse.schemas import DONOR_VALUE_COLUMNS
 from diaryfuse.session import new_work_dir
 from diaryfuse.sources.donors import read_donor_table as _read_donor_table
 from diaryfuse.sources.sinks import write_and_read_back, write_table
@@ -424,6 +429,11 @@ def activity_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return persons.activity_by_age_sex(_activity(spark, data_dir).table, CONFIG)
 
 
+def active_travel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _tables(spark, data_dir)
+    return persons.active_travel_trend(_activity(spark, data_dir).table, tables.individuals, tables.households)
+
+
 def list_persons_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = _activity(spark, data_dir)
     path = f"{new_work_dir(spark, 'persons_without_trips')}/persons_without_trips"
@@ -439,6 +449,15 @@ def fuse_surveys(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return write_and_read_back(spark, result.fused, f"{work}/fused_persons")
 
 
+def fuse_chosen_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = DONOR_VALUE_COLUMNS,
+                        seed: int | None = None, out: str | None = None) -> DataFrame:
+    """Person activity with the chosen columns of one similar respondent, written and read back."""
+    work = out or new_work_dir(spark, "fusion")
+    donors = donor_plan.harmonise_donors(read_table(spark, data_dir, "activity_respondents"), CONFIG, sports=True)
+    fused = fusion.fuse_chosen_columns(_written_activity(spark, data_dir, work), donors, columns, seed, CONFIG)
+    return write_and_read_back(spark, fused, f"{work}/fused_persons")
+
+
 def fusion_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Donated values of the fused table (written once) against the donor survey, per region and age band."""
     return fusion.fusion_balance(fuse_surveys(spark, data_dir), _donors(spark, data_dir), CONFIG)
@@ -453,6 +472,10 @@ def fusion_holdout_check(spark: SparkSession, data_dir: str, share: float = 0.2)
     return fusion.fusion_holdout_check(donors, share, CONFIG.seed, CONFIG)
 
 
+def fusion_holdout_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holdout.fusion_holdout_by_tier(_donors(spark, data_dir), CONFIG)
+
+
 def repeated_fusion_draws(spark: SparkSession, data_dir: str, draws: int = 20) -> DataFrame:
     activity = _written_activity(spark, data_dir, new_work_dir(spark, "fusion_draws"))
     return fusion.repeated_fusion_draws(activity, _donors(spark, data_dir), draws, CONFIG.seed, CONFIG)

@@ -64,9 +64,3 @@ class RowOrder:
         if all_total_col:
             out = out.withColumnRenamed("_grand_total", all_total_col)
         return out.drop("_part", "_idx", "_offset", "_total", "_grand_total")
-
-
-def number_in_order(df: DataFrame, order_cols: list[str], id_col: str, total_col: str | None = None,
-                    partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` = 1..N following ``order_cols`` ascending (a unique key)."""
-    return RowOrder(df, order_cols, partitions).number(id_col, total_col)

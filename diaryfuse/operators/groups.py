@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 def flag_any_in_group(df: DataFrame, key: str, flag_col: str, out_col: str) -> DataFrame:
     """``out_col`` = 1 on every row whose ``key`` group has a row with ``flag_col`` = 1, else 0.
 
-    Written as an aggregate joined back rather than a window over the group:
-    the aggregate combines map-side, so a group holding a large share of the
-    rows is reduced before the shuffle, and the join back is split by adaptive
-    skew handling instead of running one whole group in one task.
+    A window, so ``df`` is computed once. It is meant for keys whose groups are
+    small by nature, such as a person's trips in one week.
     """
-    per_group = df.groupBy(key).agg(F.expr(f"max(`{flag_col}` = 1) AS _any"))
-    flagged = df.join(per_group, key, "left")
-    return flagged.withColumn(out_col, F.expr("CASE WHEN _any THEN 1 ELSE 0 END")).drop("_any")
+    return df.withColumn(out_col, F.expr(
+        f"CASE WHEN max(`{flag_col}` = 1) OVER (PARTITION BY `{key}`) THEN 1 ELSE 0 END"))

@@ -73,7 +73,8 @@ def _known(keys: Sequence[str]) -> str:
     return " AND ".join(f"{_q(k)} IS NOT NULL" for k in keys) or "TRUE"
 
 
-def _decimal_weight(weight_col: str) -> str:
+def decimal_weight_sql(weight_col: str) -> str:
+    """A positive weight as an exact decimal; one below 1e-18 counts as 1e-18."""
     return f"greatest(CAST({_q(weight_col)} AS {WEIGHT_TYPE}), {_MIN_WEIGHT})"
 
 
@@ -81,19 +82,19 @@ def donor_cells(donors: DataFrame, keys: Sequence[str], weight_col: str) -> Data
     """Per cell: number of positive-weight donors and their exact weight total."""
     return (donors.where(f"{_known(keys)} AND {_q(weight_col)} > 0")
             .groupBy(*keys)
-            .agg(F.expr("count(1) AS _donors"), F.expr(f"sum({_decimal_weight(weight_col)}) AS _total")))
+            .agg(F.expr("count(1) AS _donors"), F.expr(f"sum({decimal_weight_sql(weight_col)}) AS _total")))
 
 
 def cell_table(donor_cells: DataFrame, recipient_counts: DataFrame, keys: Sequence[str],
                settings: DrawSettings = DrawSettings()) -> DataFrame:
-    """Cells with donors: ``_donors``, ``_total`` and ``_k``, the number of buckets of [0, 1).
+    """Cells that have donors and recipients: ``_donors``, ``_total`` and ``_k``, the number of buckets of [0, 1).
 
     ``_k`` grows with the cell's donors and with its recipients (about
     ``recipients_per_bucket`` each), so no bucket holds a large share of a cell.
     """
-    return (donor_cells.join(recipient_counts, list(keys), "left")
+    return (donor_cells.join(recipient_counts, list(keys))
             .selectExpr(*keys, "_donors", "_total",
-                        f"CAST(greatest(_donors, ceil(coalesce(_recipients, 0) / "
+                        f"CAST(greatest(_donors, ceil(_recipients / "
                         f"{int(settings.recipients_per_bucket)}), 1) AS BIGINT) AS _k"))
 
 
@@ -110,7 +111,7 @@ def donor_intervals(donors: DataFrame, keys: Sequence[str], weight_col: str, cel
     """
     d = donors.where(f"{_known(keys)} AND {_q(weight_col)} > 0")
     tie = ", ".join(_q(c) for c in tie_cols)
-    d = d.selectExpr("*", f"{fingerprint_sql(donors.columns)} AS _rowhash", f"{_decimal_weight(weight_col)} AS _w")
+    d = d.selectExpr("*", f"{fingerprint_sql(donors.columns)} AS _rowhash", f"{decimal_weight_sql(weight_col)} AS _w")
     d = d.withColumn("_ord", F.expr(f"shiftrightunsigned(xxhash64({tie}, _rowhash), 1)"))
     blocks = cells.selectExpr(*keys, "_total",
                               f"CAST(greatest(1, ceil(_donors / {int(settings.donors_per_block)})) AS BIGINT) AS _blocks")

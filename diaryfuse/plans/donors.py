@@ -12,9 +12,10 @@ from diaryfuse.functions import survey
 from diaryfuse.schemas import DONOR_COLUMNS, HARMONISED_DONOR_COLUMNS
 
 
-def drop_incomplete_donors(respondents: DataFrame) -> DataFrame:
-    """Respondents with ``id``, ``nonwhite`` and ``age`` known; other gaps stay; ``sports`` left out."""
-    return respondents.where("id IS NOT NULL AND nonwhite IS NOT NULL AND age IS NOT NULL").selectExpr(*DONOR_COLUMNS)
+def drop_incomplete_donors(respondents: DataFrame, sports: bool = False) -> DataFrame:
+    """Respondents with ``id``, ``nonwhite`` and ``age`` known; other gaps stay; ``sports`` only if asked for."""
+    return respondents.where("id IS NOT NULL AND nonwhite IS NOT NULL AND age IS NOT NULL").selectExpr(
+        *DONOR_COLUMNS, *["sports"] * sports)
 
 
 def filter_donor_ages(df: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -23,9 +24,9 @@ def filter_donor_ages(df: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> D
     return df.where(f"age > {int(lo)} AND age < {int(hi)}")
 
 
-def harmonise_donors(respondents: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+def harmonise_donors(respondents: DataFrame, config: SurveyConfig = DEFAULT_CONFIG, sports: bool = False) -> DataFrame:
     """Clean respondents recoded to age band, sex, ethnicity, region, walking bin and cycling flag."""
-    df = filter_donor_ages(drop_incomplete_donors(respondents), config)
+    df = filter_donor_ages(drop_incomplete_donors(respondents, sports), config)
     recoded = {
         "region": survey.recode_region_sql("region", config),
         "male": survey.recode_sex_sql("male", config),
@@ -35,4 +36,5 @@ def harmonise_donors(respondents: DataFrame, config: SurveyConfig = DEFAULT_CONF
         "bin_dur_walk10_all_wk": survey.bin_donor_walking_sql("dur_walk10_all_wk", config),
         "bin_days_cycle_all_wk": survey.flag_donor_cycling_sql("days_cycle_all_wk", config),
     }
-    return df.selectExpr(*[f"{recoded[c]} AS {c}" if c in recoded else c for c in HARMONISED_DONOR_COLUMNS])
+    return df.selectExpr(*[f"{recoded[c]} AS {c}" if c in recoded else c for c in HARMONISED_DONOR_COLUMNS],
+                         *["sports"] * sports)

@@ -14,6 +14,7 @@ so Spark knows their size and chooses the join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from diaryfuse.operators.hotdeck import (
     DrawSettings, cell_table, donor_cells, draw_donors, fingerprint_sql, match_candidates, seed_sql,
     uniform_hash_sql, unmatched_recipients,
 )
-from diaryfuse.schemas import DONATED_COLUMNS, FUSED_COLUMNS, RECIPIENT_OUTPUT_COLUMNS
+from diaryfuse.schemas import DONATED_COLUMNS, DONOR_VALUE_COLUMNS, FUSED_COLUMNS, RECIPIENT_OUTPUT_COLUMNS
 from diaryfuse.session import new_work_dir
 from diaryfuse.sources.sinks import write_and_read_back
 
@@ -111,8 +112,9 @@ def _written_cells(df: DataFrame) -> DataFrame:
     return write_and_read_back(spark, df, f"{new_work_dir(spark, 'match_cells')}/cells")
 
 
-def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: SurveyConfig,
-                  draw_col: str | None, settings: DrawSettings) -> tuple[DataFrame, DataFrame]:
+def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed: int, config: SurveyConfig,
+                  draw_col: str | None = None, settings: DrawSettings = DrawSettings(),
+                  donated: Sequence[str] = DONATED_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """All tiers in one draw: the cell is (tier, keys), a tier's unused keys set to 0.
 
     Donors are listed once per tier (one scan, ``explode``), recipients once, in
@@ -120,7 +122,6 @@ def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: Survey
     per-cell tables (donor counts and weight totals, recipient counts) are
     computed once and read back by every join.
     """
-    base = _recipient_frame(recipients, config) if draw_col is None else recipients
     names = _cell_keys(config)
     cell_cols, per_tier = _stacked_cells(config)
 
@@ -134,7 +135,7 @@ def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: Survey
     dk = (eligible_donors(donors, config).selectExpr("*", f"explode(array({tiers})) AS _tier")
           .selectExpr(*[c for c in donors.columns], "_tier", *[key_sql("d", i, n) for i, n in enumerate(names)]))
     stacked = _written_cells(donor_cells(dk, cell_cols, config.weight_column))
-    r, whens = base, []
+    r, whens = recipients, []
     for tier in sorted(config.tiers, key=lambda t: t.tier):
         flag = f"_in_tier{tier.tier}"
         found = stacked.where(f"_tier = {tier.tier}").selectExpr(
@@ -147,7 +148,7 @@ def _tiered_draws(recipients: DataFrame, donors: DataFrame, seed, config: Survey
     cells = _written_cells(cell_table(stacked, counts, cell_cols, settings))
     picks = draw_donors(
         rk, dk, cell_cols, cell_cols, config.weight_column, seed, recipient_id="IndividualID",
-        donor_values=DONATED_COLUMNS, tie_cols=["id"], stream=0, draw_col=draw_col, settings=settings,
+        donor_values=donated, tie_cols=["id"], stream=0, draw_col=draw_col, settings=settings,
         cells=cells,
     )
     return picks.withColumnRenamed("_tier", "match_tier").drop(*cell_cols[1:]), r
@@ -174,16 +175,31 @@ def fuse_surveys(recipients: DataFrame, donors: DataFrame, seed: int | None = No
     respondents. Same seed, same output, whatever the partitioning.
     """
     seed = config.seed if seed is None else seed
-    picks, tiered = _tiered_draws(recipients, donors, seed, config, None, settings)
+    picks, tiered = _tiered_draws(_recipient_frame(recipients, config), donors, seed, config, settings=settings)
     fused = donated_values(picks).selectExpr(*FUSED_COLUMNS)
     return FusionResult(fused=fused, coverage=match_coverage(tiered, config))
 
 
+def fuse_chosen_columns(recipients: DataFrame, donors: DataFrame, columns: Sequence[str] = DONOR_VALUE_COLUMNS,
+                        seed: int | None = None, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The person activity rows of matched recipients with ``columns`` of the donor row drawn for each.
+
+    Values are the donor's own; nothing is halved. The choice of columns changes neither
+    rows nor picks. A column that ``donors`` lack is an error.
+    """
+    missing = [c for c in columns if c not in donors.columns]
+    if missing:
+        raise ValueError(f"donors lack {', '.join(missing)}")
+    seed = config.seed if seed is None else seed
+    picks, _ = _tiered_draws(recipients, donors, seed, config, donated=list(dict.fromkeys(["id", *columns])))
+    return picks.select(*recipients.columns, "match_tier", *columns)
+
+
 def tier_picks(recipients: DataFrame, donors: DataFrame, seed: int | None = None,
                config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """``IndividualID``, picked donor ``id`` and ``match_tier`` for every matched recipient."""
     seed = config.seed if seed is None else seed
-    picks, _ = _tiered_draws(recipients, donors, seed, config, None, DrawSettings())
+    picks, _ = _tiered_draws(_recipient_frame(recipients, config), donors, seed, config)
     return picks.selectExpr("IndividualID", "id", "match_tier")
 
 
@@ -239,7 +255,7 @@ def pick_tier_one_donor(recipients: DataFrame, donors: DataFrame, seed: int | No
                         config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The tier-1 picks of the fusion: one candidate per recipient, without listing the pairs."""
     seed = config.seed if seed is None else seed
-    picks, _ = _tiered_draws(recipients, donors, seed, config, None, DrawSettings())
+    picks, _ = _tiered_draws(_recipient_frame(recipients, config), donors, seed, config)
     return picks.where("match_tier = 1").selectExpr(*PAIR_COLUMNS)
 
 
@@ -339,7 +355,7 @@ def fusion_holdout_check(donors: DataFrame, share: float = 0.2, seed: int | None
     recipients = held.selectExpr(
         "IndividualID", *[f"{d} AS {r}" for d, r in as_recipient.items()],
         "CAST(NULL AS BIGINT) AS WalkTime", "CAST(NULL AS BIGINT) AS CycleTime")
-    picks, _ = _tiered_draws(recipients, pool, seed, config, None, DrawSettings())
+    picks, _ = _tiered_draws(recipients, pool, seed, config)
     donated = donated_values(picks).selectExpr("IndividualID", "TRUE AS _picked", *BALANCE_VALUES)
     both = truth.join(donated, "IndividualID", "left")
     stats = [F.expr("count(1) AS held_out")]

@@ -80,3 +80,48 @@ SELECT 'trip_baseline' AS table_name, (SELECT COUNT(*) FROM baseline) AS row_cou
 UNION ALL SELECT 'person_activity', (SELECT COUNT(*) FROM activity)
 UNION ALL SELECT 'persons_without_trips', (SELECT COUNT(*) FROM activity_all WHERE NOT has_trips)
 UNION ALL SELECT 'fused_persons', (SELECT COUNT(*) FROM activity) - (SELECT COUNT(*) FROM tier2_left)"""
+
+_SAME_FOUR_KEYS = """r.ageband = d.ageband AND r.male = d.male AND r.region = d.region
+  AND r.bin_dur_walk10_all_wk = d.bin_dur_walk10_all_wk"""
+
+HOLDOUT_BY_TIER_SQL = f"""WITH {DONOR_CTE},
+people AS (
+  SELECT row_number() OVER () AS rid, *, dur_walk10_healthrec_wk / 2 AS walkAPS, dur_cycle_rec_wk AS cycleAPS FROM donors
+),
+pairs AS (
+  SELECT r.rid, d.rid AS did, d.weightla_truepop AS w, COALESCE(r.nonwhite = d.nonwhite
+         AND r.bin_days_cycle_all_wk = d.bin_days_cycle_all_wk, FALSE) AS six_keys
+  FROM people r JOIN people d ON {_SAME_FOUR_KEYS} AND r.id <> d.id AND d.weightla_truepop > 0
+),
+tiers AS (
+  SELECT rid, CASE WHEN bool_or(six_keys) THEN 1 ELSE 2 END AS match_tier,
+         SUM(w) AS all_four, SUM(w) FILTER (WHERE six_keys) AS all_six
+  FROM pairs GROUP BY rid
+),
+long AS (
+  SELECT rid, unnest(['walkAPS', 'cycleAPS', 'mets_sport_wk']) AS value,
+         unnest([walkAPS, cycleAPS, mets_sport_wk]) AS y FROM people
+),
+compared AS (
+  SELECT t.match_tier, r.value, r.y AS own, d.y AS given, p.w / t.all_four AS four,
+         CASE WHEN t.match_tier = 2 THEN p.w / t.all_four WHEN p.six_keys THEN p.w / t.all_six END AS p
+  FROM pairs p JOIN tiers t USING (rid) JOIN long r USING (rid) JOIN long d ON d.rid = p.did AND d.value = r.value
+  WHERE r.y IS NOT NULL AND d.y IS NOT NULL
+),
+means AS (
+  SELECT match_tier, value, SUM(p * own) / SUM(p) AS own_mean, SUM(p * given) / SUM(p) AS donated_mean,
+         SUM(p * abs(given - own)) / SUM(p) AS mean_abs_error, SUM(four * abs(given - own)) / SUM(four) AS four_key_abs_error,
+         max(own) FILTER (WHERE p > 0) > min(own) FILTER (WHERE p > 0)
+           AND max(given) FILTER (WHERE p > 0) > min(given) FILTER (WHERE p > 0) AS varies
+  FROM compared GROUP BY match_tier, value
+),
+correlations AS (
+  SELECT match_tier, value, SUM(p * (own - own_mean) * (given - donated_mean))
+         / SQRT(SUM(p * (own - own_mean) ** 2) * SUM(p * (given - donated_mean) ** 2)) AS corr
+  FROM compared JOIN means USING (match_tier, value) WHERE varies GROUP BY match_tier, value
+)
+SELECT k.match_tier, k.value, (SELECT COUNT(*) FROM tiers t WHERE t.match_tier = k.match_tier) AS respondents,
+       own_mean, donated_mean, mean_abs_error, corr, four_key_abs_error
+FROM (SELECT unnest([1, 1, 1, 2, 2, 2]) AS match_tier,
+             unnest(['walkAPS', 'cycleAPS', 'mets_sport_wk', 'walkAPS', 'cycleAPS', 'mets_sport_wk']) AS value) k
+LEFT JOIN means USING (match_tier, value) LEFT JOIN correlations USING (match_tier, value)"""

@@ -122,3 +122,28 @@ def activity_by_age_sex(person_activity: DataFrame, config: SurveyConfig = DEFAU
                  F.expr("CAST(count_if(BicycleFreq_B01ID = 1) AS DOUBLE) / "
                         "nullif(CAST(count(BicycleFreq_B01ID) AS DOUBLE), 0D) AS regular_cyclist_share"),
                  F.expr("count_if(WalkTime = 0 AND CycleTime = 0) AS inactive")))
+
+
+def active_travel_trend(person_activity: DataFrame, individuals: DataFrame, households: DataFrame) -> DataFrame:
+    """Weighted weekly walking and cycling hours per adult by survey year, with standard errors.
+
+    The sample is drawn in clusters (``PSUID``), whose people resemble each other, so the errors
+    come from the clusters' weighted deviations from the year's mean; a year with one
+    cluster has none. People without a positive weight are left out. People are summed to
+    clusters map-side, so one very large cluster is no burden.
+    """
+    people = (person_activity.select("IndividualID", "HouseholdID", "WalkTime", "CycleTime")
+              .join(individuals.select("IndividualID", "SurveyYear", "W2"), "IndividualID")
+              .join(households.select("HouseholdID", "PSUID"), "HouseholdID")
+              .where("W2 > 0 AND NOT isnan(W2)"))
+    clusters = people.groupBy("SurveyYear", "PSUID").agg(
+        F.expr("count(1) AS people"), F.expr("sum(W2) AS weight"),
+        F.expr("sum(W2 * WalkTime / 60) AS walk"), F.expr("sum(W2 * CycleTime / 60) AS cycle"))
+    # A year has at most as many rows here as the sample has clusters.
+    year = "OVER (PARTITION BY SurveyYear)"
+    deviations = clusters.selectExpr(
+        "*", *[f"{v} - weight * (sum({v}) {year} / sum(weight) {year}) AS {v}_z" for v in ("walk", "cycle")])
+    error = "sqrt(count(1) / nullif(count(1) - 1, 0) * sum({0}_z * {0}_z)) / sum(weight) AS {0}_se"
+    return deviations.groupBy("SurveyYear").agg(
+        F.expr("sum(people) AS people"), F.expr("count(1) AS clusters"),
+        *[F.expr(e) for v in ("walk", "cycle") for e in (f"sum({v}) / sum(weight) AS {v}_h", error.format(v))])

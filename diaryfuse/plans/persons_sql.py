@@ -86,3 +86,23 @@ SELECT HHoldGOR_B02ID,
     AS regular_cyclist_share,
   COUNT(*) FILTER (WHERE WalkTime = 0 AND CycleTime = 0) AS inactive
 FROM activity GROUP BY ALL"""
+
+ACTIVE_TRAVEL_TREND_SQL = f"""WITH {ACTIVITY_CTES},
+weighted AS (
+  SELECT i.SurveyYear, h.PSUID, i.W2, a.WalkTime / 60.0::DOUBLE AS walk, a.CycleTime / 60.0::DOUBLE AS cycle
+  FROM activity a JOIN individuals i USING (IndividualID) JOIN households h ON h.HouseholdID = a.HouseholdID
+  WHERE i.W2 > 0 AND NOT isnan(i.W2)
+),
+means AS (
+  SELECT SurveyYear, COUNT(*) AS people, COUNT(DISTINCT PSUID) AS clusters, SUM(W2) AS total,
+         SUM(W2 * walk) / SUM(W2) AS walk_h, SUM(W2 * cycle) / SUM(W2) AS cycle_h
+  FROM weighted GROUP BY SurveyYear
+),
+deviations AS (
+  SELECT SurveyYear, SUM(W2 * (walk - walk_h)) AS zw, SUM(W2 * (cycle - cycle_h)) AS zc
+  FROM weighted JOIN means USING (SurveyYear) GROUP BY SurveyYear, PSUID
+)
+SELECT SurveyYear, people, clusters, walk_h,
+       SQRT(clusters / NULLIF(clusters - 1, 0) * SUM(zw * zw)) / total AS walk_se, cycle_h,
+       SQRT(clusters / NULLIF(clusters - 1, 0) * SUM(zc * zc)) / total AS cycle_se
+FROM means JOIN deviations USING (SurveyYear) GROUP BY SurveyYear, people, clusters, total, walk_h, cycle_h"""

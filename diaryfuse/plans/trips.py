@@ -6,7 +6,7 @@ Plan, in data-flow order:
    clustered by ``TripID``), left-joined to the trips;
 2. the household's region through the trip's own ``HouseholdID``, then the
    person's attributes (inner joins; England only);
-3. ``cyclist`` per person as a map-side-combined aggregate joined back;
+3. ``cyclist`` per person, a window over the person's trips of the week;
 4. labels and scenario placeholders (narrow projections);
 5. consecutive ``TripID`` numbers in ``(copy_no, source_trip_id)`` order, from
    one range partitioning (see ``operators.dense_ids``); short walks are

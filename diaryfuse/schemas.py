@@ -125,6 +125,7 @@ FUSED_COLUMNS = [
 
 # Donor values handed to a recipient, and the recipient columns kept beside them.
 DONATED_COLUMNS = ["id", "weightla_truepop", "mets_sport_wk", "dur_walk10_healthrec_wk", "dur_cycle_rec_wk"]
+DONOR_VALUE_COLUMNS = [c for c in DONOR_COLUMNS if c not in ("male", "nonwhite", "region")] + ["sports"]
 RECIPIENT_OUTPUT_COLUMNS = [
     "IndividualID", "Age_B01ID", "Sex_B01ID", "HHoldGOR_B02ID", "EthGroupTS_B02ID", "WalkTime",
     "CycleTime",

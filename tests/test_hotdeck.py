@@ -148,3 +148,22 @@ def test_tier_one_picks_are_those_of_the_fusion(spark, data_root):
     single = {r.IndividualID: r.id for r in jobs.weighted_pick_per_group(spark, data_dir).collect()}
     stacked = {r.IndividualID: r.id for r in jobs.union_match_tiers(spark, data_dir).where("match_tier = 1").collect()}
     assert single and single == stacked
+
+
+def test_chosen_columns_are_those_of_the_donor_drawn(spark, data_root):
+    import pytest
+
+    from diaryfuse import jobs
+    from diaryfuse.plans import fusion
+
+    data_dir = f"{data_root}/odd"
+    fused = jobs.fuse_chosen_columns(spark, data_dir).collect()
+    rows = {tuple(map(str, r)) for r in jobs._donors(spark, data_dir).select("id", "age", "mets_sport_wk").collect()}
+    assert fused and {(str(r.id), str(r.age), str(r.mets_sport_wk)) for r in fused} <= rows
+    sports = {(r.id, str(r.sports)) for r in jobs.read_donor_table(spark, data_dir).collect()}
+    assert {(r.id, str(r.sports)) for r in fused} <= sports
+    few = jobs.fuse_chosen_columns(spark, data_dir, ["age"]).collect()
+    assert few[0].__fields__[-2:] == ["match_tier", "age"]
+    assert {(r.IndividualID, r.age) for r in few} == {(r.IndividualID, r.age) for r in fused} and len(few) == len(fused)
+    with pytest.raises(ValueError, match="shoe_size"):
+        fusion.fuse_chosen_columns(spark.range(1), jobs._donors(spark, data_dir), ["shoe_size"])
