@@ -16,11 +16,12 @@ from diaryfuse.functions import survey
 from diaryfuse.plans import (
     audits, cohort as cohort_plan, donors as donor_plan, fusion, holdout, persons, rates, stages, trips,
 )
-from diaryfuse.plans.build import run_survey_build as _run_build
+from diaryfuse.plans.build import build_from_tables, run_survey_build as _run_build
 from diaryfuse.schemas import DONOR_VALUE_COLUMNS
 from diaryfuse.session import new_work_dir
 from diaryfuse.sources.donors import read_donor_table as _read_donor_table
-from diaryfuse.sources.sinks import write_and_read_back, write_table
+from diaryfuse.sources.release import read_release
+from diaryfuse.sources.sinks import read_table_at, write_and_read_back, write_table
 from diaryfuse.sources.stage_extract import distinct_stage_rows
 from diaryfuse.sources.stage_extract import read_stage_extract as _read_stage_extract
 from diaryfuse.sources.tables import read_survey_tables, read_table, table_path
@@ -484,3 +485,12 @@ def repeated_fusion_draws(spark: SparkSession, data_dir: str, draws: int = 20) -
 def run_survey_build(spark: SparkSession, data_dir: str, out: str | None = None, seed: int | None = None) -> DataFrame:
     out = out or new_work_dir(spark, "survey_build")
     return _run_build(spark, data_dir, out, CONFIG.seed if seed is None else seed, CONFIG)
+
+
+def build_from_tab_release(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The whole build from the lines of a tab-separated release; returns its person activity table."""
+    out = out or new_work_dir(spark, "release_build")
+    lines = spark.read.parquet(table_path(data_dir, "release_lines"))
+    tables = read_release(spark, lines, read_table(spark, data_dir, "activity_respondents"), f"{out}/release")
+    build_from_tables(spark, tables, out, CONFIG.seed, CONFIG)
+    return read_table_at(spark, f"{out}/person_activity")

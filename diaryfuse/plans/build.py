@@ -18,8 +18,9 @@ from diaryfuse.plans.donors import harmonise_donors
 from diaryfuse.plans.fusion import fuse_surveys
 from diaryfuse.plans.persons import build_person_activity, persons_without_trips
 from diaryfuse.plans.trips import build_trip_baseline
+from diaryfuse.sources.release import ReleaseTables
 from diaryfuse.sources.sinks import read_table_at, write_and_read_back
-from diaryfuse.sources.tables import read_survey_tables
+from diaryfuse.sources.tables import SurveyTables, read_survey_tables
 
 OUTPUT_TABLES = ("trip_baseline", "person_activity", "persons_without_trips", "fused_persons")
 
@@ -27,8 +28,13 @@ OUTPUT_TABLES = ("trip_baseline", "person_activity", "persons_without_trips", "f
 def run_survey_build(spark: SparkSession, data_dir: str, out: str, seed: int | None = None,
                      config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the four outputs and ``match_coverage`` below ``out``; return ``(table_name, row_count)`` of the four."""
+    return build_from_tables(spark, read_survey_tables(spark, data_dir), out, seed, config)
+
+
+def build_from_tables(spark: SparkSession, tables: SurveyTables | ReleaseTables, out: str, seed: int | None = None,
+                      config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The same build from tables that are already read."""
     seed = config.seed if seed is None else seed
-    tables = read_survey_tables(spark, data_dir)
     cohort = load_survey_cohort(tables, config)
 
     def saved(df: DataFrame, name: str) -> DataFrame:
