@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from diaryfuse.config import DEFAULT_CONFIG
 from diaryfuse.functions import survey
 from diaryfuse.plans import (
-    audits, cohort as cohort_plan, donors as donor_plan, fusion, holdout, persons, rates, stages, trips,
+    audits, cohort as cohort_plan, donors as donor_plan, fusion, holdout, persons, rates, scenario, stages,
+    trips,
 )
 from diaryfuse.plans.build import build_from_tables, run_survey_build as _run_build
 from diaryfuse.schemas import DONOR_VALUE_COLUMNS
@@ -417,6 +418,10 @@ def build_trip_baseline(spark: SparkSession, data_dir: str, out: str | None = No
     return write_and_read_back(spark, baseline, f"{out or new_work_dir(spark, 'trip_baseline')}/trip_baseline")
 
 
+def build_cycling_scenario(spark: SparkSession, data_dir: str, uplift: float = 2.0) -> DataFrame:
+    return scenario.build_cycling_scenario(build_trip_baseline(spark, data_dir), uplift, CONFIG.seed, CONFIG)
+
+
 def harmonise_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _donors(spark, data_dir)
 
