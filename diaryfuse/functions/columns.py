@@ -132,10 +132,6 @@ def divide_round_half_even(c: str, divisor: int, digits: int) -> Column:
     return F.expr(divide_round_half_even_sql(c, divisor, digits))
 
 
-def nan_to_null(c: str) -> Column:
-    return F.expr(f"nanvl({ref(c)}, NULL)")
-
-
 # A number as typed: optional sign, digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -171,7 +167,3 @@ def parse_text_number(c: str, kind: str = "double") -> tuple[Column, Column]:
     """
     value, unreadable = parse_text_number_sql(c, kind)
     return F.expr(value), F.expr(unreadable)
-
-
-def fill_zero_sql(c: str) -> str:
-    return f"coalesce({ref(c)}, 0)"

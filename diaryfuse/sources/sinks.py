@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in ``path``; none if there is no such folder."""
+    p, fs = _hadoop_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose write job committed."""
     p, fs = _hadoop_path(spark, path)

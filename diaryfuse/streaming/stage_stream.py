@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from diaryfuse.config import DEFAULT_CONFIG, SurveyConfig
 from diaryfuse.plans.stages import six_total_aggregates
 from diaryfuse.schemas import STAGES_RAW
-from diaryfuse.sources.sinks import exists
+from diaryfuse.sources.sinks import exists, folder_names, is_complete
 from diaryfuse.sources.stage_extract import RAW_COLUMNS, parsed_stage_sql, read_stage_extract
 
 
@@ -95,40 +95,63 @@ def ingest_stage_stream(spark: SparkSession, source: str, out: str, max_files_pe
     return read_ingested(spark, out, "stages", distinct.selectExpr(*cols).schema)
 
 
-def _write_updates(out: str):
+def _last_snapshot(spark: SparkSession, out: str, before: int | None = None) -> int | None:
+    """The batch that the newest complete snapshot of the totals ends with."""
+    batches = [int(name.removeprefix("upto=")) for name in folder_names(spark, f"{out}/snapshots")]
+    batches = sorted((b for b in batches if before is None or b < before), reverse=True)
+    return next((b for b in batches if is_complete(spark, f"{out}/snapshots/upto={b}")), None)
+
+
+def _write_updates(out: str, batches_per_snapshot: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch harmless.
+        # Overwriting the batch's own folders makes a replayed batch harmless.
         batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+        if (batch_id + 1) % batches_per_snapshot == 0:
+            latest = _latest_totals(batch.sparkSession, out, batch_id)
+            latest.write.mode("overwrite").parquet(f"{out}/snapshots/upto={batch_id}")
     return write
 
 
+def _latest_totals(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    """Each trip's row from its latest update: those since the last snapshot (before batch ``upto``), and the snapshot."""
+    snapshot = _last_snapshot(spark, out, upto)
+    updates = spark.read.parquet(f"{out}/updates").withColumn("batch_id", F.col("batch_id").cast("long"))
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    if snapshot is not None:
+        updates = updates.where(F.col("batch_id") > snapshot).unionByName(
+            spark.read.parquet(f"{out}/snapshots/upto={snapshot}").withColumn("batch_id", F.lit(snapshot).cast("long")))
+    value_cols = [c for c in updates.columns if c not in ("TripID", "batch_id")]
+    latest = updates.groupBy("TripID").agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
+    return latest.select("TripID", *[F.col("_v")[c].alias(c) for c in value_cols])
+
+
 def read_latest_totals(spark: SparkSession, out: str, schema=None) -> DataFrame:
     """The current totals: for each trip, its row from the latest batch that updated it."""
     if not exists(spark, f"{out}/updates"):
         if schema is None:
             raise FileNotFoundError(f"no totals written under {out}")
         return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(f"{out}/updates")
-    value_cols = [c for c in updates.columns if c not in ("TripID", "batch_id")]
-    latest = updates.groupBy("TripID").agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
-    return latest.select("TripID", *[F.col("_v")[c].alias(c) for c in value_cols])
+    return _latest_totals(spark, out)
 
 
 def stream_stage_totals(spark: SparkSession, source: str, trips: DataFrame, out: str,
                         config: SurveyConfig = DEFAULT_CONFIG, max_files_per_trigger: int | None = None,
-                        run_to_end: bool = True) -> DataFrame:
+                        run_to_end: bool = True, batches_per_snapshot: int = 100) -> DataFrame:
     """Per-trip walking, utility walking and cycling totals kept up to date from a stage stream.
 
     Stages from the start year are joined to the (static) trips for their
     purpose and summed per ``TripID`` in a streaming aggregation; each batch
-    writes the trips it changed (update mode).
+    writes the trips it changed (update mode). Every ``batches_per_snapshot`` batches
+    the totals of all trips are written as well, so a reader needs only the last such
+    snapshot and the updates after it. Older folders are no longer read and may be removed.
     """
     typed, _ = distinct_typed_stages(read_stage_files(spark, source, max_files_per_trigger))
     typed = typed.where(F.col("SurveyYear") >= config.start_year)
     joined = typed.join(trips.select("TripID", "TripPurpose_B01ID"), "TripID", "inner")
     totals = joined.groupBy("TripID").agg(*six_total_aggregates(config))
     trigger = {"availableNow": True} if run_to_end else {"processingTime": "1 minute"}
-    q = (totals.writeStream.outputMode("update").foreachBatch(_write_updates(out))
+    q = (totals.writeStream.outputMode("update").foreachBatch(_write_updates(out, batches_per_snapshot))
          .option("checkpointLocation", f"{out}/_checkpoints/totals").trigger(**trigger).start())
     if run_to_end:
         q.awaitTermination()
