@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -30,15 +31,19 @@ def test_numbering_equals_a_global_row_number(spark):
 def test_tab_separated_release(spark, scratch):
     path = f"{scratch}/household.tab"
     with open(path, "w") as f:
-        f.write("W3\tHouseholdID\tHHoldGOR_B02ID\tSurveyYear\tExtra\n")
-        f.write("1.5\t1\t7\t2010\tx\n")
-        f.write(" \t2\tNA\t2011\ty\n")
-        f.write("2.0\t3\t 9 \t\tz\n")
+        f.write("W3\tHouseholdID\tHHoldGOR_B02ID\tSurveyYear\tExtra\tPSUID\tHHoldNumPeople\tHHoldAreaType_B01ID\n")
+        f.write("1.5\t1\t7.0\t2010\tx\t5\t1\t1\n")
+        f.write(" \t2\tNA\t2011\ty\t5\t1\t1\n")
+        f.write("2.0\t3\t 9 \t\tz\t5\t1\t1\n")
     df = read_survey_table(spark, path, HOUSEHOLDS)
     rows = sorted(df.collect())
     assert df.columns == [f.name for f in HOUSEHOLDS.fields]
     assert [(r.HouseholdID, r.HHoldGOR_B02ID, r.SurveyYear, r.W3) for r in rows] == [
         (1, 7, 2010, 1.5), (2, None, 2011, None), (3, 9, None, 2.0)]
+    with open(path, "w") as f:
+        f.write("HouseholdID\tCluster\n1\t5\n")
+    with pytest.raises(ValueError, match="lacks column PSUID"):
+        read_survey_table(spark, path, HOUSEHOLDS)
 
 
 def test_write_replaces_old_content(spark, scratch):
