@@ -1,8 +1,9 @@
 """Removal of passages of several lines that repeat across documents.
 
-A text is cut into chunks of lines where a hash over the last lines meets a condition,
-so an inserted or deleted line moves only the cuts next to it. Of equal chunks
-of two lines or more, the first one stays.
+A text is cut into chunks of lines where a hash over neighbouring lines meets a condition,
+so an inserted or deleted line moves only the cuts next to it. A chunk ends with the line
+that the next one starts with: each two neighbouring lines lie in one chunk, and a
+passage loses only what is outside its first and last cut. Of equal chunks, the first one stays.
 """
 
 from __future__ import annotations
@@ -18,21 +19,24 @@ from xxhash import xxh64_intdigest
 from diaryfuse.llm.hashing import hash_each, hash_windows, mix
 from diaryfuse.llm.tables import slices
 
-#: Lines whose hashes decide whether a chunk ends after them.
+#: Lines whose hashes decide whether a chunk starts with the first of them.
 ROLLING_LINES = 2
-#: One line in so many ends a chunk, on average.
-CHUNK_LINES = 3
+#: Lines from one cut to the next, on average.
+CHUNK_LINES = 1.5
 
 _FOUND = "key long, hash long, id long, chunk int, text binary"
 
 
-def line_chunks(text: str) -> list[bytes]:
-    """``text`` cut after chosen lines; joined by line feeds the chunks give the text again."""
-    lines = text.encode().split(b"\n")
-    rolled = hash_windows(hash_each(lines), ROLLING_LINES)
-    ends = np.flatnonzero(rolled % np.uint64(CHUNK_LINES) == 0) + ROLLING_LINES
-    cuts = [0, *ends[ends < len(lines)].tolist(), len(lines)]
-    return [b"\n".join(lines[a:b]) for a, b in zip(cuts, cuts[1:])]
+def line_chunks(lines: list[bytes]) -> list[tuple[int, int]]:
+    """First and last line of each chunk of ``lines``. Blank lines do not count: both ends of a chunk have text."""
+    filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    if len(filled) < 2:
+        return []
+    rolled = hash_windows(hash_each([lines[i] for i in filled]), ROLLING_LINES)
+    cut = rolled < np.uint64(2 ** 64 / CHUNK_LINES)
+    cut[1:] |= rolled[1:] == rolled[:-1]  # a line that comes many times in a row
+    ends = [0, *(np.flatnonzero(cut[1:]) + 1).tolist(), len(filled) - 1]
+    return [(filled[a], filled[b]) for a, b in zip(ends, ends[1:])]
 
 
 def _signed(value: int) -> int:
@@ -45,13 +49,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[bytes, tuple] = {}
         repeats = []
         for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-            for number, chunk in enumerate(line_chunks(text)):
-                if b"\n" in chunk:
-                    at = (doc, number)
-                    best = first.setdefault(chunk, at)
-                    if at != best:
-                        first[chunk] = min(at, best)
-                        repeats.append((max(at, best), chunk))
+            lines = text.encode().split(b"\n")
+            for number, (start, end) in enumerate(line_chunks(lines)):
+                at, chunk = (doc, number), b"\n".join(lines[start:end + 1])
+                best = first.setdefault(chunk, at)
+                if at != best:
+                    first[chunk] = min(at, best)
+                    repeats.append((max(at, best), chunk))
         rows = [(h := _signed(xxh64_intdigest(chunk)), h, *at, chunk) for chunk, at in first.items()]
         # Repeats need no comparison: they are dealt by document, however often a chunk comes.
         rows += [(_signed(int(mix(np.array([at[0]]).astype(np.uint64))[0])), _signed(xxh64_intdigest(chunk)), *at, None)
@@ -73,14 +77,22 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["id", "chunk", "hash"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _cut(text: str, repeated: set[tuple[int, int]]) -> str:
+    """``text`` without the lines of its ``repeated`` chunks, given by number and hash."""
+    lines = text.encode().split(b"\n")
+    gone: set[int] = set()
+    for number, (first, last) in enumerate(line_chunks(lines)):
+        if (number, _signed(xxh64_intdigest(b"\n".join(lines[first:last + 1])))) in repeated:
+            gone.update(range(first, last + 1))
+    return b"\n".join(line for i, line in enumerate(lines) if i not in gone).decode()
+
+
 def _without(batches: Iterator[pa.RecordBatch], text_col: str, found: str, length_col: str | None) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, text_col):
         texts = batch.column(text_col).to_pylist()
         for row, gone in enumerate(batch.column(found).to_pylist()):
             if gone:
-                gone = {(g["chunk"], g["hash"]) for g in gone}
-                texts[row] = b"\n".join(chunk for number, chunk in enumerate(line_chunks(texts[row])) if b"\n" not in chunk or (
-                    number, _signed(xxh64_intdigest(chunk))) not in gone).decode()
+                texts[row] = _cut(texts[row], {(g["chunk"], g["hash"]) for g in gone})
         columns = {name: batch.column(name) for name in batch.schema.names if name != found}
         kind = columns[text_col].type
         columns[text_col] = pa.array(texts, kind)
@@ -93,7 +105,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           length_col: str | None = None) -> DataFrame:
     """``docs`` without the chunks of lines that came before, in a smaller id or earlier in the text.
 
-    Equal hashes only bring chunks together; their bytes decide. All rows and columns
+    Equal hashes only bring chunks together; their bytes decide. Chunks are judged on the input; of
+    each line that goes, an equal one stays where it came first. All rows and columns
     stay, also of texts that become empty; ``length_col`` gets the new number of
     characters. A row with a null id or text stays as it is and removes nothing. Rows that share
     an id and a text count as one, so none of them loses what another one has.

@@ -2,24 +2,47 @@ from diaryfuse.llm.line_dedup import line_chunks, remove_repeated_lines
 
 
 def expected(rows):
-    """Keep the first of equal chunks of two lines or more."""
+    """Remove the lines of every chunk that came before."""
     seen, kept = set(), {}
     for doc, text in sorted((r for r in rows if r[0] is not None and r[1] is not None)):
-        parts = []
-        for chunk in line_chunks(text):
-            if b"\n" not in chunk or chunk not in seen:
-                parts.append(chunk)
+        lines, gone = text.encode().split(b"\n"), set()
+        for first, last in line_chunks(lines):
+            chunk = tuple(lines[first:last + 1])
+            if chunk in seen:
+                gone.update(range(first, last + 1))
             seen.add(chunk)
-        kept[doc] = b"\n".join(parts).decode()
+        kept[doc] = b"\n".join(line for i, line in enumerate(lines) if i not in gone).decode()
     return kept
 
 
-def test_chunks_join_to_the_text_and_shift_little():
-    text = "\n".join(f"line {i * i % 97}" for i in range(200))
-    assert b"\n".join(line_chunks(text)).decode() == text
-    moved = set(line_chunks("new line\n" + text)) ^ set(line_chunks(text))
+def test_neighbouring_lines_share_a_chunk_and_cuts_shift_little():
+    lines = [b"line %d" % (i * i % 97) for i in range(200)]
+    chunks = line_chunks(lines)
+    assert chunks[0][0] == 0 and chunks[-1][1] == 199
+    assert all(a[1] == b[0] for a, b in zip(chunks, chunks[1:])) and all(a < b for a, b in chunks)
+    moved = {(a - 1, b - 1) for a, b in line_chunks([b"new line", *lines])} ^ set(chunks)
     assert len(moved) <= 4
-    assert line_chunks("") == [b""]
+
+
+def test_blank_lines_are_no_passage():
+    assert line_chunks([b""]) == line_chunks([b"", b" ", b"one", b"", b""]) == []
+    assert line_chunks([b"", b"one", b"", b"two", b""]) == [(1, 3)]
+
+
+def test_a_line_repeated_in_a_row_stays_once(docs_of):
+    rows = [(1, "\n".join(["same"] * 90)), (2, "own\n" + "same\n" * 50 + "end")]
+    found = {r.doc_id: r.text.split("\n") for r in remove_repeated_lines(docs_of(rows)).collect()}
+    assert found[1] == ["same"]
+    assert (found[2][0], found[2][-1]) == ("own", "end") and len(found[2]) <= 4  # the chunks with "own" and "end" stay
+
+
+def test_passages_inside_other_text_are_mostly_removed(docs_of):
+    passage = [f"terms of use, part {i}" for i in range(12)]
+    rows = [(d, "\n".join([f"own {d}", *passage, f"other {d}"])) for d in range(1, 30)]
+    found = {r.doc_id: r.text.split("\n") for r in remove_repeated_lines(docs_of(rows)).collect()}
+    assert found[1] == rows[0][1].split("\n")
+    for doc in range(2, 30):
+        assert {f"own {doc}", f"other {doc}"} <= set(found[doc]) and len(found[doc]) <= 6
 
 
 def test_repeated_passages_go_but_for_the_first(docs_of):
