@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
@@ -44,7 +45,8 @@ def _signed(value: int) -> int:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first of equal chunks in a slice with its bytes; the others as repeats, without."""
+    """The first of equal chunks in a slice with its bytes, compressed; the others as repeats, without."""
+    compress = zstandard.ZstdCompressor(level=1).compress
     for batch in slices(batches):
         first: dict[bytes, tuple] = {}
         repeats = []
@@ -56,7 +58,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if at != best:
                     first[chunk] = min(at, best)
                     repeats.append((max(at, best), chunk))
-        rows = [(h := _signed(xxh64_intdigest(chunk)), h, *at, chunk) for chunk, at in first.items()]
+        rows = [(h := _signed(xxh64_intdigest(chunk)), h, *at, compress(chunk)) for chunk, at in first.items()]
         # Repeats need no comparison: they are dealt by document, however often a chunk comes.
         rows += [(_signed(int(mix(np.array([at[0]]).astype(np.uint64))[0])), _signed(xxh64_intdigest(chunk)), *at, None)
                  for at, chunk in repeats]
@@ -67,13 +69,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All but the first of chunks with equal bytes, from rows sorted by key, document and chunk."""
+    decompress = zstandard.ZstdDecompressor().decompress
     last, first = None, {}
     for batch in slices(batches):
         keep = []
         for key, doc, number, text in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "chunk", "text"))):
             if key != last:
                 last, first = key, {}
-            keep.append(text is None or first.setdefault(text, (doc, number)) != (doc, number))
+            keep.append(text is None or first.setdefault(decompress(text), (doc, number)) != (doc, number))
         yield batch.select(["id", "chunk", "hash"]).filter(pa.array(keep, pa.bool_()))
 
 
