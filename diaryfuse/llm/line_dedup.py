@@ -1,92 +1,77 @@
 """Removal of passages of several lines that repeat across documents.
 
-A text is cut into chunks of lines where a hash over neighbouring lines meets a condition,
-so an inserted or deleted line moves only the cuts next to it. A chunk ends with the line
-that the next one starts with: each two neighbouring lines lie in one chunk, and a
-passage loses only what is outside its first and last cut. Of equal chunks, the first one stays.
+Each two neighbouring lines of a text are a chunk. Wherever a passage of two or more lines
+comes again, all its chunks do, whatever text is around it, so the whole passage is
+found. Of equal chunks, the first one stays. Only digests of chunks are shuffled, not their text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, functions as F
-from xxhash import xxh64_intdigest
 
-from diaryfuse.llm.hashing import hash_each, hash_windows, mix
+from diaryfuse.llm.hashing import mix
 from diaryfuse.llm.tables import slices
 
-#: Lines whose hashes decide whether a chunk starts with the first of them.
-ROLLING_LINES = 2
-#: Lines from one cut to the next, on average.
-CHUNK_LINES = 1.5
-
-_FOUND = "key long, hash long, id long, chunk int, text binary"
+_FOUND = pa.schema([("key", pa.int64()), ("digest", pa.binary()), ("known", pa.bool_()), ("id", pa.int64()), ("chunk", pa.int32())])
 
 
 def line_chunks(lines: list[bytes]) -> list[tuple[int, int]]:
     """First and last line of each chunk of ``lines``. Blank lines do not count: both ends of a chunk have text."""
     filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
-    if len(filled) < 2:
-        return []
-    rolled = hash_windows(hash_each([lines[i] for i in filled]), ROLLING_LINES)
-    cut = rolled < np.uint64(2 ** 64 / CHUNK_LINES)
-    cut[1:] |= rolled[1:] == rolled[:-1]  # a line that comes many times in a row
-    ends = [0, *(np.flatnonzero(cut[1:]) + 1).tolist(), len(filled) - 1]
-    return [(filled[a], filled[b]) for a, b in zip(ends, ends[1:])]
+    return list(zip(filled, filled[1:]))
 
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
+def _digest(lines: list[bytes], chunk: tuple[int, int]) -> bytes:
+    return blake2b(b"\n".join(lines[chunk[0]:chunk[1] + 1]), digest_size=16).digest()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first of equal chunks in a slice with its bytes, compressed; the others as repeats, without."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    """The first of equal chunks in a slice, to be compared with other slices; the others as known repeats."""
     for batch in slices(batches):
         first: dict[bytes, tuple] = {}
         repeats = []
         for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
             lines = text.encode().split(b"\n")
-            for number, (start, end) in enumerate(line_chunks(lines)):
-                at, chunk = (doc, number), b"\n".join(lines[start:end + 1])
-                best = first.setdefault(chunk, at)
+            for number, chunk in enumerate(line_chunks(lines)):
+                at, digest = (doc, number), _digest(lines, chunk)
+                best = first.setdefault(digest, at)
                 if at != best:
-                    first[chunk] = min(at, best)
-                    repeats.append((max(at, best), chunk))
-        rows = [(h := _signed(xxh64_intdigest(chunk)), h, *at, compress(chunk)) for chunk, at in first.items()]
-        # Repeats need no comparison: they are dealt by document, however often a chunk comes.
-        rows += [(_signed(int(mix(np.array([at[0]]).astype(np.uint64))[0])), _signed(xxh64_intdigest(chunk)), *at, None)
-                 for at, chunk in repeats]
+                    first[digest] = min(at, best)
+                    repeats.append((digest, max(at, best)))
+        rows = [(int.from_bytes(digest[:8], "little", signed=True), digest, False, *at) for digest, at in first.items()]
+        # Known repeats need no comparison: they are dealt by document, however often a chunk comes.
+        dealt = mix(np.array([at[0] for _, at in repeats], np.int64).view(np.uint64)).view(np.int64).tolist()
+        rows += [(key, digest, True, *at) for key, (digest, at) in zip(dealt, repeats)]
         if rows:
-            yield pa.RecordBatch.from_pydict(dict(zip(("key", "hash", "id", "chunk", "text"), zip(*rows))), pa.schema(
-                [("key", pa.int64()), ("hash", pa.int64()), ("id", pa.int64()), ("chunk", pa.int32()), ("text", pa.binary())]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _FOUND.types)], schema=_FOUND)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All but the first of chunks with equal bytes, from rows sorted by key, document and chunk."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    last, first = None, {}
-    for batch in slices(batches):
+    """All but the first of equal chunks, from rows sorted by key, digest, document and chunk."""
+    last = first = None
+    for batch in batches:
         keep = []
-        for key, doc, number, text in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "chunk", "text"))):
-            if key != last:
-                last, first = key, {}
-            keep.append(text is None or first.setdefault(decompress(text), (doc, number)) != (doc, number))
-        yield batch.select(["id", "chunk", "hash"]).filter(pa.array(keep, pa.bool_()))
+        for digest, known, *at in zip(*(batch.column(c).to_pylist() for c in ("digest", "known", "id", "chunk"))):
+            if not known and digest != last:
+                last, first = digest, at
+            keep.append(known or at != first)
+        yield batch.select(["id", "chunk", "digest"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _cut(text: str, repeated: set[tuple[int, int]]) -> str:
-    """``text`` without the lines of its ``repeated`` chunks, given by number and hash."""
+def _cut(text: str, repeated: set[tuple[int, bytes]]) -> str:
+    """``text`` without the lines of its ``repeated`` chunks, given by number and digest."""
     lines = text.encode().split(b"\n")
     gone: set[int] = set()
-    for number, (first, last) in enumerate(line_chunks(lines)):
-        if (number, _signed(xxh64_intdigest(b"\n".join(lines[first:last + 1])))) in repeated:
-            gone.update(range(first, last + 1))
+    chunks = line_chunks(lines)
+    for number, digest in repeated:
+        if number < len(chunks) and _digest(lines, chunks[number]) == digest:
+            gone.update(range(chunks[number][0], chunks[number][1] + 1))
     return b"\n".join(line for i, line in enumerate(lines) if i not in gone).decode()
 
 
@@ -95,7 +80,7 @@ def _without(batches: Iterator[pa.RecordBatch], text_col: str, found: str, lengt
         texts = batch.column(text_col).to_pylist()
         for row, gone in enumerate(batch.column(found).to_pylist()):
             if gone:
-                texts[row] = _cut(texts[row], {(g["chunk"], g["hash"]) for g in gone})
+                texts[row] = _cut(texts[row], {(g["chunk"], g["digest"]) for g in gone})
         columns = {name: batch.column(name) for name in batch.schema.names if name != found}
         kind = columns[text_col].type
         columns[text_col] = pa.array(texts, kind)
@@ -106,9 +91,10 @@ def _without(batches: Iterator[pa.RecordBatch], text_col: str, found: str, lengt
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           length_col: str | None = None) -> DataFrame:
-    """``docs`` without the chunks of lines that came before, in a smaller id or earlier in the text.
+    """``docs`` without each two neighbouring lines that came before, in a smaller id or earlier in the text.
 
-    Equal hashes only bring chunks together; their bytes decide. Chunks are judged on the input; of
+    So every passage of two or more lines stays only where it came first. Chunks are equal if 128 bits of
+    their BLAKE2b digests are, which different texts do not do by chance. Chunks are judged on the input; of
     each line that goes, an equal one stays where it came first. All rows and columns
     stay, also of texts that become empty; ``length_col`` gets the new number of
     characters. A row with a null id or text stays as it is and removes nothing. Rows that share
@@ -118,9 +104,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     while found in docs.columns:
         found += "_"
     known = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    chunks = known.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(_chunks, _FOUND)
-    repeats = (chunks.repartition("key").sortWithinPartitions("key", "id", "chunk")
-               .mapInArrow(_repeats, "id long, chunk int, hash long")
-               .groupBy(F.col("id").alias("_of")).agg(F.collect_set(F.struct("chunk", "hash")).alias(found)))
+    chunks = known.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        _chunks, "key long, digest binary, known boolean, id long, chunk int")
+    repeats = (chunks.repartition("key").sortWithinPartitions("key", "digest", "id", "chunk")
+               .mapInArrow(_repeats, "id long, chunk int, digest binary")
+               .groupBy(F.col("id").alias("_of")).agg(F.collect_set(F.struct("chunk", "digest")).alias(found)))
     joined = docs.join(repeats, docs[id_col].cast("long") == repeats["_of"], "left").select(*[docs[c] for c in docs.columns], found)
     return joined.mapInArrow(partial(_without, text_col=text_col, found=found, length_col=length_col), docs.schema)

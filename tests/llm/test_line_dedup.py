@@ -45,6 +45,18 @@ def test_passages_inside_other_text_are_mostly_removed(docs_of):
         assert {f"own {doc}", f"other {doc}"} <= set(found[doc]) and len(found[doc]) <= 6
 
 
+def test_short_passages_inside_other_text_go_whole(docs_of):
+    rows, own = [], {}
+    for size in (2, 3, 4):
+        for number in range(20):
+            passage = [f"line {i} of passage {number} with {size} lines " + "and many more words " * 20 for i in range(size)]
+            for copy in range(2):
+                doc = len(rows) + 1
+                own[doc] = [f"before {doc}", *passage * (copy == 0), f"after {doc}"]
+                rows.append((doc, "\n".join([f"before {doc}", *passage, f"after {doc}"])))
+    assert {r.doc_id: r.text.split("\n") for r in remove_repeated_lines(docs_of(rows)).collect()} == own
+
+
 def test_repeated_passages_go_but_for_the_first(docs_of):
     passage = "\n".join(f"boiler plate {i}" for i in range(30))
     rows = [(8, f"own eight\n{passage}\nend"), (2, f"{passage}\n{passage}"), (5, "own\nlines\nonly"), (6, "own\nlines\nonly"),
