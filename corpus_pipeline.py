@@ -27,10 +27,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle=4, distance=4)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the smallest id.
+
+    Rows are told apart by their own number, not by id: of rows that share an id, each is judged by
+    its text, and a row without an id stays only if no row of its group has one.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicate_groups(rows, shingle=4, distance=4, id_col="_row").select(
+        F.col("doc_id").alias("_row"), "component_id")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
