@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from diaryfuse.llm.tables import written
+
 WINDOW = 13
 #: Words of a shingle; a shorter window is one shingle.
 SHINGLE = 3
-#: Benchmark text that is sent to the tasks at a time; a larger benchmark is joined block by block.
+#: Benchmark text that is sent to the tasks at a time; a larger benchmark is searched for block by block.
 BLOCK_BYTES = 8_000_000
 
 _FOUND = "words int, spans array<struct<first:int,next:int>>, items array<string>"
@@ -105,6 +108,26 @@ def _search(index: dict) -> Column:
     return search
 
 
+_SPANS = pa.list_(pa.struct([("first", pa.int32()), ("next", pa.int32())]))
+
+
+def _hits(batches: Iterator[pa.RecordBatch], index: dict) -> Iterator[pa.RecordBatch]:
+    """Row number, spans and items of the texts that have any."""
+    widths = sorted({len(s) for s in index})
+    for batch in batches:
+        found = [(row, *occurrences(text or "", index, widths)[1:]) for row, text in zip(*(c.to_pylist() for c in batch.columns))]
+        found = [hit for hit in found if hit[2]]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*found), (pa.int64(), _SPANS, pa.list_(pa.string())))], ["row", "spans", "items"])
+
+
+def _index(docs: DataFrame, text_col: str, block: list[tuple[str, str]], window: int) -> dict:
+    windows = item_windows(block, window)
+    shingles = {s for run in windows for s in _shingles(run, min(SHINGLE, len(run)))}
+    return prefixes(windows, _count(docs, text_col, shingles) if shingles else Counter())
+
+
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, limit: int) -> Iterator[list[tuple[str, str]]]:
     block, held = [], 0
     for item, text in benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), text_col).where(
@@ -126,20 +149,32 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, output: str = "ben
     (ids as strings, sorted) and ``contaminated``: whether hits are a twentieth of the
     words or more. Texts and windows are compared word by word. A null text has no words;
     items with a null text are skipped, those with a null id are listed as an empty string. An
-    existing column ``output`` is replaced. No document is shuffled.
+    existing column ``output`` is replaced. With a benchmark of up to ``block_bytes`` no document is
+    shuffled. A larger one is searched for block by block: the documents are written once, and what a
+    block has in common with them is written before the next one is searched for, so only two blocks are held at a time.
     """
-    found = []
-    for block in _blocks(benchmark, item_col, item_text_col, block_bytes):
-        windows = item_windows(block, window)
-        shingles = {s for run in windows for s in _shingles(run, min(SHINGLE, len(run)))}
-        counts = _count(docs, text_col, shingles) if shingles else Counter()
-        found.append(_search(prefixes(windows, counts))(F.col(text_col)))
-    marked = docs.withColumn(output, F.array(*found))
-    hits = F.col(output)
-    marked = marked.withColumn(output, F.struct(
-        hits[0]["words"].alias("n_words"),
-        F.size(F.array_distinct(F.flatten(F.transform(F.flatten(hits["spans"]), lambda s: F.sequence(
-            s["first"], s["next"] - 1))))).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(hits["items"]))).alias("items")))
-    return marked.withColumn(output, hits.withField(
+    own = "_found"
+    while any(name.startswith(own) for name in docs.columns):
+        own += "_"
+    blocks = _blocks(benchmark, item_col, item_text_col, block_bytes)
+    marked = docs.withColumn(own, _search(_index(docs, text_col, next(blocks), window))(F.col(text_col)))
+    hits, more = F.col(own), []
+    words, spans, items = hits["words"], hits["spans"], hits["items"]
+    for block in blocks:
+        if not more:
+            marked = written(marked.withColumn(f"{own}_row", F.monotonically_increasing_id()), "first-benchmark-hits")
+        more.append(written(marked.select(f"{own}_row", text_col).mapInArrow(
+            partial(_hits, index=_index(marked, text_col, block, window)),
+            "row long, spans array<struct<first:int,next:int>>, items array<string>"), "benchmark-hits"))
+    if more:
+        merged = reduce(DataFrame.union, more).groupBy(F.col("row").alias(f"{own}_row")).agg(
+            F.flatten(F.collect_list("spans")).alias(f"{own}_spans"), F.flatten(F.collect_list("items")).alias(f"{own}_items"))
+        marked = marked.join(merged, f"{own}_row", "left")
+        spans, items = (F.concat(c, F.coalesce(f"{own}_{name}", F.array())) for c, name in ((spans, "spans"), (items, "items")))
+    marked = marked.withColumn(own, F.struct(
+        words.alias("n_words"),
+        F.size(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["next"] - 1))))).alias("n_hit"),
+        F.array_sort(F.array_distinct(items)).alias("items")))
+    marked = marked.withColumn(output, hits.withField(
         "contaminated", (hits["n_hit"] > 0) & (20 * hits["n_hit"].cast("long") >= hits["n_words"])))
+    return marked.select(*docs.columns, *[output] * (output not in docs.columns))

@@ -37,6 +37,14 @@ def test_odd_documents_and_items(spark, docs_of, block_bytes):
     assert {r.doc_id: tuple(r.benchmark_hits) for r in found} == {i: expected(t, items) for i, t in rows}
 
 
+def test_blocks_of_a_large_benchmark_are_not_sent_to_the_tasks_together(spark, docs_of, capsys):
+    table = spark.createDataFrame([(i, f"item number {i}") for i in range(5)], "item_id long, text string")
+    found = mark_contamination(docs_of([(1, "item number 0 item number 4")]), table, block_bytes=1)
+    found.explain()
+    assert capsys.readouterr().out.count("search(") <= 1
+    assert found.first().benchmark_hits.items == ["0", "4"] and found.first().benchmark_hits.n_hit == 6
+
+
 def test_whole_table(spark, data_root):
     table = f"{data_root}/sf0.001"
     items = [tuple(r) for r in spark.read.parquet(f"{table}/benchmark.parquet").select("item_id", "text").collect()]
