@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from diaryfuse.llm import decontamination, line_dedup, packing, quality, simhash, substring_dedup, token_files, warc
+from diaryfuse.llm import decontamination, line_dedup, packing, personal_data, quality, simhash, substring_dedup, token_files, warc
 from diaryfuse.llm.encoding import definition
 from diaryfuse.llm.tables import read
 from diaryfuse.session import new_work_dir
@@ -71,3 +71,15 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, files, payloads=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), "problem")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of the personal data in every document: by kind, a digest of those found by form, and all as text."""
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    base = F.filter("spans", lambda s: s["kind"] < personal_data.KINDS.index("term"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.format_string(
+        "%s:%d:%d", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == personal_data.KINDS.index(kind))).cast("long")
+    return personal_data.find_personal_data(read(spark, data_dir, "documents")).select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
