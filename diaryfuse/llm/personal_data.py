@@ -169,15 +169,20 @@ def disclosing_terms(docs: DataFrame, text_col: str = "text", reach: int = REACH
     hubs = keyed.groupBy("key").agg(F.min("doc").alias("hub"))
     groups = connected_components(keyed.join(hubs, "key").select(F.col("doc").alias("a"), F.col("hub").alias("b")))
     source = F.coalesce("root", "doc")
+    total = F.lit(float(plain.count()))
+
+    def discloses(with_term: str) -> Column:
+        given = F.log(total * F.col("together") / (F.col("with_entity") * F.col(with_term)))
+        return (F.col("with_entity") < total) & (given >= limit * F.log(total / F.col("with_entity")))
+
+    # A term is in at least as many texts as have it near some address: enough to rule out common words at once.
+    near = found.select("doc", F.explode("terms").alias("term")).distinct().groupBy("term").agg(F.count("*").alias("at_least"))
     pairs = written(repeated.join(groups, F.col("doc") == F.col("node"), "left").select(
         "entity", "with_entity", "copies", source.alias("source"), F.explode("terms").alias("term")).groupBy("entity", "term").agg(
         F.sum("copies").alias("together"), F.first("with_entity").alias("with_entity"),
-        F.min("source").alias("a"), F.max("source").alias("b")).where("a < b"), "entity-terms")
+        F.min("source").alias("a"), F.max("source").alias("b")).where("a < b").join(near, "term").where(discloses("at_least")), "entity-terms")
     counts = plain.mapInArrow(partial(_counted, wanted=_Filter(pairs)), "term long, texts long").groupBy("term").agg(F.sum("texts").alias("with_term"))
-    total = F.lit(float(plain.count()))
-    given = F.log(total * F.col("together") / (F.col("with_entity") * F.col("with_term")))
-    return written(pairs.join(counts, "term").where(
-        (F.col("with_entity") < total) & (given >= limit * F.log(total / F.col("with_entity")))).select("term").distinct(), "disclosing-terms")
+    return written(pairs.join(counts, "term").where(discloses("with_term")).select("term").distinct(), "disclosing-terms")
 
 
 _SPAN = "struct<start: long, kind: int, end: long>"
