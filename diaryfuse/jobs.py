@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from diaryfuse.config import DEFAULT_CONFIG
 from diaryfuse.functions import survey
 from diaryfuse.plans import (
-    audits, cohort as cohort_plan, donors as donor_plan, fusion, holdout, persons, rates, scenario, stages,
-    trips,
+    audits, calibration, cohort as cohort_plan, donors as donor_plan, fusion, holdout, nearest, persons, rates, scenario,
+    stages, trips,
 )
 from diaryfuse.plans.build import build_from_tables, run_survey_build as _run_build
 from diaryfuse.schemas import DONOR_VALUE_COLUMNS
@@ -440,6 +440,14 @@ def active_travel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return persons.active_travel_trend(_activity(spark, data_dir).table, tables.individuals, tables.households)
 
 
+def calibrate_person_weights(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Person weights fitted to the activity survey; the totals wanted and reached are written to ``out/totals``."""
+    people, totals = calibration.calibrate_person_weights(
+        _activity(spark, data_dir).table, read_table(spark, data_dir, "individuals"), _donors(spark, data_dir), CONFIG)
+    write_table(totals, f"{out or new_work_dir(spark, 'calibration')}/totals")
+    return people
+
+
 def list_persons_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = _activity(spark, data_dir)
     path = f"{new_work_dir(spark, 'persons_without_trips')}/persons_without_trips"
@@ -455,6 +463,15 @@ def fuse_surveys(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return write_and_read_back(spark, result.fused, f"{work}/fused_persons")
 
 
+def nearest_donor_fusion(spark: SparkSession, data_dir: str, seed: int | None = None, out: str | None = None) -> DataFrame:
+    """The fusion with a donor for everyone, written and read back; the recipients of each tier are counted in ``out/match_tiers``."""
+    work = out or new_work_dir(spark, "nearest_fusion")
+    result = nearest.fuse_with_nearest(_written_activity(spark, data_dir, work), _donors(spark, data_dir), seed, CONFIG)
+    fused = write_and_read_back(spark, result.fused, f"{work}/fused_persons")
+    write_table(result.coverage, f"{work}/match_tiers")
+    return fused
+
+
 def fuse_chosen_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = DONOR_VALUE_COLUMNS,
                         seed: int | None = None, out: str | None = None) -> DataFrame:
     """Person activity with the chosen columns of one similar respondent, written and read back."""
