@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from diaryfuse.config import DEFAULT_CONFIG
 from diaryfuse.functions import survey
 from diaryfuse.plans import (
-    audits, calibration, cohort as cohort_plan, donors as donor_plan, fusion, holdout, nearest, persons, rates, scenario,
-    stages, trips,
+    active_enough, audits, bootstrap, calibration, cohort as cohort_plan, cycling_choice, day_patterns,
+    donors as donor_plan, fusion, holdout, joint_trips, nearest, persons, rates, scenario, spells, stages, trips,
 )
 from diaryfuse.plans.build import build_from_tables, run_survey_build as _run_build
 from diaryfuse.schemas import DONOR_VALUE_COLUMNS
@@ -422,6 +422,20 @@ def build_cycling_scenario(spark: SparkSession, data_dir: str, uplift: float = 2
     return scenario.build_cycling_scenario(build_trip_baseline(spark, data_dir), uplift, CONFIG.seed, CONFIG)
 
 
+def cycling_choice_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The model's terms. Each trip's fitted chance is written to ``out/chances``, and how the fit went to ``out/fit``."""
+    out = out or new_work_dir(spark, "cycling_choice")
+    baseline = build_trip_baseline(spark, data_dir, out)
+    model = cycling_choice.fit_cycling_choice(baseline, CONFIG)
+    schema = "term string, coefficient double, std_error double, trips bigint"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    trips = cycling_choice.known_trips(baseline)
+    write_table(trips.selectExpr("TripID", "source_trip_id", "copy_no", f"{model.chance_sql()} AS chance"), f"{out}/chances")
+    write_table(spark.createDataFrame([(model.converged, model.trace)], "converged boolean, slopes array<double>"), f"{out}/fit")
+    return spark.createDataFrame([(t, float(w), float(e), model.trips) for t, w, e in zip(model.terms, model.weights, model.errors)], schema)
+
+
 def harmonise_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _donors(spark, data_dir)
 
@@ -440,6 +454,31 @@ def active_travel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return persons.active_travel_trend(_activity(spark, data_dir).table, tables.individuals, tables.households)
 
 
+def active_enough_share(spark: SparkSession, data_dir: str, hours: float = 2.5) -> DataFrame:
+    activity = _written_activity(spark, data_dir, new_work_dir(spark, "active_enough"))
+    return active_enough.active_enough_share(activity, read_table(spark, data_dir, "individuals"), _donors(spark, data_dir), hours, CONFIG)
+
+
+def inactive_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _tables(spark, data_dir)
+    return spells.inactive_spells(_activity(spark, data_dir).table, tables.diary_days, _cohort(spark, data_dir).stages, tables.trips, CONFIG)
+
+
+def household_joint_trips(spark: SparkSession, data_dir: str, minutes: int = 10, miles: float = 1.0) -> DataFrame:
+    return joint_trips.household_joint_trips(read_table(spark, data_dir, "trips"), minutes, miles)
+
+
+def day_mode_patterns(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Mode patterns of the days of England's adults, each trip counted once."""
+    return day_patterns.day_mode_patterns(_england_context(spark, data_dir), share)
+
+
+def bootstrap_standard_errors(spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int | None = None) -> DataFrame:
+    tables = _tables(spark, data_dir)
+    return bootstrap.bootstrap_standard_errors(_activity(spark, data_dir).table, tables.individuals, tables.households, resamples,
+                                               CONFIG.seed if seed is None else seed)
+
+
 def calibrate_person_weights(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Person weights fitted to the activity survey; the totals wanted and reached are written to ``out/totals``."""
     people, totals = calibration.calibrate_person_weights(

@@ -125,3 +125,24 @@ SELECT k.match_tier, k.value, (SELECT COUNT(*) FROM tiers t WHERE t.match_tier =
 FROM (SELECT unnest([1, 1, 1, 2, 2, 2]) AS match_tier,
              unnest(['walkAPS', 'cycleAPS', 'mets_sport_wk', 'walkAPS', 'cycleAPS', 'mets_sport_wk']) AS value) k
 LEFT JOIN means USING (match_tier, value) LEFT JOIN correlations USING (match_tier, value)"""
+
+ACTIVE_ENOUGH_SHARE_SQL = f"""WITH {FUSION_CTES},
+possible AS (
+  SELECT a.IndividualID, d.weightla_truepop AS weight, d.dur_walk10_healthrec_wk / 2 + d.dur_cycle_rec_wk AS recreation
+  FROM activity a JOIN donors d ON d.weightla_truepop > 0 AND {TIER_ONE_ON}
+  UNION ALL
+  SELECT a.IndividualID, d.weightla_truepop, d.dur_walk10_healthrec_wk / 2 + d.dur_cycle_rec_wk
+  FROM tier1_left a JOIN donors d ON d.weightla_truepop > 0 AND {TIER_TWO_ON}
+),
+chances AS (
+  SELECT a.IndividualID, a.HHoldGOR_B02ID, i.W2, (a.WalkTime + a.CycleTime) / 60.0::DOUBLE AS travel,
+         CASE WHEN a.Age_B01ID < 16 THEN '16.59' WHEN a.Age_B01ID >= 16 THEN '60plus' ELSE 'NA' END
+           || CASE a.Sex_B01ID WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' ELSE 'NA' END AS agesex,
+         SUM(CASE WHEN (a.WalkTime + a.CycleTime) / 60.0::DOUBLE + p.recreation >= 2.5 - 1e-9 THEN p.weight ELSE 0 END) / SUM(p.weight) AS chance
+  FROM activity a JOIN possible p USING (IndividualID) JOIN individuals i USING (IndividualID)
+  WHERE i.W2 > 0 AND NOT isnan(i.W2) AND p.recreation IS NOT NULL AND NOT isnan(p.recreation)
+  GROUP BY ALL
+)
+SELECT HHoldGOR_B02ID, agesex, COUNT(*) AS people, SUM(W2 * chance) / SUM(W2) AS active_share,
+       SUM(CASE WHEN travel >= 2.5 - 1e-9 THEN W2 ELSE 0 END) / SUM(W2) AS travel_share
+FROM chances GROUP BY HHoldGOR_B02ID, agesex"""

@@ -106,3 +106,28 @@ SELECT SurveyYear, people, clusters, walk_h,
        SQRT(clusters / NULLIF(clusters - 1, 0) * SUM(zw * zw)) / total AS walk_se, cycle_h,
        SQRT(clusters / NULLIF(clusters - 1, 0) * SUM(zc * zc)) / total AS cycle_se
 FROM means JOIN deviations USING (SurveyYear) GROUP BY SurveyYear, people, clusters, total, walk_h, cycle_h"""
+
+# Spells by counting, for each inactive day, the days back to which all dates are inactive diary days.
+INACTIVE_SPELLS_SQL = f"""WITH {ACTIVITY_CTES},
+active_days AS (
+  SELECT DISTINCT s.DayID FROM stages s JOIN trips t ON s.TripID = t.TripID
+  WHERE s.SurveyYear >= 2004 AND s.StageMode_B04ID IN (1, 2)
+),
+dates AS (
+  SELECT d.IndividualID, CAST(d.DiaryDate AS DATE) AS day, MAX(CASE WHEN x.DayID IS NULL THEN 0 ELSE 1 END) AS active
+  FROM diary_days d LEFT JOIN active_days x ON d.DayID = x.DayID
+  WHERE d.DiaryDate IS NOT NULL AND d.IndividualID IN (SELECT IndividualID FROM activity) GROUP BY ALL
+),
+stretches AS (
+  SELECT a.IndividualID, a.day AS first, b.day AS last, COUNT(*) AS length
+  FROM dates a JOIN dates b ON a.IndividualID = b.IndividualID AND b.day >= a.day
+  JOIN dates c ON c.IndividualID = a.IndividualID AND c.day BETWEEN a.day AND b.day
+  GROUP BY ALL HAVING MAX(c.active) = 0 AND COUNT(*) = date_diff('day', a.day, b.day) + 1
+),
+best AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY IndividualID ORDER BY length DESC, first) AS place FROM stretches
+),
+totals AS (SELECT IndividualID, COUNT(*) AS days, SUM(active) AS active_days FROM dates GROUP BY IndividualID)
+SELECT a.IndividualID, CAST(COALESCE(t.days, 0) AS INTEGER) AS days, CAST(COALESCE(t.active_days, 0) AS INTEGER) AS active_days,
+       CAST(COALESCE(b.length, 0) AS INTEGER) AS longest_spell, b.first AS spell_start, b.last AS spell_end
+FROM activity a LEFT JOIN totals t USING (IndividualID) LEFT JOIN (SELECT * FROM best WHERE place = 1) b USING (IndividualID)"""

@@ -18,6 +18,7 @@ def _rows(pdf) -> list:
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name, sql", [
     ("active_travel_trend", persons_sql.ACTIVE_TRAVEL_TREND_SQL),
+    ("active_enough_share", fusion_sql.ACTIVE_ENOUGH_SHARE_SQL),
     ("fusion_holdout_by_tier", fusion_sql.HOLDOUT_BY_TIER_SQL),
 ])
 def test_job_agrees_with_reference_sql(spark, data_root, folder, name, sql):
