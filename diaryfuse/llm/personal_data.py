@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from diaryfuse.llm.components import connected_components
+from diaryfuse.llm.hash_filter import HashFilter
 from diaryfuse.llm.hashing import hash_each, hash_windows, mix
 from diaryfuse.llm.tables import slices, texts, written
 
@@ -41,7 +42,6 @@ _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() els
 _SHORTEST_TERM = 3
 #: Copies are told by the smallest hashes of their word triples: equal in one of so many sets of three.
 _SETS = 4
-_WORD_BITS = 21  # a set of hashes is kept as 2**21 words of 64 bits
 
 
 def _luhn(digits: str) -> bool:
@@ -118,34 +118,14 @@ def _mentions(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc", "entity", "terms", "keys"])
 
 
-class _Filter:
-    """A set of hashes of fixed size that may take a few others for its own. It only saves work: joins decide."""
-
-    def __init__(self, terms: DataFrame):
-        """``terms`` has a column ``term``; at most 2**21 rows come to the driver, however many terms there are."""
-        bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(term, {58 - _WORD_BITS}) & 63 as int))")
-        words = terms.groupBy(F.shiftrightunsigned("term", 64 - _WORD_BITS).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-        self.words, self.bits = words["word"].to_numpy(np.int64), words["bits"].to_numpy(np.int64).view(np.uint64)
-
-    def table(self) -> np.ndarray:
-        dense = np.zeros(1 << _WORD_BITS, np.uint64)
-        dense[self.words] = self.bits
-        return dense
-
-    @staticmethod
-    def held(dense: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        word, bit = hashes >> np.uint64(64 - _WORD_BITS), hashes >> np.uint64(58 - _WORD_BITS) & np.uint64(63)
-        return dense[word.astype(np.int64)] >> bit & np.uint64(1) == 1
-
-
-def _counted(batches: Iterator[pa.RecordBatch], wanted: _Filter) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], wanted: HashFilter) -> Iterator[pa.RecordBatch]:
     """In how many texts of a slice each wanted term occurs."""
     dense = wanted.table()
     for batch in slices(batches):
         found = [np.empty(0, np.uint64)]
-        for text in batch.column("text").to_pylist() if wanted.words.size else []:
+        for text in batch.column("text").to_pylist() if wanted else []:
             hashes = _terms(text)
-            found.append(hashes[_Filter.held(dense, hashes)])
+            found.append(hashes[HashFilter.held(dense, hashes)])
         terms, counts = np.unique(np.concatenate(found), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts, pa.int64())], ["term", "texts"])
 
@@ -181,26 +161,26 @@ def disclosing_terms(docs: DataFrame, text_col: str = "text", reach: int = REACH
         "entity", "with_entity", "copies", source.alias("source"), F.explode("terms").alias("term")).groupBy("entity", "term").agg(
         F.sum("copies").alias("together"), F.first("with_entity").alias("with_entity"),
         F.min("source").alias("a"), F.max("source").alias("b")).where("a < b").join(near, "term").where(discloses("at_least")), "entity-terms")
-    counts = plain.mapInArrow(partial(_counted, wanted=_Filter(pairs)), "term long, texts long").groupBy("term").agg(F.sum("texts").alias("with_term"))
+    counts = plain.mapInArrow(partial(_counted, wanted=HashFilter(pairs, "term")), "term long, texts long").groupBy("term").agg(F.sum("texts").alias("with_term"))
     return written(pairs.join(counts, "term").where(discloses("with_term")).select("term").distinct(), "disclosing-terms")
 
 
 _SPAN = "struct<start: long, kind: int, end: long>"
 
 
-def _spans(batches: Iterator[pa.RecordBatch], disclosing: _Filter, keep_text: bool) -> Iterator[pa.RecordBatch]:
+def _spans(batches: Iterator[pa.RecordBatch], disclosing: HashFilter, keep_text: bool) -> Iterator[pa.RecordBatch]:
     dense = disclosing.table()
     for batch in slices(batches):
         base, terms = [], []
         for text in batch.column("text").to_pylist():
             spans, hits = base_spans(text), []
-            if disclosing.words.size:
+            if disclosing:
                 hashes = _terms(text)
-                if _Filter.held(dense, hashes).any():
+                if HashFilter.held(dense, hashes).any():
                     at = [m.span() for m in _TERM.finditer(text)]
                     hashes = hash_each([text[a:b].encode().translate(_PLAIN) for a, b in at])
                     hits = [{"term": int(h), "start": a, "end": b} for (a, b), h, held in zip(
-                        at, hashes.view(np.int64), _Filter.held(dense, hashes)) if held and not any(s < b and a < e for s, _, e in spans)]
+                        at, hashes.view(np.int64), HashFilter.held(dense, hashes)) if held and not any(s < b and a < e for s, _, e in spans)]
             base.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
             terms.append(hits)
         whole = [pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]),
@@ -221,7 +201,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     terms = disclosing_terms(docs, text_col, reach, limit)
     rows = texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
-    found = written(rows.mapInArrow(partial(_spans, disclosing=_Filter(terms), keep_text=keep_text),
+    found = written(rows.mapInArrow(partial(_spans, disclosing=HashFilter(terms, "term"), keep_text=keep_text),
                                     f"row long, doc_id long, text string, spans array<{_SPAN}>, terms array<struct<term: long, start: long, end: long>>"), "personal-data")
     hits = found.where("size(terms) > 0").select("row", F.inline("terms")).join(terms, "term", "left_semi")
     extra = hits.groupBy("row").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("more"))

@@ -1,84 +1,101 @@
-from diaryfuse.llm.line_dedup import line_chunks, remove_repeated_lines
+"""Line dedup against a plain search of all earlier text. All texts are made up."""
 
+import random
 
-def expected(rows):
-    """Remove the lines of every chunk that came before."""
-    seen, kept = set(), {}
-    for doc, text in sorted((r for r in rows if r[0] is not None and r[1] is not None)):
-        lines, gone = text.encode().split(b"\n"), set()
-        for first, last in line_chunks(lines):
-            chunk = tuple(lines[first:last + 1])
-            if chunk in seen:
-                gone.update(range(first, last + 1))
-            seen.add(chunk)
-        kept[doc] = b"\n".join(line for i, line in enumerate(lines) if i not in gone).decode()
-    return kept
+import pytest
 
+from diaryfuse.llm.line_dedup import remove_repeated_lines
 
-def test_neighbouring_lines_share_a_chunk_and_cuts_shift_little():
-    lines = [b"line %d" % (i * i % 97) for i in range(200)]
-    chunks = line_chunks(lines)
-    assert chunks[0][0] == 0 and chunks[-1][1] == 199
-    assert all(a[1] == b[0] for a, b in zip(chunks, chunks[1:])) and all(a < b for a, b in chunks)
-    moved = {(a - 1, b - 1) for a, b in line_chunks([b"new line", *lines])} ^ set(chunks)
-    assert len(moved) <= 4
+LEAST = 16
 
 
-def test_blank_lines_are_no_passage():
-    assert line_chunks([b""]) == line_chunks([b"", b" ", b"one", b"", b""]) == []
-    assert line_chunks([b"", b"one", b"", b"two", b""]) == [(1, 3)]
+def passages(lines):
+    """All stretches of two or more lines with enough words, and no more than a few lines."""
+    filled = [i for i, line in enumerate(lines) if line.strip()]
+    for k, first in enumerate(filled):
+        words = len(lines[first].split())
+        for last in filled[k + 1:]:
+            words += len(lines[last].split())
+            if words >= LEAST:
+                yield first, last
+            if words - len(lines[first].split()) >= 6 * LEAST:
+                break
 
 
-def test_a_line_repeated_in_a_row_stays_once(docs_of):
-    rows = [(1, "\n".join(["same"] * 90)), (2, "own\n" + "same\n" * 50 + "end")]
-    found = {r.doc_id: r.text.split("\n") for r in remove_repeated_lines(docs_of(rows)).collect()}
-    assert found[1] == ["same"]
-    assert (found[2][0], found[2][-1]) == ("own", "end") and len(found[2]) <= 4  # the chunks with "own" and "end" stay
+def check(given, found):
+    """What goes came before in a passage, and what came before in a passage of long lines goes."""
+    assert set(found) == set(given)
+    seen = {}
+    for doc in sorted(given):
+        lines = given[doc].split("\n")
+        before, must = set(), set()
+        for first, last in passages(lines):
+            at = seen.setdefault("\n".join(lines[first:last + 1]), (doc, first))
+            if at != (doc, first):
+                before.update(range(first, last + 1))
+                if last == first + 1 or not "".join(lines[first + 1:last]).strip():
+                    must.update(range(first, last + 1))
+        kept, reached = found[doc].split("\n") if found[doc] or lines == [""] else [], {0}
+        for i, line in enumerate(lines):  # how many lines of the result can have come from the lines up to here
+            reached = {n for n in reached if i in before} | {n + 1 for n in reached if i not in must and n < len(kept) and kept[n] == line}
+            assert reached, (doc, i, line)
+        assert len(kept) in reached, doc
 
 
-def test_passages_inside_other_text_are_mostly_removed(docs_of):
-    passage = [f"terms of use, part {i}" for i in range(12)]
-    rows = [(d, "\n".join([f"own {d}", *passage, f"other {d}"])) for d in range(1, 30)]
-    found = {r.doc_id: r.text.split("\n") for r in remove_repeated_lines(docs_of(rows)).collect()}
-    assert found[1] == rows[0][1].split("\n")
-    for doc in range(2, 30):
-        assert {f"own {doc}", f"other {doc}"} <= set(found[doc]) and len(found[doc]) <= 6
+def texts_of(docs):
+    return {r.doc_id: r.text for r in docs.collect() if r.text is not None and r.doc_id is not None}
 
 
-def test_short_passages_inside_other_text_go_whole(docs_of):
-    rows, own = [], {}
+def test_passages_of_long_lines_go_whole_inside_other_text(docs_of):
+    draw, rows, own = random.Random(3), [], {}
     for size in (2, 3, 4):
-        for number in range(20):
-            passage = [f"line {i} of passage {number} with {size} lines " + "and many more words " * 20 for i in range(size)]
+        for number in range(40):
+            passage = [" ".join(f"word{draw.randrange(10 ** 6)}" for _ in range(9)) for _ in range(size)]
             for copy in range(2):
                 doc = len(rows) + 1
-                own[doc] = [f"before {doc}", *passage * (copy == 0), f"after {doc}"]
+                own[doc] = "\n".join([f"before {doc}", *passage * (copy == 0), f"after {doc}"])
                 rows.append((doc, "\n".join([f"before {doc}", *passage, f"after {doc}"])))
-    assert {r.doc_id: r.text.split("\n") for r in remove_repeated_lines(docs_of(rows)).collect()} == own
+    assert texts_of(remove_repeated_lines(docs_of(rows))) == own
+
+
+def test_code_dialogue_and_lists_stay(docs_of):
+    rows = [(1, "int one() {\n  if (a) {\n    return 1;\n  }\n}"), (2, "int two() {\n  if (b) {\n    return 2;\n  }\n}"),
+            (3, "Are you there?\nYes.\nNo."), (4, "Is it late?\nYes.\nNo."), (5, "- milk\n- eggs\n- tea"), (6, "- eggs\n- tea\n- salt")]
+    assert texts_of(remove_repeated_lines(docs_of(rows))) == dict(rows)
+
+
+def test_short_lines_go_in_a_long_passage(docs_of):
+    passage = "\n".join(f"term {i}" for i in range(60))
+    found = texts_of(remove_repeated_lines(docs_of([(1, f"a\n{passage}\nb"), (2, f"c\n{passage}\nd")])))
+    assert found[1] == f"a\n{passage}\nb"
+    assert found[2].startswith("c\n") and found[2].endswith("\nd") and len(found[2].split("\n")) < 12
+
+
+def test_a_line_repeated_in_a_row_stays_once(docs_of):
+    assert texts_of(remove_repeated_lines(docs_of([(1, "\n".join(["same"] * 90))]))) == {1: "same"}
 
 
-def test_repeated_passages_go_but_for_the_first(docs_of):
-    passage = "\n".join(f"boiler plate {i}" for i in range(30))
-    rows = [(8, f"own eight\n{passage}\nend"), (2, f"{passage}\n{passage}"), (5, "own\nlines\nonly"), (6, "own\nlines\nonly"),
-            (3, None), (4, ""), (None, passage), (7, "single")]
-    found = remove_repeated_lines(docs_of(rows), length_col="n_chars").collect()
-    assert {r.doc_id: r.text for r in found if r.doc_id not in (3, None)} == expected(rows)
+def test_odd_rows(docs_of):
+    passage = "\n".join(f"boiler plate number {i}" for i in range(30))
+    rows = [(8, f"own eight\n{passage}\nend"), (2, f"{passage}\n{passage}"), (3, None), (4, ""), (None, passage), (7, "single"), (9, "\n\n \n")]
+    found = remove_repeated_lines(docs_of(rows).withColumnRenamed("source", "_repeated_chunks"), length_col="n_chars").collect()
+    assert sorted(str(r.doc_id) for r in found) == sorted(str(i) for i, _ in rows)
+    texts = {r.doc_id: r.text for r in found}
+    assert texts[None] == passage and texts[3] is None and texts[4] == "" and texts[9] == "\n\n \n"
+    assert texts[2].startswith(passage) and texts[8].startswith("own eight\n") and len(texts[8]) < 150
     assert all(r.n_chars == len(r.text) for r in found if r.text is not None)
-    assert next(r.text for r in found if r.doc_id is None) == passage
-    assert next(r for r in found if r.doc_id == 3).text is None
+    assert remove_repeated_lines(docs_of([])).count() == 0
 
 
 def test_rows_repeated_with_their_id_keep_their_text(docs_of):
-    text = "\n".join(map(str, range(20)))
+    text = "\n".join(f"line {i}" for i in range(20))
     assert [r.text for r in remove_repeated_lines(docs_of([(1, text), (1, text)])).collect()] == [text, text]
 
 
-def test_whole_table(spark, data_root):
-    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumnRenamed("source", "_repeated_chunks")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_whole_table(spark, data_root, folder):
+    docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
+    docs = docs.where("doc_id is not null and text is not null").dropDuplicates(["doc_id"])
     found = remove_repeated_lines(docs)
     assert found.columns == docs.columns
-    assert {r.doc_id: r.text for r in found.collect() if r.text is not None} == expected([(r.doc_id, r.text) for r in docs.collect()])
-
-
-def test_empty_table(docs_of):
-    assert remove_repeated_lines(docs_of([])).count() == 0
+    check(texts_of(docs), texts_of(found))
