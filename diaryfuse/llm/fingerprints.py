@@ -8,6 +8,8 @@ that is the same for every text, so that two texts agree in it as often as they
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from diaryfuse.llm.hashing import hash_each, hash_windows, mix
 
@@ -57,3 +59,23 @@ def likeness(one: str, other: str) -> float:
     agreeing = (np.count_nonzero(differing >> 4 == 0) + np.count_nonzero(differing & 15 == 0)) / BINS
     chance = 1 / (1 << BITS)
     return max(0.0, (agreeing - chance) / (1 - chance))
+
+
+@F.pandas_udf(T.StringType())
+def fingerprint_of(texts: pd.Series) -> pd.Series:
+    """Fingerprints of a column of texts; a null one counts as empty."""
+    return texts.map(fingerprint, na_action=None).astype(object)
+
+
+@F.pandas_udf(T.DoubleType())
+def likeness_of(one: pd.Series, other: pd.Series) -> pd.Series:
+    """Likeness of two columns of fingerprints, row by row."""
+    return pd.Series([likeness(a, b) for a, b in zip(one, other)], dtype=float)
+
+
+def fingerprint_texts(docs: DataFrame, **texts: str | Column) -> DataFrame:
+    """``docs`` with a fingerprint for each of ``texts``, given as new column and text column.
+
+    Every row stays, whatever its other columns hold, and equal texts have equal fingerprints.
+    """
+    return docs.withColumns({name: fingerprint_of(text) for name, text in texts.items()})

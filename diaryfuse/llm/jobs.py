@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from diaryfuse.llm import decontamination, line_dedup, packing, personal_data, quality, simhash, substring_dedup, token_files, warc
+from diaryfuse.llm import decontamination, line_dedup, packing, personal_data, quality, simhash, substring_dedup, token_files, url_filter, warc
 from diaryfuse.llm.encoding import definition
 from diaryfuse.llm.tables import read
 from diaryfuse.session import new_work_dir
@@ -83,3 +83,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_data.find_personal_data(read(spark, data_dir, "documents")).select(
         "doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def judge_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page fetch with the blocklists that covered its URL at that time."""
+    changes = read(spark, data_dir, "blocklist_changes").select(
+        F.col("ListName").alias("list_name"), F.col("Entry").alias("pattern"), F.col("ChangeTime").alias("changed_at"),
+        (F.col("Action") == "add").alias("listed"), F.col("ChangeID").alias("number"))
+    return url_filter.judge_captures(read(spark, data_dir, "page_fetches"), changes, "FetchID", "Url", "FetchTime")

@@ -27,6 +27,8 @@ HASH_SEED = 42
 LARGEST_RUN = 1 << 16
 #: Hashes whose bits are counted at once.
 _COUNTED = 1 << 16
+#: Ids are below this.
+_NO_ID = 1 << 62
 
 
 def fingerprint(text: str, shingle: int) -> int:
@@ -204,13 +206,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4,
     smallest id among all documents reachable over links of at most ``distance``
     differing bits. Texts without words, null and empty ones included, have the
     fingerprint 0 and are linked like any other. A row with a null id gets its
-    group as well, which is null if no member has an id. Other columns are ignored.
+    group as well, which is null if no member has an id. Ids are below 2**62. Other columns are ignored.
     """
     prints = written(texts(docs, id_col, text_col).mapInArrow(
         partial(_fingerprints, shingle=shingle), "id long, bits long"), "simhash")
-    nodes = prints.groupBy("bits").agg(F.min("id").alias("node"))
-    roots = connected_components(near_links(nodes.where("node is not null"), distance, largest_run))
-    groups = nodes.join(roots, "node", "left").select(
-        F.col("bits").alias("group_bits"), F.coalesce("root", "node").alias("component_id"))
-    return prints.join(groups, F.col("bits") == F.col("group_bits"), "left").select(
-        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    # Fingerprints without any id are linked too: their stand-ins are above all ids, so they are never the smallest of a group with one.
+    stand_in = F.lit(_NO_ID) + F.shiftrightunsigned(F.xxhash64("bits"), 2)
+    nodes = written(prints.groupBy("bits").agg(F.coalesce(F.min("id"), stand_in).alias("node"), F.count("*").alias("copies")), "simhash-nodes")
+    roots = connected_components(near_links(nodes, distance, largest_run))
+    groups = written(nodes.join(roots, "node", "left").select(
+        "bits", "copies", F.coalesce("root", "node").alias("component_id")), "simhash-groups")
+    # A fingerprint that over a thousandth of all rows have is frequent. There are fewer than a thousand of them, so they are sent
+    # to all tasks, and no task gets all copies of one.
+    frequent = F.col("copies") * 1000 > F.lit(prints.count())
+    looked_up = prints.join(F.broadcast(groups.where(frequent).drop("copies")), "bits", "left")
+    rest = looked_up.where("component_id is null").select("bits", "id").join(groups.where(~frequent).drop("copies"), "bits")
+    return looked_up.where("component_id is not null").select("bits", "id", "component_id").union(rest).select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+        F.when(F.col("component_id") < _NO_ID, F.col("component_id")).alias("component_id"))

@@ -73,6 +73,22 @@ def test_groups_of_odd_documents(docs_of):
     assert found[9].fingerprint == "0" * 16
 
 
+def test_near_copies_without_ids(docs_of):
+    words = [f"word{i}" for i in range(400)]
+    near = " ".join(words[:200] + ["other"] + words[201:])
+    alone = " ".join(f"x{i}" for i in range(50))
+    bits = [simhash.fingerprint(t, 4) for t in (" ".join(words), near)]
+    assert 0 < (bits[0] ^ bits[1]).bit_count() <= 6
+    found = simhash.near_duplicate_groups(docs_of([(3, " ".join(words)), (None, near), (None, alone)]), distance=6).collect()
+    assert sorted((str(r.doc_id), str(r.component_id)) for r in found) == [("3", "3"), ("None", "3"), ("None", "None")]
+
+
+def test_frequent_fingerprints(docs_of):
+    rows = [(i, "very common text here" if i % 2 else f"text number {i} of many others {i}") for i in range(3000)]
+    found = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs_of(rows), distance=0).collect()}
+    assert len(found) == 3000 and all(found[i] == (1 if i % 2 else i) for i in range(3000))
+
+
 def test_empty_table(docs_of):
     assert simhash.near_duplicate_groups(docs_of([])).count() == 0
 

@@ -1,7 +1,12 @@
 from datetime import datetime as at
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import functions as F
 
+from diaryfuse.llm import jobs
+from diaryfuse.llm.tables import read
+
 from diaryfuse.llm.url_filter import judge_captures, url_keys, validity_intervals
 
 
@@ -25,7 +30,8 @@ def test_intervals(spark):
 
 def test_keys(spark):
     keys = lambda url: spark.createDataFrame([(url,)], "u string").select(url_keys(F.col("u"))).first()[0]
-    assert keys("https://me@A.b.Org:80/X//y?q=/z#f") == ["a.b.org", "b.org", "org", "a.b.org/x", "a.b.org/x/y"]
+    assert keys("https://me@A.b.Org:80/X//y?q=/z#f") == ["a.b.org", "b.org", "a.b.org/x", "a.b.org/x/y"]
+    assert keys("http://Host.:80") == ["host"] and keys("a.b.:8") == ["a.b"]
 
 
 def test_captures_are_judged_as_of_their_fetch_time(spark):
@@ -38,3 +44,22 @@ def test_captures_are_judged_as_of_their_fetch_time(spark):
     assert {r.page_id: r.lists for r in found if r.lists} == {2: ["ads"], 4: ["ads"], 6: ["spam"], None: ["ads"]}
     assert len(found) == len(rows) and all(r.blocked == bool(r.lists) for r in found)
     assert judge_captures(table.limit(0), entries(spark).limit(0)).count() == 0
+
+
+def test_all_fetches_against_replayed_lists(spark, data_root):
+    table = f"{data_root}/sf0.01"
+    changes = sorted(read(spark, table, "blocklist_changes").collect(), key=lambda c: (c.ChangeTime, c.ChangeID))
+    fetches = sorted(read(spark, table, "page_fetches").collect(), key=lambda f: f.FetchTime)
+    expected, listed, at = {}, set(), 0
+    for fetch in fetches:
+        while at < len(changes) and changes[at].ChangeTime <= fetch.FetchTime:
+            entry = changes[at].ListName, changes[at].Entry.lower().rstrip("/")
+            listed = listed | {entry} if changes[at].Action == "add" else listed - {entry}
+            at += 1
+        parts = urlsplit(fetch.Url)
+        host = parts.hostname.rstrip(".")
+        page = f"{host}/{'/'.join(p for p in parts.path.lower().split('/') if p)}/"
+        expected[fetch.FetchID] = sorted({name for name, entry in listed if (
+            page.startswith(f"{entry}/") if "/" in entry else f".{host}".endswith(f".{entry}"))})
+    found = {r.FetchID: r.lists for r in jobs.judge_fetches(spark, table).collect()}
+    assert found == expected and 0 < sum(map(bool, found.values())) < len(found)
