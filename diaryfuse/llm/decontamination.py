@@ -1,180 +1,182 @@
 """Finding benchmark passages in documents: a prefix-filtered join that ends in exact comparison.
 
 An item is contained in a document where 13 consecutive words of it are. All shingles
-of such a window then occur as well, so its rarest one is enough to find candidates. The place of the
-shingle in the window says where the whole window has to lie.
+of such a window then occur as well, so the one that is rarest in the documents is enough to find
+candidates, and a window with a shingle that no document has needs no search at all. The place of the
+shingle in the window says where the whole window has to lie; there the words are compared.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from diaryfuse.llm.tables import written
+from diaryfuse.llm.hash_filter import HashFilter
+from diaryfuse.llm.hashing import hash_each, hash_windows
+from diaryfuse.llm.tables import SLICE_BYTES, slices, written
 
 WINDOW = 13
 #: Words of a shingle; a shorter window is one shingle.
 SHINGLE = 3
-#: Benchmark text that is sent to the tasks at a time; a larger benchmark is searched for block by block.
-BLOCK_BYTES = 8_000_000
+#: The most frequent shingles, whose occurrences are spread over ``PARTS`` join keys each. Any other
+#: shingle has at most a thousandth of all occurrences.
+FREQUENT = 1000
+PARTS = 32
 
-_FOUND = "words int, spans array<struct<first:int,next:int>>, items array<string>"
+_NEAR = "array<struct<shingle:long,at:int,before:int,context:string>>"
 #: A-Z become a-z; every other ASCII character but a-z and 0-9 becomes a space.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
-def plain_words(text: str) -> list[bytes]:
-    return text.encode().translate(_PLAIN).split()
+def plain_words(text: str | None) -> list[bytes]:
+    return (text or "").encode().translate(_PLAIN).split()
 
 
-def _shingles(words: list[bytes], width: int) -> Iterator[tuple[bytes, ...]]:
-    return zip(*(words[i:] for i in range(width)))
-
-
-def item_windows(items: list[tuple[str, str]], window: int) -> dict[tuple[bytes, ...], list[str]]:
-    """Each window with the ids of its items; an item of fewer words is one window, one without words none."""
-    found: dict[tuple[bytes, ...], list[str]] = {}
-    for item, text in items:
-        words = plain_words(text)
-        for run in set(_shingles(words, min(window, len(words)))) if words else ():
-            found.setdefault(run, []).append(item)
-    return found
-
+def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Item, words and shingles of each window; an item of fewer words is one window, one without words none."""
+    for batch in slices(batches):
+        rows = []
+        for item, text in zip(batch.column("item").to_pylist(), batch.column("text").to_pylist()):
+            words = plain_words(text)
+            if words:
+                size = min(window, len(words))
+                width = min(SHINGLE, size)
+                shingles = hash_windows(hash_each(words), width).view(np.int64)
+                names = [word.decode() for word in words]
+                rows += [(item, names[i:i + size], shingles[i:i + size - width + 1]) for i in range(len(words) - size + 1)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*rows), (pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())))], ["item", "words", "shingles"])
 
-def _count(docs: DataFrame, text_col: str, shingles: set[tuple[bytes, ...]]) -> Counter:
-    """How often each of the benchmark's shingles occurs in all documents."""
-    numbers = {shingle: i for i, shingle in enumerate(sorted(shingles))}
-    widths = sorted({len(s) for s in shingles})
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                words = plain_words(text.as_py() or "")
-                for width in widths:
-                    total.update(filter(numbers.__contains__, _shingles(words, width)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([numbers[s] for s in total], pa.int32()), pa.array(total.values(), pa.int64())], ["shingle", "n"])
-
-    names = list(numbers)
-    found = docs.select(text_col).mapInArrow(counts, "shingle int, n long").groupBy("shingle").agg(F.sum("n")).collect()
-    return Counter({names[i]: n for i, n in found})
-
-
-def prefixes(windows: dict[tuple[bytes, ...], list[str]], counts: Counter) -> dict[tuple[bytes, ...], list[tuple]]:
-    """By the rarest shingle of each window: its place there, the window and the window's items."""
-    found: dict[tuple[bytes, ...], list[tuple]] = {}
-    for run, items in windows.items():
-        _, shingle, place = min((counts[s], s, i) for i, s in enumerate(_shingles(run, min(SHINGLE, len(run)))))
-        found.setdefault(shingle, []).append((place, list(run), items))
-    return found
-
-
-def occurrences(text: str, index: dict, widths: list[int]) -> tuple[int, list[dict], list[str]]:
-    """Number of words, covered spans of words and items of a text."""
-    words = plain_words(text)
-    starts: dict[int, int] = {}
-    items: set[str] = set()
+def _held(words: list[list[bytes]], widths: list[int], table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, place and hash of the texts' shingles that are in a hash filter."""
+    counts = np.fromiter(map(len, words), np.int64, len(words))
+    text = np.repeat(np.arange(counts.size), counts)
+    place = np.arange(text.size) - np.repeat(np.cumsum(counts) - counts, counts)
+    left = np.repeat(counts, counts) - place
+    hashes = hash_each(list(chain.from_iterable(words)))
     for width in widths:
-        for at, shingle in enumerate(_shingles(words, width)):
-            if shingle in index:
-                for place, run, of in index[shingle]:
-                    start, end = at - place, at - place + len(run)
-                    if start >= 0 and end <= len(words) and words[start:end] == run:
-                        starts[start] = max(end, starts.get(start, 0))
-                        items.update(of)
-    spans: list[dict] = []
-    for start, end in sorted(starts.items()):
-        if spans and start <= spans[-1]["next"]:
-            spans[-1]["next"] = max(end, spans[-1]["next"])
-        else:
-            spans.append({"first": start, "next": end})
-    return len(words), spans, sorted(items)
-
-
-def _search(index: dict) -> Column:
-    widths = sorted({len(s) for s in index})
-
-    @F.pandas_udf(_FOUND)
-    def search(texts: pd.Series) -> pd.DataFrame:
-        rows = [occurrences(text or "", index, widths) for text in texts]
-        return pd.DataFrame(rows, columns=["words", "spans", "items"])
+        found = hash_windows(hashes, width)
+        at = np.flatnonzero(HashFilter.held(table, found) & (left[:found.size] >= width))
+        yield text[at], place[at], found[at]
+
+
+def _counts(batches: Iterator[pa.RecordBatch], widths: list[int], wanted: HashFilter) -> Iterator[pa.RecordBatch]:
+    """How often each wanted shingle occurs in a slice of documents."""
+    table = wanted.table()
+    for batch in slices(batches):
+        words = [plain_words(text) for text in batch.column("text").to_pylist()]
+        for _, _, found in _held(words, widths, table):
+            shingles, n = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n, pa.int64())], ["shingle", "n"])
+
+
+def _parts(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "")
+        if size > SLICE_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def _search(widths: list[int], wanted: HashFilter, window: int) -> Column:
+    """Number of words of a text, and its wanted shingles with the words that a window around each can have."""
+
+    def rows(texts: list[str | None], table: np.ndarray) -> Iterator[tuple[int, list[dict]]]:
+        words = [plain_words(text) for text in texts]
+        near: list[list[dict]] = [[] for _ in texts]
+        for found in _held(words, widths, table):
+            for text, at, shingle in zip(found[0].tolist(), found[1].tolist(), found[2].view(np.int64).tolist()):
+                first = max(0, at - window + 1)
+                near[text].append({"shingle": shingle, "at": at, "before": at - first,
+                                   "context": b" ".join(words[text][first:at + window]).decode()})
+        return zip(map(len, words), near)
+
+    @F.pandas_udf(f"words int, near {_NEAR}")
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table = wanted.table()
+        for batch in batches:
+            yield pd.DataFrame([row for part in _parts(batch) for row in rows(part, table)], columns=["words", "near"])
 
     return search
 
 
-_SPANS = pa.list_(pa.struct([("first", pa.int32()), ("next", pa.int32())]))
-
-
-def _hits(batches: Iterator[pa.RecordBatch], index: dict) -> Iterator[pa.RecordBatch]:
-    """Row number, spans and items of the texts that have any."""
-    widths = sorted({len(s) for s in index})
-    for batch in batches:
-        found = [(row, *occurrences(text or "", index, widths)[1:]) for row, text in zip(*(c.to_pylist() for c in batch.columns))]
-        found = [hit for hit in found if hit[2]]
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*found), (pa.int64(), _SPANS, pa.list_(pa.string())))], ["row", "spans", "items"])
-
-
-def _index(docs: DataFrame, text_col: str, block: list[tuple[str, str]], window: int) -> dict:
-    windows = item_windows(block, window)
-    shingles = {s for run in windows for s in _shingles(run, min(SHINGLE, len(run)))}
-    return prefixes(windows, _count(docs, text_col, shingles) if shingles else Counter())
-
-
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, limit: int) -> Iterator[list[tuple[str, str]]]:
-    block, held = [], 0
-    for item, text in benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), text_col).where(
-            F.col(text_col).isNotNull()).toLocalIterator():
-        if block and held + len(text) > limit:
-            yield block
-            block, held = [], 0
-        block.append((item, text))
-        held += len(text)
-    yield block
+def _rarest(docs: DataFrame, text_col: str, windows: DataFrame, widths: list[int]) -> DataFrame:
+    """The shingle of each window that the documents have least often, and its place; only windows whose shingles all occur."""
+    shingles = windows.select("words", "items", F.posexplode("shingles").alias("place", "shingle"))
+    counts = docs.select(F.col(text_col).alias("text")).mapInArrow(
+        partial(_counts, widths=widths, wanted=HashFilter(shingles, "shingle")), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return shingles.join(counts, "shingle", "left").groupBy("words").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "place")).alias("rarest"),
+        F.first("items").alias("items")).where("rarest.n > 0").select("rarest.*", "words", "items")
+
+
+def _occurrences(near: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Number of covered words and items by ``row``, from the wanted shingles of the documents."""
+    frequent = [r.shingle for r in rarest.select("shingle", "n").distinct().orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect()]
+    is_frequent = F.col("shingle").isin(frequent)
+    near = near.withColumn("part", F.when(is_frequent, F.pmod(F.xxhash64("row", "at"), F.lit(PARTS)).cast("int")).otherwise(0))
+    rarest = rarest.withColumn("part", F.explode(
+        F.when(is_frequent, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))))
+    size, begin = F.size("words"), F.col("before") - F.col("place")
+    there = F.slice(F.split("context", " "), F.greatest(begin, F.lit(0)) + 1, size)
+    first = F.col("at") - F.col("place")
+    spans = near.join(rarest, ["shingle", "part"]).where((begin >= 0) & (there == F.col("words"))).groupBy("row").agg(
+        F.array_sort(F.collect_set(F.struct(first.alias("first"), (first + size).alias("next")))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    covered = F.aggregate(
+        "spans", F.struct(F.lit(0).alias("until"), F.lit(0).alias("n")), lambda so_far, span: F.struct(
+            F.greatest(so_far["until"], span["next"]).alias("until"),
+            (so_far["n"] + F.greatest(span["next"] - F.greatest(span["first"], so_far["until"]), F.lit(0))).alias("n")),
+        lambda so_far: so_far["n"])
+    return spans.select("row", covered.alias("n_hit"), "items")
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, output: str = "benchmark_hits", text_col: str = "text",
-                       item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
-                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                       item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` with a column ``output``: what each text has in common with the benchmark.
 
     The struct has ``n_words``, ``n_hit`` (words inside any occurrence of a window), ``items``
     (ids as strings, sorted) and ``contaminated``: whether hits are a twentieth of the
     words or more. Texts and windows are compared word by word. A null text has no words;
     items with a null text are skipped, those with a null id are listed as an empty string. An
-    existing column ``output`` is replaced. With a benchmark of up to ``block_bytes`` no document is
-    shuffled. A larger one is searched for block by block: the documents are written once, and what a
-    block has in common with them is written before the next one is searched for, so only two blocks are held at a time.
+    existing column ``output`` is replaced.
+
+    Both tables may be of any size. The documents are read twice and written once, with the few words around each
+    shingle that may belong to a window; only those words are joined with the benchmark, and only documents that have some
+    are shuffled to get their result.
     """
     own = "_found"
     while any(name.startswith(own) for name in docs.columns):
         own += "_"
-    blocks = _blocks(benchmark, item_col, item_text_col, block_bytes)
-    marked = docs.withColumn(own, _search(_index(docs, text_col, next(blocks), window))(F.col(text_col)))
-    hits, more = F.col(own), []
-    words, spans, items = hits["words"], hits["spans"], hits["items"]
-    for block in blocks:
-        if not more:
-            marked = written(marked.withColumn(f"{own}_row", F.monotonically_increasing_id()), "first-benchmark-hits")
-        more.append(written(marked.select(f"{own}_row", text_col).mapInArrow(
-            partial(_hits, index=_index(marked, text_col, block, window)),
-            "row long, spans array<struct<first:int,next:int>>, items array<string>"), "benchmark-hits"))
-    if more:
-        merged = reduce(DataFrame.union, more).groupBy(F.col("row").alias(f"{own}_row")).agg(
-            F.flatten(F.collect_list("spans")).alias(f"{own}_spans"), F.flatten(F.collect_list("items")).alias(f"{own}_items"))
-        marked = marked.join(merged, f"{own}_row", "left")
-        spans, items = (F.concat(c, F.coalesce(f"{own}_{name}", F.array())) for c, name in ((spans, "spans"), (items, "items")))
-    marked = marked.withColumn(own, F.struct(
-        words.alias("n_words"),
-        F.size(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["next"] - 1))))).alias("n_hit"),
-        F.array_sort(F.array_distinct(items)).alias("items")))
-    marked = marked.withColumn(output, hits.withField(
-        "contaminated", (hits["n_hit"] > 0) & (20 * hits["n_hit"].cast("long") >= hits["n_words"])))
-    return marked.select(*docs.columns, *[output] * (output not in docs.columns))
+    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(item_text_col).alias("text"))
+    windows = written(items.mapInArrow(
+        partial(_windows, window=window), "item string, words array<string>, shingles array<long>").groupBy("words").agg(
+        F.collect_set("item").alias("items"), F.first("shingles").alias("shingles")), "benchmark-windows")
+    widths = [r.width for r in windows.select(F.least(F.size("words"), F.lit(SHINGLE)).alias("width")).distinct().collect()]
+    rarest = written(_rarest(docs, text_col, windows, widths), "rarest-shingles")
+    marked = written(docs.withColumn(own, _search(widths, HashFilter(rarest, "shingle"), window)(F.col(text_col))).withColumn(
+        f"{own}_row", F.monotonically_increasing_id()), "documents-near-benchmark")
+    row, near = F.col(f"{own}_row").alias("row"), F.col(own)["near"]
+    found = _occurrences(marked.select(row, F.explode(near).alias("near")).select("row", "near.*"), rarest).select(
+        F.col("row").alias(f"{own}_row"), F.struct("n_hit", "items").alias(f"{own}_hits"))
+    none = F.lit(None).cast(found.schema[f"{own}_hits"].dataType)
+    some = marked.where(F.size(near) > 0).join(found, f"{own}_row", "left")
+    rest = marked.where(F.size(near) == 0).withColumn(f"{own}_hits", none)
+    words, hits = F.col(own)["words"], F.col(f"{own}_hits")
+    n_hit = F.coalesce(hits["n_hit"], F.lit(0))
+    result = F.struct(
+        words.alias("n_words"), n_hit.alias("n_hit"), F.coalesce(hits["items"], F.array().cast("array<string>")).alias("items"),
+        ((n_hit > 0) & (20 * n_hit.cast("long") >= words)).alias("contaminated"))
+    return some.unionByName(rest).withColumn(output, result).select(*docs.columns, *[output] * (output not in docs.columns))

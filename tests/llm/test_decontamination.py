@@ -1,9 +1,10 @@
 import hashlib
+import random
 import re
 
 import pytest
 
-from diaryfuse.llm import jobs
+from diaryfuse.llm import decontamination, jobs
 from diaryfuse.llm.decontamination import mark_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -13,11 +14,11 @@ def words_of(text):
     return WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
 
 
-def expected(text, items):
+def expected(text, items, window=13):
     words, hit, found = words_of(text), set(), set()
     for item, content in items:
         own = words_of(content)
-        size = min(13, len(own))
+        size = min(window, len(own))
         windows = {tuple(own[i:i + size]) for i in range(len(own) - size + 1)} if own else ()
         for at in range(len(words)):
             if size and tuple(words[at:at + size]) in windows:
@@ -26,23 +27,42 @@ def expected(text, items):
     return len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("block_bytes", [1, 10_000])
-def test_odd_documents_and_items(spark, docs_of, block_bytes):
+@pytest.fixture(params=["-1", "10m"])
+def broadcasts_up_to(spark, request):
+    """Small tables are joined by their keys' partitions, too."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_odd_documents_and_items(spark, docs_of, broadcasts_up_to):
     long = " ".join(f"w{i}" for i in range(40))
     items = [(1, long), (10, "Short; item"), (2, "one"), (3, None), (4, ".,;"), (None, "nameless words"), (1, long), (5, "a a a a a a a a a a a a a a")]
     rows = [(1, f"before {long} after"), (2, f"x {' '.join(long.split()[3:16])} y " + "z " * 400), (3, None), (4, ""), (5, "SHORT\tITEM one One"),
-            (6, "nameless-words"), (7, " ".join(long.split()[:12])), (8, "a " * 30), (9, "short é item")]
+            (6, "nameless-words"), (7, " ".join(long.split()[:12])), (8, "a " * 30), (9, "short é item"), (10, f"{long} {long}"), (11, "one")]
     table = spark.createDataFrame(items, "item_id long, text string")
-    found = mark_contamination(docs_of(rows).withColumnRenamed("lang", "items"), table, block_bytes=block_bytes).collect()
+    found = mark_contamination(docs_of(rows).withColumnRenamed("lang", "items"), table).collect()
     assert {r.doc_id: tuple(r.benchmark_hits) for r in found} == {i: expected(t, items) for i, t in rows}
 
 
-def test_blocks_of_a_large_benchmark_are_not_sent_to_the_tasks_together(spark, docs_of, capsys):
-    table = spark.createDataFrame([(i, f"item number {i}") for i in range(5)], "item_id long, text string")
-    found = mark_contamination(docs_of([(1, "item number 0 item number 4")]), table, block_bytes=1)
-    found.explain()
-    assert capsys.readouterr().out.count("search(") <= 1
-    assert found.first().benchmark_hits.items == ["0", "4"] and found.first().benchmark_hits.n_hit == 6
+@pytest.mark.parametrize("frequent", [0, 1, 1000])
+def test_any_texts_with_few_different_words(spark, docs_of, monkeypatch, frequent):
+    monkeypatch.setattr(decontamination, "FREQUENT", frequent)
+    draw = random.Random(frequent)
+    some = lambda most: " ".join(draw.choices("abc", k=draw.randint(0, most)))
+    items = [(i, some(16)) for i in range(40)]
+    rows = [(i, some(120)) for i in range(60)]
+    found = mark_contamination(docs_of(rows), spark.createDataFrame(items, "item_id long, text string"), window=7).collect()
+    assert {r.doc_id: tuple(r.benchmark_hits) for r in found} == {i: expected(t, items, 7) for i, t in rows}
+
+
+def test_documents_are_not_told_apart_by_id(spark, docs_of):
+    rows = [(1, "the item"), (1, "other words"), (None, "the item"), (1, "the item")]
+    found = mark_contamination(docs_of(rows), spark.createDataFrame([(7, "the item")], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text, r.benchmark_hits.n_hit) for r in found) == [
+        (0, "the item", 2), (1, "other words", 0), (1, "the item", 2), (1, "the item", 2)]
 
 
 def test_whole_table(spark, data_root):
