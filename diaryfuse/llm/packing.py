@@ -1,9 +1,9 @@
 """Packing token sequences for training: near-equal windows by multiway differencing (Karmarkar-Karp).
 
 Full windows are cut off long documents first. What is left of many documents is
-balanced over as many windows as its total needs: partial partitions are merged so
-that the fullest window of one meets the emptiest of the other. Where a window exceeds the
-capacity by more than can be trimmed, one more window is used.
+balanced over windows: partial partitions are merged so that the fullest window of one meets the
+emptiest of the other. Whenever a window exceeds the capacity, more windows are used. The emptiest ones then
+fill the room that is left in the others.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from diaryfuse.llm.encoding import encoder
 from diaryfuse.llm.tables import slices, texts
 
 CAPACITY = 4096
-#: Share of the capacity by which a balanced window may exceed it and be trimmed.
-TOLERATED = 1 / 16
+#: One window in so many is added at the start and whenever a window exceeds the capacity.
+ADDED = 16
 #: Document ends that are balanced together; more of them cost time but hardly save padding.
 GROUP = 512
 #: Shortest sequence that is cut to a power of two beside full windows.
@@ -74,8 +74,8 @@ def plan(ends: list[int], capacity: int = CAPACITY) -> tuple[list[list[tuple[int
     """Sequences over the documents' ends: lists of ``(item, start, length)``, and how many of them are balanced.
 
     What is over full windows becomes sequences of a power of two, which need no padding. The
-    rest is balanced; a window that is still over the capacity by little hands the excess to
-    windows with room, and one over it by more than ``TOLERATED`` calls for one more window.
+    rest is balanced over so many windows that none exceeds the capacity. That leaves room in each, so the
+    emptiest windows are given up and their documents cut to fill it.
     """
     left, starts, sequences = list(ends), [0] * len(ends), []
 
@@ -100,27 +100,24 @@ def plan(ends: list[int], capacity: int = CAPACITY) -> tuple[list[list[tuple[int
             else:
                 item += 1
     items = [i for i, size in enumerate(left) if size]
+    full = windows
+    windows += full // ADDED
     while windows:
         dealt = [[items[i] for i in window] for window in differencing([left[i] for i in items], windows)]
-        over = [sum(left[i] for i in window) - capacity for window in dealt]
-        if max(over) <= capacity * TOLERATED:
+        if max(sum(left[i] for i in window) for window in dealt) <= capacity:
             break
-        windows += 1
+        windows += 1 + windows // ADDED
     if windows:
-        excess = []
-        for window, more in zip(dealt, over):
-            while more > 0:
-                excess.append(cut(max(window, key=left.__getitem__), more))
-                more -= excess[-1][2]
-        for window, more in zip(dealt, over):
-            pieces = [cut(i, capacity) for i in window if left[i]]
-            while more < 0 and excess:
-                item, start, length = excess.pop()
-                taken = min(length, -more)
-                pieces.append((item, start, taken))
-                more += taken
-                if taken < length:
-                    excess.append((item, start + taken, length - taken))
+        dealt.sort(key=lambda window: -sum(left[i] for i in window))
+        spare = [i for window in dealt[full:] for i in window]
+        for window in dealt[:full]:
+            pieces = [cut(i, capacity) for i in window]
+            room = capacity - sum(length for *_, length in pieces)
+            while room and spare:
+                pieces.append(cut(spare[-1], room))
+                room -= pieces[-1][2]
+                if not left[spare[-1]]:
+                    spare.pop()
             if pieces:
                 sequences.append(pieces)
     return sequences, windows

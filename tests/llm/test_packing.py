@@ -53,6 +53,20 @@ def test_more_windows_where_items_cannot_be_balanced():
     assert windows >= 3 and all(sum(length for *_, length in s) <= 4096 for s in sequences)
 
 
+@pytest.mark.parametrize("sizes", [(1, 4095), (2049, 2200), (900, 1100)])
+def test_balanced_windows_are_filled_and_never_trimmed(sizes):
+    draw = random.Random(1)
+    ends = [draw.randint(*sizes) for _ in range(512)]
+    sequences, windows = plan(ends)
+    pieces = [piece for sequence in sequences for piece in sequence]
+    cut = {item for item, _, length in pieces if length < ends[item]}
+    full = sum(ends) // 4096
+    # Only documents of the windows that were given up are cut, and those that filled the powers of two.
+    assert len(cut) <= (windows - full) * -(-512 // windows) * 1.5 + 4
+    lengths = [sum(length for *_, length in sequence) for sequence in sequences]
+    assert max(lengths) <= 4096 and sum(4096 - n for n in lengths if n & n - 1) < 64
+
+
 def check_pieces(rows, ids_of):
     whole, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
