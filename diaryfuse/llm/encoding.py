@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers; beyond that it starts afresh. About 150 bytes each.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -30,7 +31,8 @@ class _Words(dict):
         self.lead = self.cut(self.normalize(" a"))[0][0][:-1]
         seen = {c: self.cut(self.normalize(f" a{c}")) for c in map(chr, range(0x250)) if c.isalpha()}
         self.letters = {ord(c): parts[0][0][len(self.lead) + 1:] for c, parts in seen.items() if len(parts) == 1}
-        self.latin = re.compile(f"[{''.join(map(chr, self.letters))}]+").fullmatch
+        self.latin = re.compile(f"([{''.join(map(chr, self.letters))}]+)([{re.escape(punctuation)}]*)").fullmatch
+        self.mark = lru_cache(maxsize=10_000)(self.encoded)
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -38,12 +40,13 @@ class _Words(dict):
         return self.add(word)
 
     def add(self, word: str) -> bytes:
-        if self.latin(word):
-            ids = self.of_parts([self.lead + word.translate(self.letters)])
-        elif word[-1] in ".," and self.latin(word, 0, len(word) - 1):
-            ids = self[word[:-1]] + self.encoded(word[-1])
-        else:
+        latin = self.latin(word)
+        if not latin:
             ids = self.encoded(f" {word}")
+        elif latin[2]:
+            ids = self[latin[1]] + self.mark(latin[2])
+        else:
+            ids = self.of_parts([self.lead + word.translate(self.letters)])
         self[word] = ids
         return ids
 

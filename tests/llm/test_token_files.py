@@ -1,13 +1,15 @@
 import io
 import os
+import random
 import zlib
+from string import punctuation
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from diaryfuse.llm import jobs, token_files
-from diaryfuse.llm.encoding import definition
+from diaryfuse.llm.encoding import definition, encoder
 
 
 class Stream(io.BytesIO):
@@ -64,3 +66,14 @@ def test_odd_documents(spark, docs_of, scratch):
     assert [r.doc_id for r in token_files.read_token_files(spark, files, {5}).collect()] == [5]
     none = token_files.write_token_files(docs_of([]), path, f"file://{scratch}/b")
     assert token_files.read_token_files(spark, none).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_with_marks_are_encoded_as_in_their_text(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    plain, draw = Tokenizer.from_file(path), random.Random(5)
+    plain.encode_special_tokens = True
+    text_of_file = definition(path)
+    word = lambda: "".join(draw.choice("abstdlvZé'ß19\u0301" + punctuation) for _ in range(draw.randint(1, 7)))
+    for text in [" ".join(word() for _ in range(20)) for _ in range(2000)]:
+        assert encoder(text_of_file).ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids
