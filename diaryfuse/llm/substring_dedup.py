@@ -28,6 +28,8 @@ from diaryfuse.llm.tables import slices, texts
 PERIOD = 13
 COVER = (0, 1, 3, 9)
 WINDOW = 20
+#: Text for each part that a task holds in memory; more text makes more parts, not larger ones.
+PART_BYTES = 16_000_000
 
 _AT_COVER = np.isin(np.arange(PERIOD), COVER)
 _ENTRIES = "part int, hashes binary, checks binary, docs binary, places binary"
@@ -218,16 +220,25 @@ def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
                                           pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _parts(rows: DataFrame, part_bytes: int) -> int:
+    """As many parts as the session shuffles to, or more if the texts need them."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-size // part_bytes)) | 1  # odd: ids with a common step spread, too
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
+                             part_bytes: int = PART_BYTES) -> DataFrame:
     """Remove each word inside ``window`` consecutive words that also start earlier: in a smaller id, or before in the text.
 
     Windows are judged on the texts as they come. Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``text``, the kept words with one space between them. Windows are equal if 96 bits of
     two hashes are, which 10^13 different windows do not do by chance. ``window`` is at least ``PERIOD``. A null text has no words.
     Rows with a null id are left out. Rows that share an id and a text are one document, returned as often as it comes.
+    A task holds what concerns about ``part_bytes`` of text, however much there is in all.
     """
     rows = texts(docs, id_col, text_col).where("id is not null")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1  # odd: ids with a common step spread, too
+    parts = _parts(rows, part_bytes)
     anchors = _meet(rows.mapInArrow(partial(_anchors, window=window, parts=parts), _ENTRIES), parts, first_stays=False)
     windows = _with_places(rows, anchors, parts).mapInArrow(partial(_windows, window=window, parts=parts), _ENTRIES)
     repeats = _meet(windows, parts, first_stays=True)

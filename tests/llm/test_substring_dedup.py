@@ -35,6 +35,15 @@ def test_passages_at_all_shifts(docs_of):
     assert result(remove_repeated_passages(docs_of(rows))) == expected(rows)
 
 
+def test_more_text_makes_more_parts(docs_of):
+    draw = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(25))
+    rows = [(i, f"{' '.join(str(draw.random()) for _ in range(20))} {passage}") for i in range(60)]
+    found = remove_repeated_passages(docs_of(rows), part_bytes=1000)
+    assert found.rdd.getNumPartitions() > sum(len(text) for _, text in rows) / 1000
+    assert result(found) == expected(rows)
+
+
 def test_whole_table(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumnRenamed("source", "part")
     found = result(remove_repeated_passages(docs))
