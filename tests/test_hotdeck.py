@@ -167,3 +167,16 @@ def test_chosen_columns_are_those_of_the_donor_drawn(spark, data_root):
     assert {(r.IndividualID, r.age) for r in few} == {(r.IndividualID, r.age) for r in fused} and len(few) == len(fused)
     with pytest.raises(ValueError, match="shoe_size"):
         fusion.fuse_chosen_columns(spark.range(1), jobs._donors(spark, data_dir), ["shoe_size"])
+
+
+def test_written_candidates_take_little_room(spark, scratch):
+    """1.6 million pairs of scattered ids (made up for the test) are written in less than a byte each."""
+    import os
+
+    from diaryfuse.operators.hotdeck import match_candidates
+
+    r = spark.range(40_000).selectExpr("xxhash64(id) AS person", "id % 1000 AS cell")
+    d = spark.range(40_000).selectExpr("xxhash64(-id) AS donor", "id % 1000 AS d_cell", "sqrt(id) AS weight")
+    match_candidates(r, d, ["cell"], ["d_cell"]).select("person", "donor", "weight").write.parquet(f"{scratch}/pairs")
+    assert spark.read.parquet(f"{scratch}/pairs").distinct().count() == 1_600_000
+    assert sum(f.stat().st_size for f in os.scandir(f"{scratch}/pairs")) < 1_600_000
