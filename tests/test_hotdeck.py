@@ -180,3 +180,13 @@ def test_written_candidates_take_little_room(spark, scratch):
     match_candidates(r, d, ["cell"], ["d_cell"]).select("person", "donor", "weight").write.parquet(f"{scratch}/pairs")
     assert spark.read.parquet(f"{scratch}/pairs").distinct().count() == 1_600_000
     assert sum(f.stat().st_size for f in os.scandir(f"{scratch}/pairs")) < 1_600_000
+
+
+def test_candidates_carry_only_the_columns_asked_for(spark):
+    from diaryfuse.operators.hotdeck import match_candidates
+
+    r = spark.createDataFrame([(1, 7, "x"), (2, 7, "y"), (3, 8, "z")], "person long, cell int, note string")
+    d = spark.createDataFrame([(10, 7), (10, 7)], "donor long, d_cell int")
+    pairs = match_candidates(r, d, ["cell"], ["d_cell"], recipient_columns=["person"])
+    assert pairs.columns == ["person", "donor", "d_cell"]
+    assert sorted(map(tuple, pairs.collect())) == [(1, 10, 7), (1, 10, 7), (2, 10, 7), (2, 10, 7)]
