@@ -4,7 +4,8 @@ Every respondent in turn is the recipient and the others are its donors. Instead
 each possible donor counts with its chance, so the result is exact and repeatable. No
 pairs are listed: respondents are summed to their distinct values within a match cell, and
 sums over pairs follow from running sums along these values. What a respondent would take from
-rows with its own id is computed in the same way and subtracted.
+rows with its own id is computed in the same way and subtracted; where an id has one row only, that is
+the row paired with itself, which needs no match cell of its own.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ _ROUNDING = 1e-12
 
 
 def _with_match_tier(donors: DataFrame, config: SurveyConfig) -> DataFrame:
-    """Respondents with their weight ``_w``, the weight ``_others<tier>`` of donors with another id, and ``match_tier``."""
+    """Respondents with their weight ``_w``, the weight ``_others<tier>`` of donors with another id, and ``match_tier``.
+
+    ``_shared`` tells whether other rows have the same id.
+    """
     weight = config.weight_column
     rows = donated_values(donors).withColumn(
         "_w", F.expr(f"CASE WHEN {weight} > 0 AND NOT isnan({weight}) THEN {decimal_weight_sql(weight)} END"))
@@ -40,14 +44,15 @@ def _with_match_tier(donors: DataFrame, config: SurveyConfig) -> DataFrame:
                                   "THEN CAST(_cell_w - coalesce(_own_w, 0) AS DOUBLE) END"))
         rows = rows.drop("_n", "_cell_w", "_own_n", "_own_w")
         whens.append(f"WHEN _others{t} IS NOT NULL THEN {t}")
-    return rows.withColumn("match_tier", F.expr(f"CASE {' '.join(whens)} END"))
+    repeated = donors.groupBy("id").agg(F.expr("count(1) > 1 AS _shared")).where("_shared")
+    return rows.withColumn("match_tier", F.expr(f"CASE {' '.join(whens)} END")).join(repeated, "id", "left").withColumn(
+        "_shared", F.expr("id IS NULL OR _shared IS NOT NULL"))
 
 
-def _value_sums(rows: DataFrame, config: SurveyConfig) -> DataFrame:
-    """Donors' weights ``w`` and recipients' shares ``r`` per match cell ``g`` and distinct value ``y``.
+def _values(rows: DataFrame, config: SurveyConfig, own: int) -> DataFrame:
+    """Each known value ``y`` of the respondents with its match cell ``g``, weight ``_w`` and share ``r``.
 
-    A recipient's share is one over the weight of its donors. Each cell comes once whole
-    and once for each id in it (``g.own`` = 1).
+    A recipient's share is one over the weight of its donors. With ``own`` = 1 a cell holds the rows of one id only.
     """
     tiers = sorted(config.tiers, key=lambda t: t.tier)
     names = list(dict.fromkeys(k for t in tiers for k in t.donor_keys))
@@ -57,15 +62,32 @@ def _value_sums(rows: DataFrame, config: SurveyConfig) -> DataFrame:
         cell = ", ".join(f"{k if k in keys else 0} AS k{i}" for i, k in enumerate(names))
         known = " AND ".join(f"{k} IS NOT NULL" for k in keys)
         groups += [f"""CASE WHEN {known} THEN struct(
-            struct({matched} AS matched, {tier} AS tier, '{value}' AS value, {cell}, {own} AS own, {member} AS id) AS g,
+            struct({matched} AS matched, {tier} AS tier, '{value}' AS value, {cell}, {own} AS own, {"id" if own else "0L"} AS id) AS g,
             {value} AS y, CASE WHEN match_tier = {matched} THEN 1D / _others{tier} END AS r) END"""
-                   for value in BALANCE_VALUES for own, member in ((0, "0L"), (1, "id"))]
+                   for value in BALANCE_VALUES]
     return (rows.selectExpr("_w", f"explode(array({', '.join(groups)})) AS v").selectExpr("_w", "v.*")
-            .where("y IS NOT NULL AND NOT isnan(y)").groupBy("g", "y")
+            .where("y IS NOT NULL AND NOT isnan(y)"))
+
+
+def _value_sums(rows: DataFrame, config: SurveyConfig) -> DataFrame:
+    """Donors' weights ``w`` and recipients' shares ``r`` per match cell ``g`` and distinct value ``y``.
+
+    Each cell comes once whole and once for each id in it that several rows have (``g.own`` = 1).
+    """
+    return (_values(rows, config, 0).union(_values(rows.where("_shared"), config, 1)).groupBy("g", "y")
             .agg(F.expr("coalesce(CAST(sum(_w) AS DOUBLE), 0D) AS w"), F.expr("coalesce(sum(r), 0D) AS r"),
                  F.expr("count(_w) AS donors"), F.expr("count(r) AS recipients")))
 
 
+def _single_sums(rows: DataFrame, config: SurveyConfig) -> DataFrame:
+    """What :func:`_pair_sums` gives for ids of one row, which are paired with themselves; summed over all of them."""
+    chance = "r * CAST(_w AS DOUBLE)"
+    sums = {"pairs": "1", "chance": chance, "own": f"{chance} * y", "given": f"{chance} * y", "own2": f"{chance} * y * y",
+            "given2": f"{chance} * y * y", "product": f"{chance} * y * y", "apart": "0D"}
+    single = _values(rows.where("NOT _shared"), config, 1).where("r IS NOT NULL AND _w IS NOT NULL")
+    return single.groupBy("g.matched", "g.tier", "g.value").agg(*[F.expr(f"-sum({sql}) AS {c}") for c, sql in sums.items()])
+
+
 def _pair_sums(values: DataFrame) -> DataFrame:
     """Per cell ``g``, sums over all pairs of a recipient and a donor, each pair counted by its chance.
 
@@ -104,7 +126,9 @@ def fusion_holdout_by_tier(donors: DataFrame, config: SurveyConfig = DEFAULT_CON
     rows = write_and_read_back(spark, _with_match_tier(donors, config), f"{new_work_dir(spark, 'holdout')}/respondents")
     signed = [F.expr(f"sum(CASE WHEN g.own = 1 THEN -{c} ELSE {c} END) AS {c}") for c in (
         "pairs", "chance", "own", "given", "own2", "given2", "product", "apart")]
-    sums = _pair_sums(_value_sums(rows, config)).groupBy("g.matched", "g.tier", "g.value").agg(*signed).where("pairs > 0")
+    cells = _pair_sums(_value_sums(rows, config)).groupBy("g.matched", "g.tier", "g.value").agg(*signed)
+    sums = cells.unionByName(_single_sums(rows, config)).groupBy("matched", "tier", "value").agg(
+        *[F.sum(c).alias(c) for c in cells.columns[3:]]).where("pairs > 0")
     means = sums.selectExpr("matched AS match_tier", "tier", "value", *[f"{c} / chance AS {c}" for c in (
         "own", "given", "own2", "given2", "product", "apart")])
     spread = [f"CASE WHEN {c}2 - {c} * {c} > {_ROUNDING} * {c}2 THEN {c}2 - {c} * {c} END" for c in ("own", "given")]

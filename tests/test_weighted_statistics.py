@@ -53,3 +53,15 @@ def test_holdout_of_four_respondents_by_hand(spark, data_root):
     assert (fallback.respondents, fallback.mean_abs_error) == pytest.approx((1, (40 + 3 * 30) / 4))
     assert fallback.corr is None and found[1, "cycleAPS"].corr is None
     assert found[2, "walkAPS"].respondents == 1 and found[2, "walkAPS"].own_mean is None
+
+
+def test_holdout_rows_follow_distinct_values_not_respondents(spark):
+    """Respondents with ids of their own add no rows to the sums of their match cell."""
+    from diaryfuse.config import DEFAULT_CONFIG
+    from diaryfuse.plans.holdout import _value_sums, _with_match_tier
+
+    alike = spark.range(200).selectExpr(
+        "id", "13 AS ageband", "1 AS male", "1 AS region", "1 AS nonwhite", "1 AS bin_dur_walk10_all_wk",
+        "0 AS bin_days_cycle_all_wk", "1D AS weightla_truepop", "CAST(id % 2 AS DOUBLE) AS mets_sport_wk",
+        "2D AS dur_walk10_healthrec_wk", "5D AS dur_cycle_rec_wk")
+    assert _value_sums(_with_match_tier(alike, DEFAULT_CONFIG), DEFAULT_CONFIG).count() == 3 * (2 + 1 + 1)
