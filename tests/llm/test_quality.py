@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from diaryfuse.llm import jobs, quality
 
@@ -30,3 +31,26 @@ def test_without_both_labels_all_is_accepted(spark, docs_of):
     for rows in ([], [(1, 1), (2, 1), (None, 0), (2, None)]):
         model = quality.train(docs, spark.createDataFrame(rows, "doc_id long, quality int"))
         assert docs.where(quality.scorer(model)("text") >= quality.ACCEPTED).count() == 2
+
+
+def test_every_labelled_document_counts(spark):
+    """Of 20,100 made-up texts only the last two, in the order of a hash of their id, are labelled bad."""
+    ids = [r.id for r in spark.range(20_100).orderBy(F.xxhash64("id")).collect()]
+    bad = f"id IN ({ids[-1]}, {ids[-2]})"
+    docs = spark.range(20_100).selectExpr("id AS doc_id", f"if({bad}, '% $ %', 'a b c.') AS text")
+    labels = spark.range(20_100).selectExpr("id AS doc_id", f"if({bad}, 0, 1) AS quality")
+    model = quality.train(docs, labels)
+    good, worse = model.score(np.array([quality.features("a b c."), quality.features("% $ %")]))
+    assert good >= quality.ACCEPTED > worse
+
+
+def test_fit_is_the_best_over_all_pairs():
+    """The slope of the loss over all pairs, listed one by one, is zero at the fitted weights."""
+    draw = np.random.default_rng(1)
+    rows, ridge = draw.normal(size=(300, 3)), 1e-3
+    good = rows @ [1, -2, 0.5] + draw.normal(size=300) > 0
+    model = quality.fit(rows, good, ridge)
+    expanded = model._expanded(rows)
+    ahead = (expanded[good][:, None] - expanded[~good]).reshape(-1, 6)
+    slope = ahead.T @ (1 / (1 + np.exp(ahead @ model.weights))) / len(ahead) - ridge * model.weights
+    assert np.abs(slope).max() < 1e-3
