Corrections: find the affected people in one pass over each release's trips

Symptom: apply_release_corrections read each release's trips three times and compared the two stage tables twice to find the people to rebuild.
Evidence: over 0.09 GB it read 31.7 million rows with 24 sort-merge joins and 46 exchanges in the plan; two stages each read the same 4.3 million stage rows.
Fix: the changed households and trips are written once, and the pass that compares the rows of people and trips also looks up whether they point to one of these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1214 -> 816 s, shuffle 6.73 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.44 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 695 -> 686 MB; at 6 GB of input CPU 5002 -> 3898 s, shuffle 46.57 -> 22.64 GB, spill 1.00 -> 0.58 GB, read 28.22 -> 20.62 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 1044 -> 856 MB; with hot keys, at 1 GB of input CPU 1174 -> 1095 s, shuffle 6.75 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.49 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 695 -> 686 MB.

@@ -6,6 +6,7 @@ are built again, from their own trips and stages; all others keep their rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,29 +25,43 @@ from diaryfuse.sources.tables import SurveyTables
 Tables = SurveyTables | ReleaseTables
 
 
-def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+def changed_keys(before: DataFrame, after: DataFrame, key: str, links: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Values of ``key`` whose rows differ between two tables with the same columns, whatever the rows' order.
 
-    Rows cancel out by their hashes, so each table is read once and a key's rows are summed before the shuffle.
+    ``links`` names columns that point to other tables, with their values that changed there (each once); a key with
+    a row that points to one of these, in either table, has changed as well. Rows cancel out by their hashes, so each
+    table is read once and a key's rows are summed before the shuffle.
     """
+    links = links or {}
+
     def signed(table: DataFrame, sign: int) -> DataFrame:
         columns = [F.col(c) for c in sorted(before.columns)]
         gaps = F.array(*[c.isNull() for c in columns])  # a hash passes over nulls
-        return table.select(F.col(key), F.lit(sign).alias("sign"), (F.xxhash64(*columns, gaps).cast("decimal(38,0)") * sign).alias("row"))
+        return table.select(key, *links, F.lit(sign).alias("sign"), F.xxhash64(*columns, gaps).alias("row"))
 
     both = signed(before, 1).unionAll(signed(after, -1)).where(F.col(key).isNotNull())
-    return both.groupBy(key).agg(F.sum("sign").alias("rows"), F.sum("row").alias("sum")).where("rows != 0 OR sum != 0").select(key)
+    linked = F.lit(False)
+    for column, changed in links.items():
+        both = both.join(changed.select(column, F.lit(True).alias(f"{column}_changed")), column, "left")
+        linked |= F.col(f"{column}_changed").isNotNull()
+    sums = both.groupBy(key).agg(
+        F.sum("sign").alias("rows"), F.sum(F.col("row").cast("decimal(38,0)") * F.col("sign")).alias("sum"), F.max(linked).alias("linked"))
+    return sums.where("rows != 0 OR sum != 0 OR linked").select(key)
 
 
 def affected_people(before: Tables, after: Tables) -> DataFrame:
-    """``IndividualID`` of everyone whose activity may differ: changes to them, their household, a trip of theirs or its stages."""
-    households = changed_keys(before.households, after.households, "HouseholdID")
-    staged = changed_keys(before.stages, after.stages, "TripID")
-    found = [changed_keys(before.individuals, after.individuals, "IndividualID"), changed_keys(before.trips, after.trips, "IndividualID")]
-    for tables in (before, after):  # a link may be in one release only
-        found += [table.join(keys, keys.columns, "left_semi").select("IndividualID") for table, keys in (
-            (tables.individuals, households), (tables.trips, households), (tables.trips, staged))]
-    return reduce(DataFrame.unionAll, found).where("IndividualID IS NOT NULL").distinct()
+    """``IndividualID`` of everyone whose activity may differ: changes to them, their household, a trip of theirs or its stages.
+
+    The changed households and trips are written first: read back, their size is known, and while they are few
+    the trips need no shuffle to meet them.
+    """
+    spark = before.trips.sparkSession
+    work = new_work_dir(spark, "changed_keys")
+    households = write_and_read_back(spark, changed_keys(before.households, after.households, "HouseholdID"), f"{work}/households")
+    staged = write_and_read_back(spark, changed_keys(before.stages, after.stages, "TripID"), f"{work}/trips")
+    people = changed_keys(before.individuals, after.individuals, "IndividualID", {"HouseholdID": households})
+    travellers = changed_keys(before.trips, after.trips, "IndividualID", {"HouseholdID": households, "TripID": staged})
+    return people.unionAll(travellers).distinct()
 
 
 def tables_of(people: DataFrame, tables: Tables) -> ReleaseTables:

@@ -2,6 +2,8 @@
 
 import dataclasses
 
+from pyspark.sql import functions as F
+
 from diaryfuse.plans.cohort import load_survey_cohort
 from diaryfuse.plans.corrections import affected_people, apply_corrections, changed_keys
 from diaryfuse.plans.persons import build_person_activity
@@ -17,6 +19,33 @@ def test_changed_keys(spark):
     assert changed_keys(before, before.orderBy("b"), "k").isEmpty()
 
 
+def test_keys_linked_to_a_change(spark):
+    make = lambda rows: spark.createDataFrame(rows, "k int, a int, b int")
+    before = make([(1, 10, 1), (2, 20, 1), (2, 20, 1), (3, None, 1), (4, 10, None), (None, 10, 1), (5, 20, 2)])
+    after = make([(1, 11, 1), (2, 20, 1), (2, 20, 1), (3, None, 1), (4, 10, None), (None, 10, 1), (5, 20, 2), (6, 10, 1)])
+    changed = {"a": spark.createDataFrame([(10,)], "a int"), "b": spark.createDataFrame([(2,)], "b int")}
+    found = lambda *links: sorted(r.k for r in changed_keys(before, after, "k", {c: changed[c] for c in links}).collect())
+    assert (found(), found("a"), found("a", "b")) == ([1, 6], [1, 4, 6], [1, 4, 5, 6])
+
+
+def test_people_linked_in_one_release_only_and_one_scan_of_each_trip_table(spark, data_root):
+    tables = read_survey_tables(spark, f"{data_root}/sf0.001")
+    before = ReleaseTables(**{f.name: getattr(tables, f.name) for f in dataclasses.fields(ReleaseTables)})
+    trip = before.trips.where("HouseholdID IS NOT NULL").orderBy("TripID").first()
+    after = dataclasses.replace(
+        before, households=before.households.where(f"HouseholdID != {trip.HouseholdID}"),
+        stages=before.stages.withColumn("StageTime", F.expr("IF(TripID % 50 = 0, '999', StageTime)")))
+    found = affected_people(before, after)
+    links = f"SELECT IndividualID FROM {{t}} WHERE HouseholdID = {trip.HouseholdID}"
+    expected = {r.IndividualID for r in spark.sql(
+        f"{links.format(t='{people}')} UNION {links.format(t='{trips}')} UNION SELECT t.IndividualID FROM {{trips}} t "
+        "LEFT SEMI JOIN {stages} s ON t.TripID = s.TripID AND s.TripID % 50 = 0 AND NOT s.StageTime <=> '999'",
+        people=before.individuals, trips=before.trips, stages=before.stages).collect()}
+    assert {r.IndividualID for r in found.collect()} == expected and trip.IndividualID in expected
+    leaves = found._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").split("\n")
+    assert sum("TripPurpose_B01ID" in leaf for leaf in leaves) == 2
+
+
 def test_only_affected_people_are_rebuilt(spark, data_root, scratch):
     tables = read_survey_tables(spark, f"{data_root}/sf0.001")
     names = [f.name for f in dataclasses.fields(ReleaseTables)]
