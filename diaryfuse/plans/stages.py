@@ -98,8 +98,11 @@ def stage_sums_by_trip(stages: DataFrame, config: SurveyConfig = DEFAULT_CONFIG)
 
     The utility-walk totals here leave out the purpose test
     (``_SumCandWStage*``); :func:`attach_stage_totals` applies it per trip.
+    Only walk and cycle stages count, so the others are left out where the stages are
+    read, before they are shuffled; a trip with no such stage has no row here.
     """
-    return stages.groupBy("TripID").agg(
+    counted = stages.where(f"{walk_condition(config)} OR {cycle_condition(config)}")
+    return counted.groupBy("TripID").agg(
         *six_total_aggregates(config, utility_candidate_condition(config), "_SumCandWStage"))
 
 
