@@ -64,11 +64,14 @@ class DrawSettings:
     """Sizes that shape the work, not the result.
 
     ``donors_per_block`` bounds the rows summed in one running-sum window;
-    ``recipients_per_bucket`` bounds the recipients handled per bucket.
+    ``recipients_per_bucket`` bounds the recipients handled per bucket, ``donors_per_bucket``
+    the donors on average: a donor is copied into each bucket its interval touches, so with
+    many donors to a bucket few are copied.
     """
 
     donors_per_block: int = 200_000
     recipients_per_bucket: int = 1024
+    donors_per_bucket: int = 64
 
 
 def _known(keys: Sequence[str]) -> str:
@@ -91,12 +94,12 @@ def cell_table(donor_cells: DataFrame, recipient_counts: DataFrame, keys: Sequen
                settings: DrawSettings = DrawSettings()) -> DataFrame:
     """Cells that have donors and recipients: ``_donors``, ``_total`` and ``_k``, the number of buckets of [0, 1).
 
-    ``_k`` grows with the cell's donors and with its recipients (about
-    ``recipients_per_bucket`` each), so no bucket holds a large share of a cell.
+    ``_k`` grows with the cell's donors (about ``donors_per_bucket`` each) and with its recipients
+    (about ``recipients_per_bucket`` each), so no bucket holds a large share of a cell.
     """
     return (donor_cells.join(recipient_counts, list(keys))
             .selectExpr(*keys, "_donors", "_total",
-                        f"CAST(greatest(_donors, ceil(_recipients / "
+                        f"CAST(greatest(ceil(_donors / {int(settings.donors_per_bucket)}), ceil(_recipients / "
                         f"{int(settings.recipients_per_bucket)}), 1) AS BIGINT) AS _k"))
 
 

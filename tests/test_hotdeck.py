@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from diaryfuse.operators.hotdeck import DrawSettings, draw_donors, weighted_pick_per_group
+from diaryfuse.operators.hotdeck import DrawSettings, cell_table, draw_donors, weighted_pick_per_group
 
 
 def _donors(spark, rows):
@@ -52,6 +52,17 @@ def test_same_seed_same_picks_whatever_the_partitioning(spark):
     assert first != other
 
 
+def test_buckets_hold_many_donors_and_do_not_change_the_picks(spark):
+    sizes = spark.createDataFrame([(1, 6400, 10), (2, 1, 5000), (3, 3, 3)], "cell int, _donors long, _recipients long")
+    found = cell_table(sizes.selectExpr("cell", "_donors", "1BD AS _total"), sizes.select("cell", "_recipients"), ["cell"])
+    assert {r.cell: r._k for r in found.collect()} == {1: 100, 2: 5, 3: 1}
+    # One heavy donor, many light ones, some of them equal in every column.
+    donors = _donors(spark, [(1, i // 2, 500.0 if i == 40 else 0.001 * (i % 5), 0.0) for i in range(400)])
+    picks = [sorted(_draw(_recipients(spark, 3000), donors, settings=DrawSettings(donors_per_bucket=n)).select("IndividualID", "id").collect())
+             for n in (1, 64, 1000)]
+    assert picks[0] == picks[1] == picks[2] and len(picks[0]) == 3000
+
+
 def test_matches_brute_force_interval_rule(spark):
     """Each pick is the donor whose cumulative-weight interval holds the recipient's uniform number."""
     rng = np.random.default_rng(5)
